@@ -84,6 +84,14 @@ def duck_rows(folder, sql, drop=()):
     return cols, _rows([tuple(r[i] for i in idx) for r in out])
 
 
+def _close(a, b, tol=1e-9):
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b)) + 2e-6
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_matches(df, folder, sql, drop=(), approx=None):
     s_cols, s_rows = spark_rows(df, drop)
     d_cols, d_rows = duck_rows(folder, sql, drop)
@@ -93,7 +101,11 @@ def assert_matches(df, folder, sql, drop=(), approx=None):
         from collections import Counter
         only_s = Counter(s_rows) - Counter(d_rows)
         only_d = Counter(d_rows) - Counter(s_rows)
-        assert not only_s and not only_d, (list(only_s)[:3], list(only_d)[:3])
+        if only_s or only_d:
+            # Unrounded floats may differ in the last digits between engines.
+            a, b = sorted(only_s.elements(), key=str), sorted(only_d.elements(), key=str)
+            assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), \
+                (list(only_s)[:3], list(only_d)[:3])
     else:
         for a, b in zip(s_rows, d_rows):
             for x, y in zip(a, b):
