@@ -451,6 +451,11 @@ def cleaning_funnel(raw_orders: DataFrame, as_of: str | None = DEFAULT_AS_OF) ->
         "step", F.col("rows").cast("long").alias("rows"))
 
 
+def _differs(stated: str, computed: str) -> Column:
+    """More than half a cent apart; a NULL on either side counts as differing."""
+    return F.coalesce(F.abs(money(stated) - F.col(computed)) > 0.005, F.lit(True))
+
+
 def order_totals_reconciliation(raw_orders: DataFrame) -> DataFrame:
     """Landed orders whose stated subtotal or total disagree with their lines."""
     zero = F.lit(0).cast(MONEY)
@@ -462,9 +467,7 @@ def order_totals_reconciliation(raw_orders: DataFrame) -> DataFrame:
     rows = raw_orders.filter(F.col("order_id").isNotNull()).select(
         "order_id", "_input_file_name", "subtotal", sub.alias("_sub"), "total_amount",
         tot.alias("_tot"))
-    differs = lambda stated, computed: F.coalesce(
-        F.abs(money(stated) - F.col(computed)) > 0.005, F.lit(True))
-    return (rows.filter(differs("subtotal", "_sub") | differs("total_amount", "_tot"))
+    return (rows.filter(_differs("subtotal", "_sub") | _differs("total_amount", "_tot"))
                 .select("order_id", "_input_file_name", "subtotal",
                         F.col("_sub").cast("double").alias("computed_subtotal"),
                         "total_amount", F.col("_tot").cast("double").alias("computed_total"))

@@ -186,11 +186,15 @@ def enriched_items_from_raw(raw_orders: DataFrame, customers: DataFrame,
 # Reference SQL (DuckDB) for the silver tables, without the run stamp.  The
 # other reference queries build on these as common table expressions.
 
-CLEAN_ORDERS_CTE = f"""
-_required AS (
-  SELECT * FROM raw_orders
+def clean_orders_cte(source: str = "raw_orders", prefix: str = "") -> str:
+    """Common table expressions ``{prefix}clean_orders`` and
+    ``{prefix}clean_order_items`` over the landed rows of ``source``."""
+    p = prefix
+    return f"""
+{p}_required AS (
+  SELECT * FROM {source}
   WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL),
-_ranked AS (
+{p}_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
       _ingest_timestamp DESC NULLS LAST, _input_file_name DESC NULLS LAST,
       order_date DESC NULLS LAST, total_amount DESC NULLS LAST,
@@ -198,27 +202,30 @@ _ranked AS (
       subtotal DESC NULLS LAST, tax_amount DESC NULLS LAST, shipping_cost DESC NULLS LAST,
       shipping_address.street DESC NULLS LAST, shipping_address.city DESC NULLS LAST,
       shipping_address.state DESC NULLS LAST, shipping_address.zip_code DESC NULLS LAST) AS _rn
-  FROM _required),
-_survivors AS (
+  FROM {p}_required),
+{p}_survivors AS (
   SELECT * EXCLUDE (_rn), {ORDER_TS_SQL.format(c="order_date")} AS order_ts
-  FROM _ranked WHERE _rn = 1),
-_valid AS (
-  SELECT * FROM _survivors
+  FROM {p}_ranked WHERE _rn = 1),
+{p}_valid AS (
+  SELECT * FROM {p}_survivors
   WHERE order_ts <= TIMESTAMP '2026-07-01 00:00:00' AND total_amount >= 0),
-clean_orders AS (
+{p}clean_orders AS (
   SELECT order_id, customer_id, order_ts AS order_date, status, payment_method,
          subtotal, tax_amount, shipping_cost, total_amount,
          shipping_address.street AS shipping_street, shipping_address.city AS shipping_city,
          shipping_address.state AS shipping_state, shipping_address.zip_code AS shipping_zip,
          _ingest_timestamp, _input_file_name
-  FROM _valid),
-clean_order_items AS (
+  FROM {p}_valid),
+{p}clean_order_items AS (
   SELECT order_id, customer_id, order_date, it.product_id AS product_id,
          it.quantity AS quantity, it.unit_price AS unit_price,
          it.discount_pct AS discount_pct, it.line_total AS line_total
-  FROM (SELECT order_id, customer_id, order_ts AS order_date, unnest(items) AS it FROM _valid)
+  FROM (SELECT order_id, customer_id, order_ts AS order_date, unnest(items) AS it FROM {p}_valid)
   WHERE it.quantity > 0)"""
 
+
+CLEAN_ORDERS_CTE = clean_orders_cte()
+
 def _duck_initcap(c: str) -> str:
     # DuckDB has no initcap: split the space-trimmed text on single spaces and
     # capitalise each piece.
