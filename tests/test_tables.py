@@ -77,3 +77,32 @@ def test_merge_newer_status_updates_only_later_dates(spark):
     assert got.filter((F.col("updated_at") != stamp) | ~F.col("status").eqNullSafe(F.col("es"))
                       | ~F.col("total_amount").eqNullSafe(F.col("et"))).count() == 0
     assert out.filter(F.col("updated_at") == stamp).count() == later.count()
+
+
+def test_layer_catalog_managed_and_external(spark):
+    import os
+    from tierflow.plans.catalog import LayerCatalog
+    from tierflow.session import new_run_root
+    listing = {r["table_name"]: r for r in tj.create_layer_tables(spark, data_dir("sf0.001")).collect()}
+    assert set(listing) == {"raw_orders", "cleaned_orders", "cleaned_customers", "daily_revenue"}
+    assert listing["raw_orders"]["table_type"] == "EXTERNAL"
+    assert listing["cleaned_orders"]["table_type"] == "MANAGED"
+    assert listing["cleaned_orders"]["num_rows"] > 0
+    root = new_run_root(spark, "catalog_drop")
+    cat = LayerCatalog(spark, root, prefix="droptest_" + root.rsplit("-", 1)[-1])
+    cat.create_schemas()
+    cat.create_managed_tables()
+    ext = f"{root}/ext"
+    spark.range(5).write.parquet(ext)
+    cat.register_external("bronze", "numbers", ext)
+    cat.drop("bronze", "numbers")
+    assert spark.read.parquet(ext).count() == 5
+    import datetime as dt
+    schema = spark.table(f"{cat.schema('gold')}.daily_revenue").schema
+    cat.load("gold", "daily_revenue",
+             spark.createDataFrame([(dt.date(2026, 4, 1), 1, 1, 10.0, 10.0, 10.0, 10.0)], schema))
+    assert spark.table(f"{cat.schema('gold')}.daily_revenue").count() == 1
+    managed_loc = f"{root}/gold/daily_revenue"
+    cat.drop("gold", "daily_revenue")
+    assert not os.path.exists(managed_loc.replace("file:", ""))
+    cat.drop_schemas()

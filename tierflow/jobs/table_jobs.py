@@ -204,3 +204,23 @@ def table_detail(spark, folder):
 def file_skipping_stats(spark, folder, lo: str = "2026-05-01", hi: str = "2026-05-08"):
     from tierflow.plans.layout_reports import file_skipping_stats as stats
     return stats(table(spark, folder, "raw_orders"), lo, hi)
+
+
+def create_layer_tables(spark, folder):
+    """Create the layer schemas and tables, load them from the landed tables
+    (bronze orders as an external table), and list them."""
+    from tierflow.plans import gold
+    from tierflow.plans.catalog import LayerCatalog
+    root = new_run_root(spark, "catalog")
+    cat = LayerCatalog(spark, root, prefix="shop_" + root.rsplit("-", 1)[-1])
+    cat.create_schemas()
+    cat.create_managed_tables()
+    external = f"{root}/external/raw_orders"
+    table(spark, folder, "raw_orders").write.parquet(external)
+    cat.register_external("bronze", "raw_orders", external, "Landed order records")
+    orders = silver.with_run_stamp(_orders(spark, folder))
+    cat.load("silver", "cleaned_orders", orders)
+    cat.load("silver", "cleaned_customers",
+             silver.clean_customers(table(spark, folder, "raw_customers")))
+    cat.load("gold", "daily_revenue", gold.daily_revenue(_orders(spark, folder)))
+    return cat.tables()

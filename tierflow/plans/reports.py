@@ -554,8 +554,9 @@ FROM s"""
 
 CUSTOMER_PRODUCT_SETS_SQL = f"""{_WITH_ORDERS}
 SELECT customer_id,
-       list_sort(list(product_id) FILTER (WHERE product_id IS NOT NULL)) AS products,
-       list_sort(list(DISTINCT product_id) FILTER (WHERE product_id IS NOT NULL))
+       coalesce(list_sort(list(product_id) FILTER (WHERE product_id IS NOT NULL)), [])
+         AS products,
+       coalesce(list_sort(list(DISTINCT product_id) FILTER (WHERE product_id IS NOT NULL)), [])
          AS distinct_products,
        CAST(count(DISTINCT product_id) AS INTEGER) AS distinct_count,
        list({{'order_id': order_id, 'product_id': product_id, 'quantity': quantity}}
