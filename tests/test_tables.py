@@ -106,3 +106,24 @@ def test_layer_catalog_managed_and_external(spark):
     cat.drop("gold", "daily_revenue")
     assert not os.path.exists(managed_loc.replace("file:", ""))
     cat.drop_schemas()
+
+
+def test_zorder_narrows_file_ranges(spark):
+    from tierflow.operators import layout
+    from tierflow.session import new_run_root
+    folder = data_dir("sf0.01")
+    clustered = tj.cluster_zorder(spark, folder, n_files=16)
+    orders = tj._orders(spark, folder).select("order_id", "customer_id", "order_date",
+                                              "total_amount")
+    assert sorted(map(tuple, clustered.collect())) == sorted(map(tuple, orders.collect()))
+    plain_path = new_run_root(spark, "plain")
+    orders.repartition(16).write.parquet(plain_path)
+    zpath = clustered.inputFiles()[0].rsplit("/", 1)[0]
+    cols = ["order_date", "customer_id"]
+    z = layout.file_ranges(spark, zpath, cols)
+    p = layout.file_ranges(spark, plain_path, cols)
+    lo, hi = "CUST-000000100", "CUST-000000120"
+    assert layout.files_touched(z, "customer_id", lo, hi) < layout.files_touched(p, "customer_id", lo, hi)
+    d_lo, d_hi = "2026-05-01 00:00:00", "2026-05-03 00:00:00"
+    assert layout.files_touched(z, "order_date", d_lo, d_hi) < \
+        layout.files_touched(p, "order_date", d_lo, d_hi)

@@ -190,8 +190,11 @@ def append_with_schema_check(spark, folder):
 def cluster_zorder(spark, folder, n_files: int = 16):
     path = new_run_root(spark, "orders_zorder")
     orders = _orders(spark, folder).select("order_id", "customer_id", "order_date",
-                                           "total_amount")
-    layout.zorder(orders, ["order_date", "customer_id"], n_files).write.parquet(path)
+                                           "total_amount").persist()
+    try:
+        layout.zorder(orders, ["order_date", "customer_id"], n_files).write.parquet(path)
+    finally:
+        orders.unpersist()
     return spark.read.parquet(path)
 
 

@@ -81,19 +81,24 @@ def compact(spark: SparkSession, source_path: str, target_path: str,
 
 # ----------------------------------------------------------------- Z-order
 
-def _bucket_bounds(df: DataFrame, col: str, buckets: int, sample_rows: int = 100_000) -> list:
-    """Approximate ``buckets``-quantile boundaries of a column from a bounded
-    random sample (at most ``sample_rows`` values reach the driver)."""
-    total = df.count()
-    fraction = 1.0 if total <= sample_rows else sample_rows / total
-    values = [r[0] for r in df.select(col).filter(F.col(col).isNotNull())
-              .sample(fraction=fraction, seed=17).orderBy(col).limit(sample_rows).collect()]
+def _bucket_bounds(sample: list, buckets: int) -> list:
+    """``buckets``-quantile boundaries of sorted sample values."""
+    values = sorted(v for v in sample if v is not None)
     if not values:
         return []
-    bounds = [values[min(len(values) - 1, (i * len(values)) // buckets)] for i in range(1, buckets)]
+    bounds = [values[min(len(values) - 1, (i * len(values)) // buckets)]
+              for i in range(1, buckets)]
     return sorted(set(bounds))
 
 
+def _sample(df: DataFrame, cols: Sequence[str], sample_rows: int) -> list:
+    """A bounded random sample of the clustering columns (at most about
+    ``sample_rows`` rows reach the driver)."""
+    total = df.count()
+    fraction = 1.0 if total <= sample_rows else min(1.0, 1.2 * sample_rows / total)
+    return df.select(*cols).sample(fraction=fraction, seed=17).limit(sample_rows).collect()
+
+
 def _bucket(col: str, bounds: list) -> Column:
     """Order-preserving bucket id: how many boundaries are <= the value
     (NULLs go to bucket 0)."""
@@ -114,16 +119,20 @@ def z_value(bucket_cols: Sequence[Column], bits: int) -> Column:
     return z
 
 
-def zorder(df: DataFrame, cols: Sequence[str], n_files: int, bits: int = 8) -> DataFrame:
+def zorder(df: DataFrame, cols: Sequence[str], n_files: int, bits: int = 8,
+           sample_rows: int = 100_000) -> DataFrame:
     """Arrange rows so that each of ``n_files`` output partitions covers a
     narrow range of every column in ``cols``: order-preserving buckets per
-    column, interleaved into a Z-value, then range-partitioned and sorted."""
+    column (quantiles of one bounded sample), interleaved into a Z-value,
+    then range-partitioned and sorted within partitions."""
     buckets = 1 << bits
+    sample = _sample(df, cols, sample_rows)
     bucketed = df
     names = []
-    for c in cols:
+    for i, c in enumerate(cols):
         name = f"_zb_{c}"
-        bucketed = bucketed.withColumn(name, _bucket(c, _bucket_bounds(df, c, buckets)))
+        bucketed = bucketed.withColumn(name, _bucket(c, _bucket_bounds([r[i] for r in sample],
+                                                                       buckets)))
         names.append(name)
     z = bucketed.withColumn("_z", z_value([F.col(n) for n in names], bits))
     return (z.repartitionByRange(n_files, "_z").sortWithinPartitions("_z")

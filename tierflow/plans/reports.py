@@ -20,7 +20,8 @@ from tierflow.functions.regions import region_of_state
 from tierflow.functions.text import (capitalized, digits_only, email_domain, email_is_valid,
                                      zip5)
 from tierflow.operators.dedup import keep_first, latest_first
-from tierflow.operators.ranking import global_position, ntile_of_position, rank_of_position
+from tierflow.operators.ranking import (global_position, keyed_timeline, ntile_of_position,
+                                        rank_of_position)
 from tierflow.plans import duck_sql as dq
 from tierflow.plans.silver import (CLEAN_CUSTOMERS_CTE, CLEAN_ORDERS_CTE, DEFAULT_AS_OF,
                                    as_of_column, is_counted)
@@ -252,19 +253,19 @@ def order_amounts_long(orders: DataFrame) -> DataFrame:
 
 def customer_order_history(orders: DataFrame) -> DataFrame:
     """Each customer's orders in date order with neighbours, gaps and running
-    spend."""
-    w = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seq = F.row_number().over(w)
-    prev = F.lag("order_date").over(w)
-    return orders.select(
+    spend.  Computed over range partitions of (customer, date, id), so a
+    customer holding a large share of all orders is split over many tasks
+    (``operators.ranking.keyed_timeline``)."""
+    t = keyed_timeline(orders.select("customer_id", "order_id", "order_date", "total_amount"),
+                       "customer_id", ["order_date", "order_id"], "total_amount", "order_date")
+    return t.select(
         "customer_id", "order_id", "order_date",
-        seq.alias("order_seq"),
-        prev.alias("prev_order_date"),
-        F.lead("order_date").over(w).alias("next_order_date"),
-        F.datediff(F.to_date("order_date"), F.to_date(prev)).alias("days_since_prev"),
-        seq.cast("long").alias("running_orders"),
-        rounded(F.sum(money("total_amount")).over(running)).alias("running_spend"))
+        F.col("_seq").cast("int").alias("order_seq"),
+        F.col("_prev").alias("prev_order_date"),
+        F.col("_next").alias("next_order_date"),
+        F.datediff(F.to_date("order_date"), F.to_date("_prev")).alias("days_since_prev"),
+        F.col("_seq").cast("long").alias("running_orders"),
+        rounded("_running").alias("running_spend"))
 
 
 def customer_spend_deciles(clv: DataFrame, buckets: int = 10) -> DataFrame:
@@ -881,3 +882,19 @@ WHERE path NOT IN (SELECT _input_file_name FROM raw_orders WHERE _input_file_nam
                          WHERE _input_file_name IS NOT NULL
                    UNION SELECT _input_file_name FROM raw_products
                          WHERE _input_file_name IS NOT NULL)"""
+
+
+def _spend_deciles_sql() -> str:
+    from tierflow.plans.gold import _COUNTED_ORDERS, CLV_CTE
+    return f"""WITH {CLEAN_ORDERS_CTE}, {CLEAN_CUSTOMERS_CTE}, {_COUNTED_ORDERS},
+{CLV_CTE}
+SELECT customer_id, lifetime_spend,
+       CAST(ntile(10) OVER (ORDER BY lifetime_spend DESC, customer_id) AS INTEGER) AS spend_decile,
+       CASE WHEN count(*) OVER () > 1
+            THEN CAST(rank() OVER (ORDER BY lifetime_spend DESC) - 1 AS DOUBLE)
+                 / (count(*) OVER () - 1)
+            ELSE 0.0 END AS percent_rank
+FROM clv"""
+
+
+CUSTOMER_SPEND_DECILES_SQL = _spend_deciles_sql()
