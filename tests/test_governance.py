@@ -41,3 +41,19 @@ def test_orders_by_state(spark, caller):
     folder = data_dir("odd")
     assert_matches(gj.orders_by_state_entitlement(spark, folder, caller), folder,
                    g.orders_by_state_sql(caller))
+
+
+@pytest.mark.parametrize("caller", CALLERS)
+def test_sql_policy_views_match_dataframe_policies(spark, caller):
+    folder = data_dir("sf0.001")
+    customers = gj._customers(spark, folder)
+    orders = gj._orders(spark, folder)
+    members = spark.read.parquet(f"{folder}/group_members.parquet")
+    masked_view, region_view = g.register_policy_views(spark, customers, orders, members, caller,
+                                                       prefix="t")
+    a = spark.table(masked_view).collect()
+    b = g.masked_customers(customers, members, caller).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+    a = spark.table(region_view).collect()
+    b = g.orders_by_region_access(orders, customers, members, caller).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)

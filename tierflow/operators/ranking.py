@@ -21,8 +21,7 @@ def global_position(df: DataFrame, order: Sequence[Column], pos_col: str = "posi
     """Add the 1-based position of every row under a total ``order``, and the
     table's row count in ``total_col``."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(n, *order)
-                .withColumn("_part", F.spark_partition_id()))
+    ranged = _ranged(df, order, n)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -38,6 +37,20 @@ def global_position(df: DataFrame, order: Sequence[Column], pos_col: str = "posi
                  .drop("_part", "_local", "_off"))
 
 
+def _ranged(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """Range-partition on ``order`` and record each row's partition number.
+
+    The result is checkpointed to the shared checkpoint folder: partition
+    numbers must stay the same for every later use of the rows, even if
+    executors are lost and work is recomputed.
+    """
+    from tierflow.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    return (df.repartitionByRange(n, *order)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+
+
 def ntile_of_position(pos: Column, n: Column, buckets: int) -> Column:
     """``ntile(buckets)`` from a 1-based position among ``n`` rows: buckets
     are consecutive, sizes differ by at most one, larger buckets first."""
@@ -75,7 +88,7 @@ def keyed_timeline(df: DataFrame, key: str, order: Sequence[str], value: str, wh
     from tierflow.functions.money import money
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sort_cols = [F.col(key)] + [F.col(c) for c in order]
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, sort_cols, n)
     w = Window.partitionBy("_part", key).orderBy(*[F.col(c) for c in order])
     local = ranged.select(
         "*",

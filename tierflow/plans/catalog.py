@@ -104,6 +104,8 @@ class LayerCatalog:
         rows = []
         for layer in LAYER_COMMENTS:
             for t in self.spark.catalog.listTables(self.schema(layer)):
+                if t.isTemporary:
+                    continue
                 full = f"{self.schema(layer)}.{t.name}"
                 detail = {r["col_name"]: r["data_type"] for r in
                           self.spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
@@ -114,6 +116,17 @@ class LayerCatalog:
             rows, "layer string, table_name string, table_type string, location string, "
                   "comment string, num_columns int, num_rows long")
 
+    def add_column(self, layer: str, name: str, column: str, type_ddl: str,
+                   comment: str = "") -> None:
+        """Add a nullable column without rewriting data; existing rows read NULL."""
+        extra = f" COMMENT '{comment}'" if comment else ""
+        self.spark.sql(f"ALTER TABLE {self.schema(layer)}.{name} "
+                       f"ADD COLUMNS ({column} {type_ddl}{extra})")
+
+    def set_properties(self, layer: str, name: str, properties: dict[str, str]) -> None:
+        props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.schema(layer)}.{name} SET TBLPROPERTIES ({props})")
+
     def describe(self, layer: str, name: str) -> DataFrame:
         return self.spark.sql(f"DESCRIBE TABLE {self.schema(layer)}.{name}")
 

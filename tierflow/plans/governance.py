@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.masking import mask_email, mask_phone
+from tierflow.session import checkpoint_dir
 
 ADMIN_GROUP = "admin_group"
 PII_ADMINS = "pii_admins"
@@ -66,6 +67,43 @@ def orders_by_region_access(orders: DataFrame, customers: DataFrame, members: Da
     return joined.filter(F.col("region").isin(*regions)) if regions else joined.limit(0)
 
 
+def register_policy_views(spark: SparkSession, customers: DataFrame, orders: DataFrame,
+                          members: DataFrame, caller: str, prefix: str = "shop") -> list[str]:
+    """The masked-customer and region-filtered order policies as SQL views.
+
+    Registers the inputs as temporary views, a SQL function
+    ``{prefix}_is_member(principal, group)`` that checks the membership table,
+    and two temporary views that evaluate it for ``caller``.  The views stay
+    lazy: Catalyst inlines the function and plans the membership check as a
+    semi join.  Returns the names of the two views.
+    """
+    customers.createOrReplaceTempView(f"{prefix}_customers")
+    orders.createOrReplaceTempView(f"{prefix}_orders")
+    members.createOrReplaceTempView(f"{prefix}_group_members")
+    fn = f"{prefix}_is_member"
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {fn}(who STRING, grp STRING)
+        RETURNS BOOLEAN
+        RETURN EXISTS (SELECT 1 FROM {prefix}_group_members m
+                       WHERE m.principal = who AND m.group_name = grp)""")
+    who = caller.replace("'", "''")
+    admin = f"{fn}('{who}', '{PII_ADMINS}')"
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY VIEW {prefix}_customers_masked AS
+        SELECT customer_id, first_name, last_name,
+               CASE WHEN {admin} THEN email ELSE concat(left(email, 2), '***@***.com') END
+                 AS email,
+               CASE WHEN {admin} THEN phone ELSE concat('***-***-', right(phone, 4)) END
+                 AS phone,
+               city, state, region, loyalty_tier, registration_date
+        FROM {prefix}_customers""")
+    teams = " OR ".join(f"({fn}('{who}', '{g}') AND c.region = '{r}')"
+                        for g, r in TEAM_REGIONS.items())
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY VIEW {prefix}_orders_by_region AS
+        SELECT o.order_id, o.customer_id, o.order_date, o.status, o.total_amount, c.region
+        FROM {prefix}_orders o LEFT JOIN {prefix}_customers c ON o.customer_id = c.customer_id
+        WHERE {fn}('{who}', '{ADMIN_GROUP}') OR {teams}""")
+    return [f"{prefix}_customers_masked", f"{prefix}_orders_by_region"]
+
+
 def orders_by_state_entitlement(orders: DataFrame, grants: DataFrame, caller: str) -> DataFrame:
     """Orders whose shipping state is granted to the caller.  The grants are
     reduced to the caller's distinct states first (a semi join never
@@ -143,6 +181,7 @@ def lineage_impact(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     number of rounds is the longest shortest path.  Each round's result is
     checkpointed to the shared checkpoint folder to keep lineage short.
     """
+    checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col("source_table").alias("src"),
                      F.col("target_table").alias("dst")).distinct()
     reached = e.select(F.col("src").alias("table_name"), F.col("dst").alias("downstream_table"),

@@ -23,17 +23,34 @@ def stream_source_path(path: str) -> str:
 
 def run_to_sink(df: DataFrame, sink_path: str, checkpoint: str, fmt: str = "parquet",
                 output_mode: str = "append", partition_by: list[str] | None = None,
-                query_name: str | None = None) -> list[dict]:
-    """Drain the available input into ``sink_path``; returns the progress
-    reports of the micro-batches that ran (they carry observed metrics)."""
+                query_name: str | None = None, table_name: str | None = None,
+                trigger: dict | None = None, timeout_seconds: float | None = None
+                ) -> list[dict]:
+    """Drain the available input into ``sink_path`` (or the catalog table
+    ``table_name``); returns the progress reports of the micro-batches that
+    ran (they carry observed metrics).
+
+    The default trigger, ``availableNow``, stops by itself once the backlog
+    is processed.  With another trigger (``{"processingTime": "1 minute"}``,
+    ``{"once": True}``) the query runs until the available input has been
+    processed, then is stopped.
+    """
     writer = (df.writeStream.format(fmt).outputMode(output_mode)
-                .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.start(sink_path) if fmt != "memory" else writer.start()
-    query.awaitTermination()
+    if table_name:
+        query = writer.toTable(table_name)
+    else:
+        query = writer.start(sink_path) if fmt != "memory" else writer.start()
+    if trigger and "availableNow" not in trigger and "once" not in trigger:
+        query.processAllAvailable()
+        query.stop()
+    else:
+        query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return [p for p in query.recentProgress]
