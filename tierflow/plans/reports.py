@@ -194,13 +194,20 @@ BUSINESS_COLUMNS = ["order_id", "customer_id", "order_date", "status", "payment_
 
 
 def duplicate_order_ids(raw_orders: DataFrame) -> DataFrame:
-    """Order ids landed more than once: copies, files and distinct versions."""
-    return (raw_orders.filter(F.col("order_id").isNotNull())
-                      .groupBy("order_id")
-                      .agg(F.count(F.lit(1)).alias("copies"),
-                           F.count_distinct("_input_file_name").alias("files"),
-                           F.count_distinct(F.struct(*BUSINESS_COLUMNS)).alias("versions"))
-                      .filter(F.col("copies") > 1))
+    """Order ids landed more than once: copies, files and distinct versions.
+
+    Repeated ids are found from the id column alone; only their rows (a
+    small share of the table) go through the distinct counts over the
+    nested business columns.
+    """
+    keyed = raw_orders.filter(F.col("order_id").isNotNull())
+    repeated = (keyed.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
+                     .filter(F.col("copies") > 1))
+    rows = keyed.join(repeated.select("order_id"), "order_id", "left_semi")
+    detail = rows.groupBy("order_id").agg(
+        F.count_distinct("_input_file_name").alias("files"),
+        F.count_distinct(F.struct(*BUSINESS_COLUMNS)).alias("versions"))
+    return repeated.join(detail, "order_id").select("order_id", "copies", "files", "versions")
 
 
 # ------------------------------------------------------------ calendar
