@@ -18,11 +18,16 @@ GIB = 1 << 30
 
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data file of the table at ``path``: file path and bytes."""
-    df = spark.read.parquet(path)
-    return (df.select(F.col("_metadata.file_path").alias("file_path"),
-                      F.col("_metadata.file_size").alias("file_size"))
-              .groupBy("file_path").agg(F.max("file_size").alias("file_size")))
+    """One row per data file of the table at ``path``: file path and bytes.
+
+    Built from the file listing (the ``binaryFile`` source with its content
+    column pruned), so no data page is read.  Folders starting with ``_``
+    (job metadata, staging) are not part of the table.
+    """
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                    .option("recursiveFileLookup", "true").load(path))
+    return (listing.select(F.col("path").alias("file_path"), F.col("length").alias("file_size"))
+                   .filter(~F.col("file_path").rlike(r"/_[^/]*/")))
 
 
 def table_detail(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
