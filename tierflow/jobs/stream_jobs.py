@@ -24,7 +24,7 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(path))
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def _record_metrics(spark: SparkSession, root: str, dataset: str, rules, metrics: dict) -> None:

@@ -12,10 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tierflow.functions.dates import month_start, parse_order_timestamp
-from tierflow.functions.money import MONEY, avg_money, money, ratio, rounded, sum_money
+from tierflow.functions.money import MONEY, money, ratio, rounded, sum_money
 from tierflow.functions.regions import region_of_state
 from tierflow.functions.text import (capitalized, digits_only, email_domain, email_is_valid,
                                      zip5)

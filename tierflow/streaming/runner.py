@@ -7,15 +7,17 @@ checkpoint, so each input file is processed exactly once.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def stream_source_path(path: str) -> str:
+def stream_source_path(spark: SparkSession, path: str) -> str:
     """A file-stream source path for a table stored as a directory or as a
-    single Parquet file (a one-file glob)."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    single file (a one-file glob, since a stream source must name a folder
+    or a pattern)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         head, name = path.rsplit("/", 1)
         return f"{head}/{name[:-1]}[{name[-1]}]"
     return path
