@@ -57,3 +57,9 @@ def test_sql_policy_views_match_dataframe_policies(spark, caller):
     a = spark.table(region_view).collect()
     b = g.orders_by_region_access(orders, customers, members, caller).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_upstream_impact(spark, scale):
+    folder = data_dir(scale)
+    assert_matches(gj.upstream_impact(spark, folder), folder, g.UPSTREAM_IMPACT_SQL)

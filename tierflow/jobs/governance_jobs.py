@@ -43,3 +43,7 @@ def effective_privileges(spark, folder):
 
 def lineage_impact(spark, folder):
     return governance.lineage_impact(table(spark, folder, "lineage_edges"))
+
+
+def upstream_impact(spark, folder):
+    return governance.upstream_impact(table(spark, folder, "lineage_edges"))

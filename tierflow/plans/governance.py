@@ -204,7 +204,8 @@ def lineage_impact(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
 
 
 def upstream_impact(edges: DataFrame) -> DataFrame:
-    """Every table upstream of each table, with the fewest edges."""
+    """Every table upstream of each table, with the fewest edges (the same
+    search over reversed edges)."""
     flipped = edges.select(F.col("target_table").alias("source_table"),
                            F.col("source_table").alias("target_table"), "job_name")
     return lineage_impact(flipped).withColumnRenamed("downstream_table", "upstream_table")
@@ -251,15 +252,22 @@ WHERE e.privilege IN ('SELECT', 'MODIFY')
 
 EFFECTIVE_PRIVILEGES_SQL = _privileges_sql()
 
-LINEAGE_IMPACT_SQL = """
-WITH RECURSIVE e AS (SELECT DISTINCT source_table AS src, target_table AS dst FROM lineage_edges),
-walk(table_name, downstream_table, depth) AS (
+def _lineage_sql(upstream: bool) -> str:
+    src, dst = ("target_table", "source_table") if upstream else ("source_table", "target_table")
+    out = "upstream_table" if upstream else "downstream_table"
+    return f"""
+WITH RECURSIVE e AS (SELECT DISTINCT {src} AS src, {dst} AS dst FROM lineage_edges),
+walk(table_name, reached, depth) AS (
   SELECT src, dst, 1 FROM e
   UNION
-  SELECT w.table_name, e.dst, w.depth + 1 FROM walk w JOIN e ON e.src = w.downstream_table
+  SELECT w.table_name, e.dst, w.depth + 1 FROM walk w JOIN e ON e.src = w.reached
   WHERE w.depth < (SELECT count(*) FROM (SELECT src FROM e UNION SELECT dst FROM e)))
-SELECT table_name, downstream_table, CAST(min(depth) AS INTEGER) AS depth
-FROM walk GROUP BY table_name, downstream_table"""
+SELECT table_name, reached AS {out}, CAST(min(depth) AS INTEGER) AS depth
+FROM walk GROUP BY table_name, reached"""
+
+
+LINEAGE_IMPACT_SQL = _lineage_sql(upstream=False)
+UPSTREAM_IMPACT_SQL = _lineage_sql(upstream=True)
 
 MASKED_CUSTOMERS_COLUMNS = ["customer_id", "first_name", "last_name", "email", "phone", "city",
                             "state", "region", "loyalty_tier", "registration_date"]
