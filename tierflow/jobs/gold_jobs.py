@@ -11,7 +11,8 @@ from tierflow.plans.silver import DEFAULT_AS_OF
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
     return silver.orders_from_survivors(
-        silver.surviving_raw_orders(table(spark, folder, "raw_orders"), DEFAULT_AS_OF))
+        silver.surviving_raw_orders(table(spark, folder, "raw_orders"), DEFAULT_AS_OF,
+                                    stable_lines=False))
 
 
 def _customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,8 @@ DEFAULT_STATE_CALLER = "user00008@corp.example"
 
 def _orders(spark, folder):
     return silver.orders_from_survivors(
-        silver.surviving_raw_orders(table(spark, folder, "raw_orders"), DEFAULT_AS_OF))
+        silver.surviving_raw_orders(table(spark, folder, "raw_orders"), DEFAULT_AS_OF,
+                                    stable_lines=False))
 
 
 def _customers(spark, folder):

@@ -9,12 +9,13 @@ from tierflow.plans import gold, reports, silver
 from tierflow.plans.silver import DEFAULT_AS_OF
 
 
-def _survivors(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.surviving_raw_orders(table(spark, folder, "raw_orders"), DEFAULT_AS_OF)
+def _survivors(spark: SparkSession, folder: str, stable_lines: bool = True) -> DataFrame:
+    return silver.surviving_raw_orders(table(spark, folder, "raw_orders"), DEFAULT_AS_OF,
+                                       stable_lines)
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.orders_from_survivors(_survivors(spark, folder))
+    return silver.orders_from_survivors(_survivors(spark, folder, stable_lines=False))
 
 
 def _items(spark: SparkSession, folder: str, *order_fields: str) -> DataFrame:

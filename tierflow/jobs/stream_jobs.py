@@ -148,7 +148,8 @@ def stream_upsert_orders(spark, folder):
     root = new_run_root(spark, "stream")
     t = VersionedTable(spark, f"{root}/silver/orders")
     orders = silver.orders_from_survivors(
-        silver.surviving_raw_orders(table(spark, folder, "raw_orders"), DEFAULT_AS_OF))
+        silver.surviving_raw_orders(table(spark, folder, "raw_orders"), DEFAULT_AS_OF,
+                                    stable_lines=False))
     t.write(changes.silver_target(orders), "WRITE")
     feed = read_stream(spark, folder, "order_updates").filter(F.col("change_type") == "upsert")
     staged = stateful.stage_changes(feed, f"{root}/staging/order_updates",

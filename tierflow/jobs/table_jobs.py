@@ -19,7 +19,8 @@ SNAPSHOT_COLUMNS = changes.TABLE_COLUMNS[:-1]
 
 def _orders(spark: SparkSession, folder: str, raw: DataFrame | None = None) -> DataFrame:
     raw = table(spark, folder, "raw_orders") if raw is None else raw
-    return silver.orders_from_survivors(silver.surviving_raw_orders(raw, DEFAULT_AS_OF))
+    return silver.orders_from_survivors(
+        silver.surviving_raw_orders(raw, DEFAULT_AS_OF, stable_lines=False))
 
 
 def _target(spark, folder):
@@ -147,7 +148,8 @@ LOAD_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount
 def load_orders(spark: SparkSession, raw: DataFrame, path: str, mode: str,
                 process_date: str, as_of: str | None = DEFAULT_AS_OF) -> None:
     """Full refresh, or replace one processing day's partition (rerunnable)."""
-    orders = (silver.orders_from_survivors(silver.surviving_raw_orders(raw, as_of))
+    orders = (silver.orders_from_survivors(
+                  silver.surviving_raw_orders(raw, as_of, stable_lines=False))
               .withColumn("order_day", F.to_date("order_date"))
               .select(*LOAD_COLUMNS, "order_day"))
     if mode == "full":

@@ -441,11 +441,10 @@ FUNNEL_STEPS = ["missing_required", "duplicate", "invalid", "kept"]
 
 def cleaning_funnel(raw_orders: DataFrame, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
     """Raw rows by the first cleaning step they fail."""
-    from tierflow.plans.silver import ORDER_TIE_BREAK, ORDER_WINNER
+    from tierflow.plans.silver import winner_order
     required = (F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
                 & F.col("order_date").isNotNull())
-    w = Window.partitionBy("order_id", "_req").orderBy(*latest_first(*ORDER_WINNER,
-                                                                     *ORDER_TIE_BREAK))
+    w = Window.partitionBy("order_id", "_req").orderBy(*winner_order())
     ts = parse_order_timestamp("order_date")
     valid = F.coalesce((ts <= as_of_column(as_of)) & (F.col("total_amount") >= 0), F.lit(False))
     tagged = (raw_orders.withColumn("_req", required)

@@ -49,6 +49,18 @@ ORDER_TIE_BREAK = ("subtotal", "tax_amount", "shipping_cost", "shipping_address.
                    "shipping_address.zip_code")
 
 
+def winner_order(stable_lines: bool = True) -> list[Column]:
+    """Ordering of the copies of one order id, newest first.
+
+    With ``stable_lines`` a hash of the items closes the order, so every
+    computation of the choice (for example a recomputation after an
+    executor is lost) picks the same copy for orders and their lines.
+    Jobs that use no lines leave it out and never read the items column.
+    """
+    order = latest_first(*ORDER_WINNER, *ORDER_TIE_BREAK)
+    return order + [F.xxhash64("items").desc()] if stable_lines else order
+
+
 def as_of_column(as_of: str | None) -> Column:
     """The validity cut-off: a UTC timestamp text, or the query's start time."""
     return F.current_timestamp() if as_of is None else F.to_timestamp(F.lit(as_of))
@@ -60,13 +72,14 @@ def is_counted(status: str | Column = "status") -> Column:
     return s.isNotNull() & ~s.isin(*NOT_COUNTED)
 
 
-def surviving_raw_orders(raw_orders: DataFrame, as_of: str | None = None) -> DataFrame:
+def surviving_raw_orders(raw_orders: DataFrame, as_of: str | None = None,
+                         stable_lines: bool = True) -> DataFrame:
     """The raw rows that become cleaned orders, with the parsed date in
     ``order_ts``.  Shared by orders and order lines."""
     required = raw_orders.filter(F.col("order_id").isNotNull()
                                  & F.col("customer_id").isNotNull()
                                  & F.col("order_date").isNotNull())
-    newest = keep_first(required, ["order_id"], latest_first(*ORDER_WINNER, *ORDER_TIE_BREAK))
+    newest = keep_first(required, ["order_id"], winner_order(stable_lines))
     typed = newest.withColumns({
         "order_ts": parse_order_timestamp("order_date"),
         "subtotal": F.col("subtotal").try_cast("double"),
@@ -112,7 +125,8 @@ def with_run_stamp(df: DataFrame, name: str = "_silver_timestamp") -> DataFrame:
 
 def clean_orders(raw_orders: DataFrame, as_of: str | None = None) -> DataFrame:
     """Cleaned orders: one row per surviving order id, stamped with the run time."""
-    return with_run_stamp(orders_from_survivors(surviving_raw_orders(raw_orders, as_of)))
+    return with_run_stamp(orders_from_survivors(
+        surviving_raw_orders(raw_orders, as_of, stable_lines=False)))
 
 
 def clean_order_items(raw_orders: DataFrame, as_of: str | None = None) -> DataFrame:
