@@ -173,7 +173,7 @@ SELECT * FROM r ORDER BY order_day DESC LIMIT 30"""
 TOP_PRODUCTS_CTE = f"""top_products AS (
   SELECT i.product_id,
          count(DISTINCT i.order_id) AS order_count,
-         sum(i.quantity) AS total_quantity_sold,
+         CAST(sum(i.quantity) AS BIGINT) AS total_quantity_sold,
          {dq.sum_round('i.line_total')} AS total_revenue,
          {dq.avg_round('i.unit_price')} AS avg_selling_price,
          {dq.avg_round('i.discount_pct', 4)} AS avg_discount

@@ -584,8 +584,8 @@ WHERE _rescued_data IS NOT NULL AND json_valid(_rescued_data)
   AND json_type(_rescued_data) = 'OBJECT'"""
 
 DISTINCT_LANDED_ORDERS_SQL = """
-SELECT order_id, customer_id, order_date, status, total_amount, _ingest_timestamp,
-       _input_file_name
+SELECT order_id, customer_id, order_date, status, total_amount,
+       CAST(_ingest_timestamp AS TIMESTAMP) AS _ingest_timestamp, _input_file_name
 FROM (SELECT DISTINCT * FROM raw_orders)"""
 
 ORPHAN_ORDERS_SQL = f"""{_WITH_ALL}
@@ -693,7 +693,7 @@ WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id)"""
 
 TOP_PRODUCTS_PER_STATE_SQL = f"""{_WITH_ORDERS},
 p AS (SELECT o.shipping_state, i.product_id, sum({dq.units('i.line_total')}) AS s,
-             sum(i.quantity) AS units
+             CAST(sum(i.quantity) AS BIGINT) AS units
       FROM clean_order_items i JOIN clean_orders o ON i.order_id = o.order_id
       WHERE o.status IS NOT NULL AND o.status NOT IN ('cancelled', 'refunded')
         AND i.product_id IS NOT NULL
@@ -755,7 +755,8 @@ SELECT product_id, product_name, category, unit_price, cost_price,
 FROM latest_products WHERE is_active"""
 
 CATEGORY_REVENUE_SQL = f"""{_WITH_ORDERS}, {_LATEST_PRODUCTS_CTE}
-SELECT p.category, {dq.sum_round('i.line_total')} AS revenue, sum(i.quantity) AS units,
+SELECT p.category, {dq.sum_round('i.line_total')} AS revenue,
+       CAST(sum(i.quantity) AS BIGINT) AS units,
        count(DISTINCT i.order_id) AS orders, count(DISTINCT i.product_id) AS products
 FROM clean_order_items i JOIN clean_orders o ON i.order_id = o.order_id
 LEFT JOIN latest_products p ON i.product_id = p.product_id
@@ -852,7 +853,8 @@ UNION ALL SELECT 'raw_customers', count(*) FROM raw_customers
 UNION ALL SELECT 'raw_products', count(*) FROM raw_products"""
 
 BRONZE_SOURCE_FILE_AUDIT_SQL = """
-SELECT _datasource, _ingest_timestamp, _input_file_name, count(*) AS record_count
+SELECT _datasource, CAST(_ingest_timestamp AS TIMESTAMP) AS _ingest_timestamp,
+       _input_file_name, count(*) AS record_count
 FROM raw_orders GROUP BY ALL"""
 
 RAW_ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "payment_method",
@@ -875,13 +877,13 @@ _LATEST_LISTING_CTE = """latest AS (
     FROM landing_files) WHERE rn = 1)"""
 
 LANDING_FILE_INVENTORY_SQL = f"""WITH {_LATEST_LISTING_CTE}
-SELECT feed, count(DISTINCT path) AS files, sum(length) AS total_bytes,
-       max(modification_time) AS newest_modification,
-       min(modification_time) AS oldest_modification
+SELECT feed, count(DISTINCT path) AS files, CAST(sum(length) AS BIGINT) AS total_bytes,
+       CAST(max(modification_time) AS TIMESTAMP) AS newest_modification,
+       CAST(min(modification_time) AS TIMESTAMP) AS oldest_modification
 FROM latest GROUP BY feed"""
 
 PENDING_LANDING_FILES_SQL = f"""WITH {_LATEST_LISTING_CTE}
-SELECT path, feed, length, modification_time FROM latest
+SELECT path, feed, length, CAST(modification_time AS TIMESTAMP) AS modification_time FROM latest
 WHERE path NOT IN (SELECT _input_file_name FROM raw_orders WHERE _input_file_name IS NOT NULL
                    UNION SELECT _input_file_name FROM raw_customers
                          WHERE _input_file_name IS NOT NULL

@@ -228,7 +228,7 @@ def clean_orders_cte(source: str = "raw_orders", prefix: str = "") -> str:
          subtotal, tax_amount, shipping_cost, total_amount,
          shipping_address.street AS shipping_street, shipping_address.city AS shipping_city,
          shipping_address.state AS shipping_state, shipping_address.zip_code AS shipping_zip,
-         _ingest_timestamp, _input_file_name
+         CAST(_ingest_timestamp AS TIMESTAMP) AS _ingest_timestamp, _input_file_name
   FROM {p}_valid),
 {p}clean_order_items AS (
   SELECT order_id, customer_id, order_date, it.product_id AS product_id,
