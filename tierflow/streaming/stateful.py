@@ -3,9 +3,11 @@ replay-safe micro-batch upsert."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -13,6 +15,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tierflow.functions.money import money, rounded
 from tierflow.streaming.runner import read_sink, run_to_sink
 
+# The Python state function runs in Spark's Python workers; shipping this
+# module's functions by value means the workers need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEDUP_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount",
                  "_ingest_timestamp", "_input_file_name"]
 DEDUP_SCHEMA = ("order_id string, customer_id string, order_date string, status string, "
@@ -21,26 +27,35 @@ DEDUP_SCHEMA = ("order_id string, customer_id string, order_date string, status
 
 def _first_unseen(key: tuple, batches: Iterator[pd.DataFrame],
                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest row of a key the first time the key is seen."""
-    if state.exists:
-        return
+    """For one bucket of order ids: emit the earliest row of every id not
+    seen in earlier micro-batches, and remember the ids."""
     frame = pd.concat(list(batches), ignore_index=True)
-    first = frame.sort_values(["_ingest_timestamp", "_input_file_name"], kind="stable").head(1)
-    state.update((True,))
-    yield first[DEDUP_COLUMNS]
+    seen = set(state.get[0]) if state.exists else set()
+    first = (frame.sort_values(["order_id", "_ingest_timestamp", "_input_file_name"],
+                               kind="stable")
+                  .drop_duplicates("order_id", keep="first"))
+    new = first[~first["order_id"].isin(seen)]
+    if len(new):
+        state.update((sorted(seen.union(new["order_id"])),))
+        yield new[DEDUP_COLUMNS]
 
 
-def dedup_first_seen(stream: DataFrame) -> DataFrame:
+def dedup_first_seen(stream: DataFrame, buckets: int = 1024) -> DataFrame:
     """Keep the first row per non-NULL order id across all micro-batches:
-    earliest ingest time, then smaller file name.  State (one flag per id)
-    lives in the checkpoint, so it survives restarts.
-
-    The state grows with the number of distinct ids; ids can reappear long
-    after their first landing, so no watermark bounds it.
+    earliest ingest time, then smaller file name.
+
+    Ids are hashed into ``buckets`` groups; each group's state is the set of
+    ids it has emitted, kept in the checkpoint so it survives restarts.
+    Grouping by bucket rather than by id lets one Python call handle many
+    ids (per-id groups cost about half a millisecond each).  A bucket's state
+    grows with its share of distinct ids, so ``buckets`` should grow with
+    the number of ids (about 10^5 ids per bucket keeps each state small).
     """
-    keyed = stream.filter(F.col("order_id").isNotNull()).select(*DEDUP_COLUMNS)
-    return keyed.groupBy("order_id").applyInPandasWithState(
-        _first_unseen, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    keyed = (stream.filter(F.col("order_id").isNotNull()).select(*DEDUP_COLUMNS)
+                   .withColumn("_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets))))
+    return keyed.groupBy("_bucket").applyInPandasWithState(
+        _first_unseen, DEDUP_SCHEMA, "ids array<string>", "append",
+        GroupStateTimeout.NoTimeout)
 
 
 def status_counts(stream: DataFrame) -> DataFrame:
