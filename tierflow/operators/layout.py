@@ -125,7 +125,7 @@ def z_value(bucket_cols: Sequence[Column], bits: int) -> Column:
 
 
 def zorder(df: DataFrame, cols: Sequence[str], n_files: int, bits: int = 8,
-           sample_rows: int = 100_000) -> DataFrame:
+           sample_rows: int = 20_000) -> DataFrame:
     """Arrange rows so that each of ``n_files`` output partitions covers a
     narrow range of every column in ``cols``: order-preserving buckets per
     column (quantiles of one bounded sample), interleaved into a Z-value,
