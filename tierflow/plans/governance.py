@@ -64,7 +64,7 @@ def orders_by_region_access(orders: DataFrame, customers: DataFrame, members: Da
     if ADMIN_GROUP in groups:
         return joined
     regions = sorted(TEAM_REGIONS[g] for g in groups if g in TEAM_REGIONS)
-    return joined.filter(F.col("region").isin(*regions)) if regions else joined.limit(0)
+    return joined.filter(F.col("region").isin(*regions) if regions else F.lit(False))
 
 
 def register_policy_views(spark: SparkSession, customers: DataFrame, orders: DataFrame,
