@@ -1,0 +1,52 @@
+"""Partition-scoped merges equal whole-table merges."""
+
+from pyspark.sql import functions as F
+
+from tests.conftest import data_dir
+from tests.oracle import assert_matches
+from tierflow.jobs import table_jobs as tj
+from tierflow.operators.partitioned_versions import PartitionedVersionedTable
+from tierflow.operators.snapshots import VersionNotAvailable
+from tierflow.plans import changes as ch
+from tierflow.session import new_run_root
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_partition_scoped_merges_equal_full_merges(spark):
+    folder = data_dir("odd")
+    target = tj._target(spark, folder).withColumn("order_day", F.to_date("order_date"))
+    feed = spark.read.parquet(f"{folder}/order_updates.parquet")
+    upserts = ch.latest_changes(feed, "upsert").withColumn("order_day", F.to_date("order_date"))
+    t = PartitionedVersionedTable(spark, new_run_root(spark, "pversions"), "order_day")
+    t.write(target)
+    cols = ch.TABLE_COLUMNS + ["order_day"]
+
+    def newer_wins(old, new):
+        return ch.merge_newer_wins(old.select(*ch.TABLE_COLUMNS), new) \
+            .withColumn("order_day", F.to_date("order_date")).select(*cols)
+
+    v1 = t.merge(upserts, "order_id", newer_wins)
+    expected = newer_wins(target, upserts)
+    assert _rows(t.read(v1).select(*cols)) == _rows(expected)
+    assert _rows(t.read(0).select(*cols)) == _rows(target.select(*cols))
+    hist = {r["version"]: r["row_count"] for r in t.history().collect()}
+    assert hist[v1] == expected.count()
+    days = t.partitions(v1).count()
+    assert days == expected.select("order_day").distinct().count()
+
+
+def test_upsert_job_matches_reference(spark):
+    assert_matches(tj.upsert_orders(spark, data_dir("sf0.001")), data_dir("sf0.001"),
+                   ch.UPSERT_ORDERS_SQL)
+
+
+def test_unavailable_version(spark):
+    t = PartitionedVersionedTable(spark, new_run_root(spark, "pversions"), "d")
+    try:
+        t.read(0)
+        raise AssertionError("expected an error")
+    except VersionNotAvailable:
+        pass

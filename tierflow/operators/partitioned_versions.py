@@ -1,0 +1,184 @@
+"""Versioned tables that rewrite only the partitions a change touches.
+
+A full copy per version (``operators.snapshots.VersionedTable``) costs the
+whole table on every merge.  Here each version is a partition map:
+``(version, partition value, location, rows)``.  A merge finds the
+partitions it can affect - those holding target rows whose key the change
+set names, and those the change rows belong to - reads only them, applies
+the merge, writes the results under the new version, and copies every other
+partition's entry from the previous version.  Earlier versions stay readable
+because nothing they reference is rewritten.
+
+The result equals a merge over the whole table: a target row matching a
+change lives in a touched partition by construction, so rows of untouched
+partitions can neither match nor be affected.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from tierflow.operators.snapshots import HISTORY_SCHEMA, VersionNotAvailable
+
+PART_KEY = "_pkey"
+MAP_SCHEMA = StructType([
+    StructField("version", LongType(), False),
+    StructField("partition", StringType(), True),
+    StructField("location", StringType(), False),
+    StructField("rows", LongType(), False),
+])
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+@dataclass
+class PartitionedVersionedTable:
+    spark: SparkSession
+    path: str
+    partition_col: str
+
+    @property
+    def _map_path(self) -> str:
+        return f"{self.path}/_partitions"
+
+    @property
+    def _history_path(self) -> str:
+        return f"{self.path}/_history"
+
+    @property
+    def _schema_path(self) -> str:
+        return f"{self.path}/_schema"
+
+    def _exists(self, path: str) -> bool:
+        fs, p = _fs(self.spark, path)
+        return fs.exists(p)
+
+    def history(self) -> DataFrame:
+        if not self._exists(self._history_path):
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self._history_path)
+
+    def current_version(self) -> int | None:
+        row = self.history().agg(F.max("version").alias("v")).first()
+        return None if row is None or row["v"] is None else int(row["v"])
+
+    def partitions(self, version: int) -> DataFrame:
+        """The partition map of one version (one row per partition)."""
+        return (self.spark.read.schema(MAP_SCHEMA).parquet(self._map_path)
+                    .filter(F.col("version") == version))
+
+    def _schema(self) -> StructType:
+        return self.spark.read.parquet(self._schema_path).schema
+
+    def _write_parts(self, df: DataFrame, version: int) -> list[tuple]:
+        """Write ``df`` under the version, one folder per partition value;
+        returns map rows (version, partition, location, rows)."""
+        base = f"{self.path}/data/v{version}"
+        keyed = df.withColumn(PART_KEY, F.col(self.partition_col).cast("string"))
+        keyed.write.partitionBy(PART_KEY).parquet(base)
+        fs, root = _fs(self.spark, base)
+        folders = {}
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(PART_KEY + "="):
+                folders[name] = status.getPath().toString()
+        if not folders:
+            return []
+        # Partition values are compared as text, so keep them as text on read.
+        conf_key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+        before = self.spark.conf.get(conf_key, "true")
+        self.spark.conf.set(conf_key, "false")
+        try:
+            counts = (self.spark.read.parquet(base).groupBy(PART_KEY)
+                          .agg(F.count(F.lit(1)).alias("rows")).collect())
+        finally:
+            self.spark.conf.set(conf_key, before)
+        rows = []
+        for r in counts:
+            value = r[PART_KEY]
+            match = [loc for name, loc in folders.items()
+                     if self._unescape(name[len(PART_KEY) + 1:]) == value
+                     or (value is None and "__HIVE_DEFAULT_PARTITION__" in name)]
+            rows.append((version, value, match[0], int(r["rows"])))
+        return rows
+
+    def _unescape(self, text: str) -> str:
+        return self.spark._jvm.java.net.URLDecoder.decode(text.replace("+", "%2B"), "UTF-8")
+
+    def _commit(self, version: int, operation: str, map_rows: list[tuple]) -> None:
+        self.spark.createDataFrame(map_rows, MAP_SCHEMA).write.mode("append") \
+            .parquet(self._map_path)
+        total = sum(r[3] for r in map_rows)
+        self.spark.range(1).select(
+            F.lit(version).cast("long").alias("version"),
+            F.current_timestamp().alias("commit_time"),
+            F.lit(operation).alias("operation"),
+            F.lit(total).cast("long").alias("row_count")) \
+            .write.mode("append").parquet(self._history_path)
+
+    def write(self, df: DataFrame, operation: str = "WRITE") -> int:
+        """Commit ``df`` as a complete new version."""
+        current = self.current_version()
+        version = 0 if current is None else current + 1
+        if current is None:
+            self.spark.createDataFrame([], df.schema).write.mode("overwrite") \
+                .parquet(self._schema_path)
+        self._commit(version, operation, self._write_parts(df, version))
+        return version
+
+    def read(self, version: int | None = None, partitions: list | None = None) -> DataFrame:
+        """Rows of a version, optionally only of some partition values
+        (the others are not even listed)."""
+        v = self.current_version() if version is None else version
+        committed = v is not None and self.history().filter(F.col("version") == v).count() > 0
+        if not committed:
+            raise VersionNotAvailable(f"version {version} of {self.path} is not available")
+        parts = self.partitions(v)
+        if partitions is not None:
+            wanted = [None if p is None else str(p) for p in partitions]
+            cond = F.col("partition").isin(*[p for p in wanted if p is not None])
+            if None in wanted:
+                cond = cond | F.col("partition").isNull()
+            parts = parts.filter(cond)
+        locations = [r["location"] for r in parts.select("location").collect()]
+        if not locations:
+            return self.spark.createDataFrame([], self._schema())
+        return self.spark.read.schema(self._schema()).parquet(*locations)
+
+    def merge(self, changes: DataFrame, key: str,
+              apply: Callable[[DataFrame, DataFrame], DataFrame],
+              operation: str = "MERGE") -> int:
+        """Apply ``apply(target_rows, changes)`` to the partitions the changes
+        can affect and commit the result as the next version.
+
+        ``changes`` must carry the partition column (the partition its rows
+        belong to).  ``apply`` must return the next state of the rows it is
+        given, as a merge does.
+        """
+        current = self.current_version()
+        if current is None:
+            raise VersionNotAvailable(f"{self.path} has no committed version")
+        part = self.partition_col
+        keys = changes.select(key).filter(F.col(key).isNotNull()).distinct()
+        hit = (self.read(current).select(key, part).join(keys, key, "left_semi")
+                   .select(F.col(part).cast("string").alias("p")))
+        incoming = changes.select(F.col(part).cast("string").alias("p"))
+        touched = [r["p"] for r in hit.unionByName(incoming).distinct().collect()]
+        subset = self.read(current, touched)
+        version = current + 1
+        written = self._write_parts(apply(subset, changes), version)
+        touched_set = set(touched)
+        kept = [(version, r["partition"], r["location"], r["rows"])
+                for r in self.partitions(current).collect()  # one row per partition
+                if r["partition"] not in touched_set]
+        self._commit(version, operation, kept + written)
+        return version
