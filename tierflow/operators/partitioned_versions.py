@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,9 @@ class PartitionedVersionedTable:
         returns map rows (version, partition, location, rows)."""
         base = f"{self.path}/data/v{version}"
         keyed = df.withColumn(PART_KEY, F.col(self.partition_col).cast("string"))
-        keyed.write.partitionBy(PART_KEY).parquet(base)
+        # Rebalance on the partition value: few files per partition, while
+        # adaptive execution still splits a partition that is too large.
+        keyed.hint("rebalance", PART_KEY).write.partitionBy(PART_KEY).parquet(base)
         fs, root = _fs(self.spark, base)
         folders = {}
         for status in fs.listStatus(root):
@@ -102,17 +105,11 @@ class PartitionedVersionedTable:
                           .agg(F.count(F.lit(1)).alias("rows")).collect())
         finally:
             self.spark.conf.set(conf_key, before)
-        rows = []
-        for r in counts:
-            value = r[PART_KEY]
-            match = [loc for name, loc in folders.items()
-                     if self._unescape(name[len(PART_KEY) + 1:]) == value
-                     or (value is None and "__HIVE_DEFAULT_PARTITION__" in name)]
-            rows.append((version, value, match[0], int(r["rows"])))
-        return rows
-
-    def _unescape(self, text: str) -> str:
-        return self.spark._jvm.java.net.URLDecoder.decode(text.replace("+", "%2B"), "UTF-8")
+        by_value = {}
+        for name, loc in folders.items():
+            text = name[len(PART_KEY) + 1:]
+            by_value[None if text == "__HIVE_DEFAULT_PARTITION__" else unquote(text)] = loc
+        return [(version, r[PART_KEY], by_value[r[PART_KEY]], int(r["rows"])) for r in counts]
 
     def _commit(self, version: int, operation: str, map_rows: list[tuple]) -> None:
         self.spark.createDataFrame(map_rows, MAP_SCHEMA).write.mode("append") \
