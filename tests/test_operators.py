@@ -79,3 +79,19 @@ def test_order_amount_summary_quartiles_within_rank_error(spark):
         lo = values[max(0, int((q - 0.01) * n) - 1)]
         hi = values[min(n - 1, int((q + 0.01) * n))]
         assert lo <= stats[label] <= hi
+
+
+def test_cleaning_ignores_input_order(spark):
+    from tierflow.plans import silver
+    raw = spark.read.parquet(f"{data_dir('odd')}/raw_orders.parquet")
+    shuffled = raw.repartition(7, F.rand(11)).orderBy(F.rand(3))
+    for stable in (True, False):
+        a = silver.orders_from_survivors(silver.surviving_raw_orders(raw, "2026-07-01 00:00:00",
+                                                                     stable))
+        b = silver.orders_from_survivors(silver.surviving_raw_orders(shuffled,
+                                                                     "2026-07-01 00:00:00",
+                                                                     stable))
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    la = silver.lines_from_survivors(silver.surviving_raw_orders(raw, "2026-07-01 00:00:00"))
+    lb = silver.lines_from_survivors(silver.surviving_raw_orders(shuffled, "2026-07-01 00:00:00"))
+    assert sorted(map(tuple, la.collect()), key=str) == sorted(map(tuple, lb.collect()), key=str)
