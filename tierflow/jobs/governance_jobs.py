@@ -23,28 +23,34 @@ def _customers(spark, folder):
 
 
 def masked_customers(spark, folder, caller: str = DEFAULT_PII_CALLER):
+    """Customers as seen by a caller: email and phone masked outside pii_admins."""
     return governance.masked_customers(_customers(spark, folder),
                                        table(spark, folder, "group_members"), caller)
 
 
 def orders_by_region_access(spark, folder, caller: str = DEFAULT_REGION_CALLER):
+    """Orders a caller may see through admin or regional team membership."""
     return governance.orders_by_region_access(_orders(spark, folder), _customers(spark, folder),
                                               table(spark, folder, "group_members"), caller)
 
 
 def orders_by_state_entitlement(spark, folder, caller: str = DEFAULT_STATE_CALLER):
+    """Orders shipped to the states granted to a caller."""
     return governance.orders_by_state_entitlement(_orders(spark, folder),
                                                   table(spark, folder, "state_grants"), caller)
 
 
 def effective_privileges(spark, folder):
+    """Which users can read or modify each table."""
     return governance.effective_privileges(table(spark, folder, "grant_log"),
                                            table(spark, folder, "group_members"))
 
 
 def lineage_impact(spark, folder):
+    """Every table downstream of each table, with the fewest edges."""
     return governance.lineage_impact(table(spark, folder, "lineage_edges"))
 
 
 def upstream_impact(spark, folder):
+    """Every table upstream of each table, with the fewest edges."""
     return governance.upstream_impact(table(spark, folder, "lineage_edges"))

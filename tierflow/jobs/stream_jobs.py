@@ -64,18 +64,22 @@ def _run_customers(spark, folder, root) -> str:
 
 
 def stream_clean_orders(spark, folder):
+    """Stream landed orders into streaming silver orders; return the sink."""
     return read_sink(spark, _run_orders(spark, folder, new_run_root(spark, "stream")))
 
 
 def stream_order_items(spark, folder):
+    """Stream every landed order's items into streaming silver lines."""
     return read_sink(spark, _run_items(spark, folder, new_run_root(spark, "stream")))
 
 
 def stream_clean_customers(spark, folder):
+    """Stream landed customers into streaming silver customers (fails on a NULL id)."""
     return read_sink(spark, _run_customers(spark, folder, new_run_root(spark, "stream")))
 
 
 def stream_quality_metrics(spark, folder):
+    """Passed and failed counts per rule of the streaming silver orders and lines."""
     root = new_run_root(spark, "stream")
     _run_orders(spark, folder, root)
     _run_items(spark, folder, root)
@@ -89,12 +93,14 @@ def _materialize(spark, root, name, df):
 
 
 def stream_daily_revenue(spark, folder):
+    """Daily revenue recomputed over streaming silver orders."""
     root = new_run_root(spark, "stream")
     orders = read_sink(spark, _run_orders(spark, folder, root))
     return _materialize(spark, root, "daily_revenue", ss.daily_revenue_view(orders))
 
 
 def stream_top_products(spark, folder):
+    """Product metrics over streaming silver lines joined to streaming silver orders."""
     root = new_run_root(spark, "stream")
     orders = read_sink(spark, _run_orders(spark, folder, root))
     items = read_sink(spark, _run_items(spark, folder, root))
@@ -102,6 +108,7 @@ def stream_top_products(spark, folder):
 
 
 def stream_regional_sales(spark, folder):
+    """Regional sales over streaming silver orders and customers."""
     root = new_run_root(spark, "stream")
     orders = read_sink(spark, _run_orders(spark, folder, root))
     customers = read_sink(spark, _run_customers(spark, folder, root))
@@ -128,6 +135,7 @@ def quarantine_orders(spark, folder):
 
 
 def stream_dedup_orders(spark, folder):
+    """Stream landed orders keeping the first copy of each order id."""
     root = new_run_root(spark, "stream")
     sink = f"{root}/silver/orders_first_seen"
     run_to_sink(stateful.dedup_first_seen(read_stream(spark, folder, "raw_orders")), sink,

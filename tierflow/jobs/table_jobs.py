@@ -40,31 +40,38 @@ def upsert_orders(spark, folder):
 
 
 def merge_newer_status(spark, folder):
+    """Update status and total only from changes with a later order date."""
     return changes.merge_newer_status(_target(spark, folder), _upserts(spark, folder))
 
 
 def merge_changed_only(spark, folder):
+    """Update status and total only where they differ."""
     return changes.merge_changed_only(_target(spark, folder), _upserts(spark, folder))
 
 
 def merge_newer_wins(spark, folder):
+    """Replace an order only with a strictly newer change."""
     return changes.merge_newer_wins(_target(spark, folder), _upserts(spark, folder))
 
 
 def insert_new_orders(spark, folder):
+    """Insert changes for unseen order ids only."""
     return changes.insert_new_orders(_target(spark, folder), _upserts(spark, folder))
 
 
 def delete_orders(spark, folder):
+    """Remove orders named by delete changes."""
     return changes.delete_orders(_target(spark, folder), table(spark, folder, "order_updates"))
 
 
 def apply_order_changes(spark, folder):
+    """Apply the latest change per order: delete, replace or insert."""
     return changes.apply_order_changes(_target(spark, folder),
                                        table(spark, folder, "order_updates"))
 
 
 def update_delete_where(spark, folder):
+    """Normalise status text and delete zero-total orders, as a new version."""
     t = VersionedTable(spark, new_run_root(spark, "orders"))
     t.write(_target(spark, folder), "WRITE")
     t.write(changes.normalize_status_and_drop_zero(t.read(0)), "UPDATE")
@@ -90,6 +97,7 @@ def build_order_versions(spark: SparkSession, folder: str, restore: bool = False
 
 
 def snapshot_by_version(spark, folder, version: int = 0):
+    """Read a version of the versioned silver orders table."""
     return build_order_versions(spark, folder).read(version)
 
 
@@ -104,10 +112,12 @@ def snapshot_by_time(spark, folder, timestamp: str | None = None):
 
 
 def snapshot_history(spark, folder):
+    """History of the versioned silver orders table after a restore."""
     return build_order_versions(spark, folder, restore=True).history()
 
 
 def snapshot_restore(spark, folder, version: int = 0):
+    """Restore version 0 as a new version and read it."""
     t = build_order_versions(spark, folder)
     t.restore(version)
     return t.read()
@@ -190,6 +200,7 @@ def append_with_schema_check(spark, folder):
 # ---------------------------------------------------------------- layout
 
 def cluster_zorder(spark, folder, n_files: int = 16):
+    """Rewrite cleaned orders clustered on order date and customer."""
     path = new_run_root(spark, "orders_zorder")
     orders = _orders(spark, folder).select("order_id", "customer_id", "order_date",
                                            "total_amount").persist()
@@ -201,12 +212,14 @@ def cluster_zorder(spark, folder, n_files: int = 16):
 
 
 def table_detail(spark, folder):
+    """Write silver orders and describe the stored table."""
     store = run_store(spark, "silver")
     store.write(_orders(spark, folder), "silver", "cleaned_orders")
     return layout.table_detail(spark, store.path("silver", "cleaned_orders"), "cleaned_orders")
 
 
 def file_skipping_stats(spark, folder, lo: str = "2026-05-01", hi: str = "2026-05-08"):
+    """Per source file date range and whether it can hold dates of a range."""
     from tierflow.plans.layout_reports import file_skipping_stats as stats
     return stats(table(spark, folder, "raw_orders"), lo, hi)
 
