@@ -35,6 +35,7 @@ def latest_changes(updates: DataFrame, change_type: str | None = "upsert") -> Da
 
 
 def upsert_orders(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """Replace matched orders whole with their change; insert the rest."""
     return m.upsert(target, changes.select(*TABLE_COLUMNS), KEY)
 
 
@@ -71,10 +72,12 @@ def merge_newer_wins(target: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def insert_new_orders(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add changes for unseen order ids; leave existing orders untouched."""
     return m.insert_new(target, changes.select(*TABLE_COLUMNS), KEY)
 
 
 def delete_orders(target: DataFrame, updates: DataFrame) -> DataFrame:
+    """Remove orders named by delete changes (NULL ids match nothing)."""
     return m.delete_matching(target, updates.filter(F.col("change_type") == "delete"), KEY)
 
 

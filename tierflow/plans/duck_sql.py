@@ -23,14 +23,17 @@ def round_units(total: str, places: int = 2, n: str = "1") -> str:
 
 
 def sum_round(x: str, places: int = 2) -> str:
+    """``round(sum(x), places)`` computed exactly."""
     return round_units(f"sum({units(x)})", places)
 
 
 def avg_round(x: str, places: int = 2) -> str:
+    """``round(avg(x), places)`` computed exactly."""
     return round_units(f"sum({units(x)})", places, f"count({x})")
 
 
 def value_round(x: str, places: int = 2) -> str:
+    """``round(x, places)`` half away from zero."""
     return round_units(units(x), places)
 
 

@@ -32,6 +32,7 @@ def avg_from_parts(total, count, places: int = 2):
 
 
 def counted_orders(orders: DataFrame) -> DataFrame:
+    """Orders whose status counts as revenue."""
     return orders.filter(is_counted("status"))
 
 

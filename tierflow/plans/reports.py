@@ -380,6 +380,8 @@ def category_revenue(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ customers
 
 def standardize_customer_contacts(customers: DataFrame) -> DataFrame:
+    """Email validity and domain, phone digits, five-digit zip and tier spelling
+    (missing tiers become ``Unknown``)."""
     return customers.select(
         "customer_id",
         email_is_valid("email").alias("email_valid"),
@@ -390,6 +392,7 @@ def standardize_customer_contacts(customers: DataFrame) -> DataFrame:
 
 
 def customer_region_lookup(customers: DataFrame) -> DataFrame:
+    """Region derived from the state code, and whether it equals the landed one."""
     derived = region_of_state("state")
     return customers.select("customer_id", "state", derived.alias("derived_region"),
                             F.coalesce(derived == F.col("region"), F.lit(False))
@@ -411,6 +414,7 @@ RETURN CASE WHEN amount < 50 THEN 'Small' WHEN amount < 150 THEN 'Medium'
 
 
 def categorize_orders(orders: DataFrame) -> DataFrame:
+    """Size label of each order's total."""
     return orders.select("order_id", "total_amount",
                          categorize_amount("total_amount").alias("order_category"))
 
@@ -483,6 +487,7 @@ def order_totals_reconciliation(raw_orders: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ bronze checks
 
 def bronze_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count per named table (0 for an empty table)."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
@@ -493,6 +498,7 @@ def bronze_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def bronze_source_file_audit(raw_orders: DataFrame) -> DataFrame:
+    """Rows per datasource, ingest time and source file."""
     return (raw_orders.groupBy("_datasource", "_ingest_timestamp", "_input_file_name")
                       .agg(F.count(F.lit(1)).alias("record_count")))
 
@@ -517,6 +523,8 @@ def latest_listing(landing_files: DataFrame) -> DataFrame:
 
 
 def landing_file_inventory(landing_files: DataFrame) -> DataFrame:
+    """Files, bytes and newest and oldest modification per feed, over the
+    latest listing of each path."""
     return latest_listing(landing_files).groupBy("feed").agg(
         F.count_distinct("path").alias("files"),
         F.sum("length").alias("total_bytes"),

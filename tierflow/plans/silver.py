@@ -120,6 +120,7 @@ def lines_from_survivors(survivors: DataFrame, *order_fields: str) -> DataFrame:
 
 
 def with_run_stamp(df: DataFrame, name: str = "_silver_timestamp") -> DataFrame:
+    """Stamp rows with the time of the run."""
     return df.withColumn(name, F.current_timestamp())
 
 
