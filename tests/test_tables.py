@@ -127,3 +127,9 @@ def test_zorder_narrows_file_ranges(spark):
     d_lo, d_hi = "2026-05-01 00:00:00", "2026-05-03 00:00:00"
     assert layout.files_touched(z, "order_date", d_lo, d_hi) < \
         layout.files_touched(p, "order_date", d_lo, d_hi)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_lag_profile(spark, scale):
+    folder = data_dir(scale)
+    assert_matches(tj.ingest_lag_profile(spark, folder), folder, lr.INGEST_LAG_PROFILE_SQL)

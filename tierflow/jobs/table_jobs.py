@@ -242,3 +242,10 @@ def create_layer_tables(spark, folder):
              silver.clean_customers(table(spark, folder, "raw_customers")))
     cat.load("gold", "daily_revenue", gold.daily_revenue(_orders(spark, folder)))
     return cat.tables()
+
+
+def ingest_lag_profile(spark, folder):
+    """Per landed file: rows ingested late, rows dated after their ingestion,
+    and the largest and average lag in days."""
+    from tierflow.plans.layout_reports import ingest_lag_profile as profile
+    return profile(table(spark, folder, "raw_orders"))
