@@ -133,3 +133,21 @@ def test_zorder_narrows_file_ranges(spark):
 def test_ingest_lag_profile(spark, scale):
     folder = data_dir(scale)
     assert_matches(tj.ingest_lag_profile(spark, folder), folder, lr.INGEST_LAG_PROFILE_SQL)
+
+
+def test_compaction_file_count_law(spark):
+    import math
+    from tierflow.operators import layout
+    from tierflow.session import new_run_root
+    root = new_run_root(spark, "compact_law")
+    raw = spark.read.parquet(f"{data_dir('sf0.01')}/raw_orders.parquet")
+    raw.repartition(40).write.parquet(f"{root}/small")
+    target = 256 * 1024
+    stats = layout.compact(spark, f"{root}/small", f"{root}/big", target_bytes=target)
+    assert stats["files_before"] == 40
+    assert stats["files_after"] <= math.ceil(stats["total_bytes"] / target)
+    assert stats["files_after"] < stats["files_before"]
+    cols = ["order_id", "_input_file_name", "total_amount", "order_date"]
+    a = sorted(map(tuple, spark.read.parquet(f"{root}/big").select(*cols).collect()), key=str)
+    b = sorted(map(tuple, raw.select(*cols).collect()), key=str)
+    assert a == b
