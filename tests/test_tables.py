@@ -46,6 +46,9 @@ def test_snapshot_history_and_retention(spark):
     assert hist[3]["row_count"] == hist[0]["row_count"] == t.read(0).count()
     with pytest.raises(ValueError):
         t.expired_versions(retain_hours=1)
+    # With the override a short retention is allowed; right after the commits
+    # nothing is older than one hour yet.
+    assert t.expired_versions(retain_hours=1, allow_short_retention=True).count() == 0
     with pytest.raises(VersionNotAvailable):
         t.read(7)
     with pytest.raises(VersionNotAvailable):
