@@ -54,3 +54,13 @@ def test_marts_aggregate_before_joining_customers(spark):
     assert "HashAggregate" in p[join_at:]  # partial aggregates feed the join
     p = plan(reports.duplicate_order_ids(table(spark, folder, "raw_orders")))
     assert "LeftSemi" in p
+
+
+@pytest.mark.parametrize("job", [gold_jobs.daily_revenue, gold_jobs.customer_lifetime_value,
+                                 gold_jobs.regional_sales, report_jobs.state_revenue_share,
+                                 report_jobs.payment_refund_ratio],
+                         ids=lambda f: f.__name__)
+def test_order_only_jobs_skip_nested_items(spark, job):
+    p = plan(job(spark, data_dir("sf0.001")))
+    for schema in p.split("ReadSchema:")[1:]:
+        assert "items:array" not in schema.splitlines()[0]
