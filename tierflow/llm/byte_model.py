@@ -26,7 +26,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -38,20 +39,20 @@ from tierflow.llm.common import stored
 
 DEPTH = 5
 #: Text bytes per chunk, and documents' bytes handled at once inside it.
-CHUNK_BYTES, PART_BYTES = 32 << 20, 2 << 20
+CHUNK_BYTES, PART_BYTES = 16 << 20, 2 << 20
 END = b"\n"
 
 
-def _tokens(texts: pd.Series) -> list[list[bytes]]:
+def _tokens(text: str | None) -> list[bytes]:
     """Lower-cased words; only A-Z change, only ASCII white space separates."""
-    return [(text or "").encode().lower().split() for text in texts]
+    return (text or "").encode().lower().split()
 
 
-def _parts(documents: list[list[bytes]]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _parts(documents: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Byte groups (the preceding bytes, nearest first, then the byte itself) of
-    runs of documents: the first document, all groups, and each one's length."""
-    first, texts, size = 0, [], 0
-    for i, document in enumerate([*documents, None]):
+    runs of documents, and how many belong to each document."""
+    texts, size = [], 0
+    for document in chain(documents, [None]):
         if texts and (document is None or size > PART_BYTES):
             lengths = np.array([len(t) - DEPTH for t in texts])
             data = np.frombuffer(b"".join(texts) + END, np.uint8).astype(np.uint64)
@@ -62,8 +63,8 @@ def _parts(documents: list[list[bytes]]) -> Iterator[tuple[int, np.ndarray, np.n
             starts = np.cumsum(lengths + DEPTH) - lengths - DEPTH
             inside = np.ones(len(group), bool)
             inside[(starts[1:, None] - 1 - np.arange(DEPTH)).ravel()] = False
-            yield first, group[:-1][inside[:-1]], lengths
-            first, texts, size = i, [], 0
+            yield group[:-1][inside[:-1]], lengths
+            texts, size = [], 0
         if document is not None:
             texts.append(END * DEPTH + b" ".join(document) + END)
             size += len(texts[-1])
@@ -74,15 +75,15 @@ def _requests(rows: pd.DataFrame) -> pd.DataFrame:
     held_out = rows["held_out"].to_numpy()
     seen: Counter[bytes] = Counter()
     groups, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+
+    def counted(texts: pd.Series, test: bool) -> Iterator[list[bytes]]:
+        for text in texts:
+            document = _tokens(text)
+            seen.update(dict.fromkeys([*document, END], 0) if test else [*document, END])
+            yield document
+
     for test in (False, True):
-        documents = _tokens(rows["text"][held_out == test])
-        for document in documents:
-            if test:
-                seen.update(dict.fromkeys(document, 0))
-            else:
-                seen.update(document)
-        seen[END] += 0 if test else len(documents)
-        for _, group, _ in _parts(documents):
+        for group, _ in _parts(counted(rows["text"][held_out == test], test)):
             group, n = np.unique(group, return_counts=True)
             groups.append(group)
             counts.append(n * (not test))
@@ -108,7 +109,7 @@ def byte_probabilities(group: np.ndarray, n: np.ndarray, short: np.ndarray) -> n
     after every single byte (row).  All groups that share their two nearest
     bytes must be given together.
     """
-    byte, near = (group & np.uint64(255)).astype(int), (group >> np.uint64(8 * DEPTH)).astype(int)
+    byte, near = (group & np.uint64(255)).astype(int), (group >> np.uint64(8 * DEPTH - 8)).astype(int)
     total = np.zeros(len(group))
     for bit in range(8):
         decision = (1 << bit) | (byte >> (8 - bit))  # which bits came before
@@ -131,20 +132,34 @@ def byte_probabilities(group: np.ndarray, n: np.ndarray, short: np.ndarray) -> n
                 weight = np.exp(alone - code)[node] / 2
                 p = np.where(seen, weight * estimate + (1 - weight) * p, estimate)
             below, seen = first, both[node] > 0
-        if not seen.all():
+        rare = np.flatnonzero(~seen)
+        if len(rare):  # use the byte before, or else no context
             width = 8 - bit
-            low = byte >> width << width
-            choice = byte >> (width - 1) << (width - 1)
-            sums = np.cumsum(np.pad(short, ((0, 0), (1, 0))), axis=1)
-            rows = np.where((sums[near, low + 2**width] > sums[near, low])[None], sums[near].T,
-                            np.cumsum(np.append(0, short.sum(axis=0)))[:, None])
-            at = np.arange(len(group))
-            taken = rows[choice + 2**(width - 1), at] - rows[choice, at]
-            p = np.where(seen, p, (taken + 0.5) / (rows[low + 2**width, at] - rows[low, at] + 1))
+            low = byte[rare] >> width << width
+            choice = byte[rare] >> (width - 1) << (width - 1)
+            after_one = np.cumsum(np.pad(short, ((0, 0), (1, 0))), axis=1)
+            after_any = after_one.sum(axis=0)
+            before = near[rare] >> 8
+            use_one = after_one[before, low + 2**width] > after_one[before, low]
+            count = lambda at: np.where(use_one, after_one[before, at], after_any[at])
+            taken = count(choice + 2**(width - 1)) - count(choice)
+            p[rare] = (taken + 0.5) / (count(low + 2**width) - count(low) + 1)
         total += np.log10(p)
     return total
 
 
+class _WordValues(dict):
+    """Value of each word, looked up by its hash the first time."""
+
+    def __init__(self, of_hash: dict[int, float]) -> None:
+        super().__init__()
+        self.of_hash = of_hash
+
+    def __missing__(self, word: bytes) -> float:
+        self[word] = value = self.of_hash[xxhash.xxh64_intdigest(word)]
+        return value
+
+
 def _scores(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """Score the documents of one chunk with the answers to its requests."""
     is_word = answers["is_word"].to_numpy(bool)
@@ -153,26 +168,30 @@ def _scores(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     key, value = key[~is_word], value[~is_word]
     order = np.argsort(key)
     key, value = key[order], value[order]
-    documents = _tokens(rows["text"])
-    of_word = {w: of_hash[xxhash.xxh64_intdigest(w)] for w in {END}.union(*documents)}
-    known = {w: v > 0 for w, v in of_word.items()}
     # Most groups are found at their hashed place; the others by binary search.
     bits = max(10, int(len(key)).bit_length() + 2)
     hashed = lambda g: (g * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
     places = np.zeros(1 << bits, np.int32)
     places[hashed(key)] = np.arange(len(key))
-    score = np.zeros(len(rows))
-    for first, group, lengths in _parts(documents):
+    of_word = _WordValues(of_hash)
+    words, scores = [], [np.zeros(0)]
+
+    def valued() -> Iterator[list[bytes]]:
+        for text in rows["text"]:
+            document = _tokens(text)
+            values = [of_word[word] for word in [*document, END]]
+            words.append((len(values), sum(v > 0 for v in values), math.fsum(values)))
+            yield document
+
+    for group, lengths in _parts(valued()):
         at = places[hashed(group)]
         missed = np.flatnonzero(key[at] != group)
         at[missed] = np.searchsorted(key, group[missed])
-        score[first:first + len(lengths)] = np.add.reduceat(value[at], np.cumsum(lengths) - lengths)
+        scores.append(np.add.reduceat(value[at], np.cumsum(lengths) - lengths))
+    n_tokens, n_known, word_score = zip(*words)
     return pd.DataFrame({
-        "doc_id": rows["doc_id"], "held_out": rows["held_out"],
-        "n_tokens": [len(d) + 1 for d in documents],
-        "n_known": [sum(map(known.__getitem__, d)) + known[END] for d in documents],
-        "word_score": [math.fsum(map(of_word.__getitem__, d)) + of_word[END] for d in documents],
-        "score": score})
+        "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": n_tokens,
+        "n_known": n_known, "word_score": word_score, "score": np.concatenate(scores)})
 
 
 def text_scores(docs: DataFrame) -> DataFrame:
