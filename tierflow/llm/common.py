@@ -44,6 +44,23 @@ def windows(word_array: Column, n: int) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
+def word_hashes(word_array: Column) -> Column:
+    """A 64-bit hash for every word."""
+    return F.transform(word_array, lambda word: F.xxhash64(word))
+
+
+def joined_hashes(hashes: str, n: int, step: int = 1) -> Column:
+    """Hash every run of ``n`` elements of the column ``hashes`` that lie ``step``
+    places apart; empty if there are fewer.
+
+    Cheaper than ``windows``, as no words are copied.  ``hashes`` has to be a
+    column: an expression would be computed again for every element.
+    """
+    last = F.size(hashes) - (n - 1) * step - 1
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
+        *[F.get(hashes, i + k * step) for k in range(n)]))).otherwise(F.array().cast("array<bigint>"))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 

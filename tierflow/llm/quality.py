@@ -18,30 +18,42 @@ repeated rows are judged alike.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import ascii_lower, stored, windows, without_rows, words
+from tierflow.llm.common import joined_hashes, without_rows, word_hashes, words
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 14
 TRUSTED_DOCUMENTS = 10_000
 #: Lowest mean log ratio (natural logarithm) of a kept document.
-MIN_SCORE = -0.25
+MIN_SCORE = -0.1
 MIN_WORDS = 20
 #: Words in repeated windows of eight words, at most this part of 100.
 REPEAT_WINDOW, MAX_REPEATED = 8, 30
 
 
+def _hashed(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``words``, their ``hashes`` and those of neighbours, ``pairs``."""
+    return (docs.withColumn("words", words(F.col("text"))).drop("text")
+                .withColumn("hashes", word_hashes(F.col("words")))
+                .withColumn("pairs", joined_hashes("hashes", 2)))
+
+
+def _bucket(hash_value: Column) -> Column:
+    return hash_value.bitwiseAND(BUCKETS - 1).cast("int")
+
+
 def _with_repeated_words(df: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words inside a window of eight that occurs at
     least twice in the text.
 
-    Arrays that a lambda looks into are columns of their own; as part of the
-    expression they would be built again for every element.
+    Most texts don't even repeat four words, which a count of distinct runs
+    of four shows; only the others are looked at more closely.
     """
-    # Sorted by hash, equal windows are neighbours.  Most texts repeat nothing,
-    # which a count of distinct windows shows.
-    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
+    repeats = F.size(F.array_distinct("_fours")) < F.size("_fours")
+    # Sorted by hash, equal windows are neighbours.
     placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     twice = F.filter("_placed", lambda w, i: (
         (w["h"] == F.get("_placed", i - 1)["h"]) | (w["h"] == F.get("_placed", i + 1)["h"])))
@@ -51,17 +63,11 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
         F.struct(F.lit(-REPEAT_WINDOW).alias("last"), F.lit(0).alias("n")),
         lambda seen, start: F.struct(start.alias("last"), (
             seen["n"] + F.least(F.lit(REPEAT_WINDOW), start - seen["last"])).alias("n")))["n"]
-    return (df.withColumn("_windows", windows(F.col("words"), REPEAT_WINDOW))
-              .withColumn("_placed", F.when(repeats, placed))
+    return (df.withColumn("_fours", joined_hashes("pairs", 2, step=2))
+              .withColumn("_windows", F.when(repeats, joined_hashes("_fours", 2, step=4)))
+              .withColumn("_placed", placed)
               .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
-              .drop("_windows", "_placed"))
-
-
-def _grams(word_column: str) -> Column:
-    """The bucket of every word and of every pair of neighbours."""
-    return F.transform(
-        F.concat(F.transform(word_column, lambda w: F.xxhash64(w)), windows(F.col(word_column), 2)),
-        lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+              .drop("_fours", "_windows", "_placed"))
 
 
 def trusted_ids(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
@@ -70,50 +76,51 @@ def trusted_ids(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
     return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
-def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``bucket`` and the log ratio of its trusted and raw probability.
+def bucket_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
+    """The log ratio of trusted and raw probability of each of the ``BUCKETS``.
 
-    Both are smoothed by one count per bucket; at most ``BUCKETS`` rows."""
+    Both are smoothed by one count per bucket."""
     trusted = F.broadcast(trusted.select(F.col("doc_id").alias("_trusted")))
-    grams = docs.join(trusted, F.col("doc_id") == F.col("_trusted"), "left").select(
-        F.col("_trusted").isNotNull().cast("int").alias("is_trusted"),
-        words(ascii_lower(F.col("text"))).alias("lower")).select(
-        "is_trusted", F.explode(_grams("lower")).alias("bucket"))
-    counts = stored(grams.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("raw"), F.sum("is_trusted").alias("trusted")), "quality-buckets")
-    raw, of_trusted = counts.agg(F.sum("raw"), F.sum("trusted")).first()
-    if not of_trusted:
-        return counts.select("bucket", F.lit(0.0).alias("ratio"))
-    return counts.select("bucket", (
-        F.log((F.col("trusted") + 1) / F.lit(float(of_trusted + BUCKETS)))
-        - F.log((F.col("raw") + 1) / F.lit(float(raw + BUCKETS)))).alias("ratio"))
+    grams = _hashed(docs.join(trusted, F.col("doc_id") == F.col("_trusted"), "left").select(
+        F.col("_trusted").isNotNull().cast("int").alias("is_trusted"), "text")).select(
+        "is_trusted", F.explode(F.concat("hashes", "pairs")).alias("hash"))
+    counts = grams.groupBy(_bucket(F.col("hash")).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("raw"), F.sum("is_trusted").alias("trusted")).collect()
+    raw, of_trusted = sum(c.raw for c in counts), sum(c.trusted for c in counts)
+    ratios = [math.log((raw + BUCKETS) / (of_trusted + BUCKETS))] * BUCKETS
+    for c in counts:
+        ratios[c.bucket] += math.log((c.trusted + 1) / (c.raw + 1))
+    return ratios if of_trusted else [0.0] * BUCKETS
 
 
 def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document row: ``doc_id``, ``text_hash``, the plain counts, ``base_failed``,
     the mean log ratio ``score`` and ``kept``."""
-    ratios = F.broadcast(bucket_ratios(docs, trusted_ids(labels)).withColumnRenamed("bucket", "_b"))
+    # Given as text, the table becomes one constant that all rows share.
+    ratios = F.split(F.lit(",".join(f"{r:.5f}" for r in bucket_ratios(docs, trusted_ids(labels)))), ",") \
+              .cast("array<double>")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
-    counted = docs.select("doc_id", "text", lines.alias("lines")).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"),
+    counted = _hashed(docs.select("doc_id", "text", lines.alias("lines")).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"),
         F.char_length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
         (F.char_length(text) - F.char_length(F.translate(text, "#*$%&|<>", ""))).cast("long")
         .alias("n_symbols"),
-        F.coalesce(F.size("lines") - F.size(F.array_distinct("lines")), F.lit(0)).cast("long")
-        .alias("n_dup_lines"),
-        words(F.col("text")).alias("words"), words(ascii_lower(F.col("text"))).alias("lower"))
-    counted = _with_repeated_words(counted.withColumn("n_words", F.size("words").cast("long")))
-    counted = counted.withColumn("grams", _grams("lower")).drop("words", "lower")
-    keys = [c for c in counted.columns if c != "grams"]
-    # The rows of a document lie in one task, which adds them up before the shuffle.
-    scored = (counted.select(*keys, F.explode_outer("grams").alias("bucket"))
-              .join(ratios, F.col("bucket") == F.col("_b"), "left")
-              .groupBy(*keys).agg(F.coalesce(F.round(F.avg("ratio"), 9), F.lit(0.0)).alias("score")))
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "text"))
+
+    def total(hashes: str) -> Column:
+        return F.aggregate(hashes, F.lit(0.0), lambda acc, h: acc + F.get(ratios, _bucket(h)))
+
+    n_words = F.size("words").cast("long")
+    mean = F.try_divide(total("hashes") + total("pairs"), F.size("hashes") + F.size("pairs"))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    return scored.drop("row").withColumn("base_failed", failed).withColumn(
-        "kept", ~failed & (F.col("score") >= MIN_SCORE))
+    return (_with_repeated_words(counted).withColumn("n_words", n_words)
+            .withColumn("score", F.coalesce(F.round(mean, 9), F.lit(0.0)))
+            .withColumn("base_failed", failed)
+            .withColumn("kept", ~failed & (F.col("score") >= MIN_SCORE))
+            .select("doc_id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                    "n_repeat_words", "base_failed", "score", "kept"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
