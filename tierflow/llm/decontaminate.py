@@ -18,8 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import (BROADCAST_ROWS, NOT_ALPHANUMERIC, ascii_lower, stored, windows,
-                                 without_rows, words)
+from tierflow.llm.common import (BROADCAST_ROWS, NOT_ALPHANUMERIC, ascii_lower, joined_hashes, stored,
+                                 without_rows, word_hashes, words)
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
@@ -29,7 +29,8 @@ CONTAMINATED_PART = 20
 
 def _words(df: DataFrame, key: str) -> DataFrame:
     return df.select(F.col(key), F.xxhash64("text").alias("text_hash"),
-                     words(ascii_lower(F.col("text")), NOT_ALPHANUMERIC).alias("words"))
+                     words(ascii_lower(F.col("text")), NOT_ALPHANUMERIC).alias("words")
+                     ).withColumn("hashes", word_hashes(F.col("words")))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -42,9 +43,11 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         "item_id", F.slice("words", F.col("start"), F.lit(WINDOW_WORDS)).alias("window"))
     found = found.groupBy("window").agg(F.collect_set("item_id").alias("items")).withColumn(
         "length", F.size("window")).withColumn(
-        "shingle_words", F.least(F.lit(SHINGLE_WORDS), F.col("length")))
-    return found.select("*", F.posexplode(windows(F.col("window"), F.col("shingle_words")))
-                        .alias("at", "shingle"))
+        "shingle_words", F.least(F.lit(SHINGLE_WORDS), F.col("length"))).withColumn(
+        "hashes", word_hashes(F.col("window")))
+    shingles = F.coalesce(*[F.when(F.col("shingle_words") == n, joined_hashes("hashes", n))
+                            for n in range(1, SHINGLE_WORDS + 1)])
+    return found.select("*", F.posexplode(shingles).alias("at", "shingle")).drop("hashes")
 
 
 def _shingles(docs: DataFrame, n: int, every_document: bool = False) -> DataFrame:
@@ -54,7 +57,7 @@ def _shingles(docs: DataFrame, n: int, every_document: bool = False) -> DataFram
     and without a shingle.  The word array travels by reference: the rows
     are consumed by a broadcast join in the same stage.
     """
-    hashes = windows(F.col("words"), n)
+    hashes = joined_hashes("hashes", n)
     if every_document:
         return docs.select("*", F.posexplode(F.concat(
             F.array(F.lit(None).cast("bigint")), hashes)).alias("place", "shingle"))
@@ -65,7 +68,7 @@ def _shingles(docs: DataFrame, n: int, every_document: bool = False) -> DataFram
 def necessary_shingles(docs: DataFrame, candidates: DataFrame, lengths: list[int]) -> DataFrame:
     """``candidates`` reduced to the rarest shingle of every window."""
     wanted = candidates.select("shingle").distinct()
-    counts = [_shingles(docs.select("words"), n).select("shingle").join(
+    counts = [_shingles(docs.select("hashes"), n).select("shingle").join(
         F.broadcast(wanted), "shingle").groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"))
         for n in lengths]
     counts = reduce(DataFrame.unionByName, counts).groupBy("shingle").agg(F.sum("uses").alias("uses"))
@@ -88,7 +91,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame,
     candidates = stored(benchmark_windows(benchmark), "benchmark-windows")
     lengths = sorted(r[0] for r in candidates.select("shingle_words").distinct().collect())
     blocks = -(-candidates.count() // block_rows) or 1
-    shingle_block = F.pmod(F.col("shingle"), F.lit(blocks))
     chosen = []
     for block in range(blocks):
         of_block = candidates.filter(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
