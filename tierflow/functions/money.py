@@ -43,5 +43,9 @@ def avg_money(c: str | Column, places: int = 2) -> Column:
 
 def ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """``round(numerator / denominator, places)`` on decimals; NULL when the
-    denominator is zero or NULL."""
-    return rounded(F.try_divide(numerator, denominator), places)
+    denominator is zero or NULL.
+
+    Both sides are cast so that the quotient keeps 12 decimal places; with
+    fewer it would be rounded twice."""
+    exact = DecimalType(26, 6)
+    return rounded(F.try_divide(numerator.cast(exact), denominator.cast(exact)), places)

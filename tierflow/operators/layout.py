@@ -72,7 +72,7 @@ def compact(spark: SparkSession, source_path: str, target_path: str,
     before = file_sizes(spark, source_path).agg(
         F.count(F.lit(1)).alias("n"), F.sum("file_size").alias("b")).first()
     n_before, total = int(before["n"]), int(before["b"] or 0)
-    n_files = max(1, math.ceil(total / target_bytes))
+    n_files = max(1, min(n_before, math.ceil(total / target_bytes)))
     df = spark.read.parquet(source_path)
     out = df.repartition(n_files, *partition_by) if partition_by else df.repartition(n_files)
     writer = out.write.mode("errorifexists")

@@ -51,8 +51,11 @@ def run_to_sink(df: DataFrame, sink_path: str, checkpoint: str, fmt: str = "parq
     if trigger and "availableNow" not in trigger and "once" not in trigger:
         query.processAllAvailable()
         query.stop()
-    else:
-        query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
+    elif timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
+        query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_seconds} seconds")
     if query.exception() is not None:
         raise query.exception()
     return [p for p in query.recentProgress]
