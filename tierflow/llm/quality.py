@@ -23,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import joined_hashes, without_rows, word_hashes, words
+from tierflow.llm.common import joined_hashes, stored, without_rows, word_hashes, words
 
 BUCKETS = 1 << 14
 TRUSTED_DOCUMENTS = 10_000
@@ -125,5 +125,7 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rejected documents; all columns stay."""
-    rejected = document_quality(docs, labels).filter(~F.col("kept"))
+    # Stored first: a filter pushed below the steps above would repeat them per word.
+    judged = stored(document_quality(docs, labels), "quality")
+    rejected = judged.filter(~F.col("kept"))
     return without_rows(docs, rejected, {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")})
