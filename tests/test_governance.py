@@ -49,7 +49,7 @@ def test_sql_policy_views_match_dataframe_policies(spark, caller):
     customers = gj._customers(spark, folder)
     orders = gj._orders(spark, folder)
     members = spark.read.parquet(f"{folder}/group_members.parquet")
-    masked_view, region_view = g.register_policy_views(spark, customers, orders, members, caller,
+    masked_view, region_view = g.register_policy_views(customers, orders, members, caller,
                                                        prefix="t")
     a = spark.table(masked_view).collect()
     b = g.masked_customers(customers, members, caller).collect()

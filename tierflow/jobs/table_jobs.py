@@ -166,7 +166,7 @@ def load_orders(spark: SparkSession, raw: DataFrame, path: str, mode: str,
         sinks.write_partitioned(orders, path, ["order_day"])
     elif mode == "incremental":
         day = orders.filter(F.col("order_day") == F.to_date(F.lit(process_date)))
-        sinks.overwrite_partitions(day, path, ["order_day"])
+        sinks.overwrite_partition(day, path, "order_day", process_date)
     else:
         raise ValueError(f"unknown mode {mode!r}")
 

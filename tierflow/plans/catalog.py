@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 LAYER_COMMENTS = {
-    "bronze": "Raw ingested data",
-    "silver": "Cleaned and conformed data",
-    "gold": "Business-level aggregates",
+    "bronze": "Shop feeds as they landed, one row per source record, with file and ingest time",
+    "silver": "One typed row per order, order line or customer; invalid records left out",
+    "gold": "Revenue, product, customer and region figures for reports",
 }
 
 # (layer, table, columns with comments, table comment); all managed.
@@ -36,7 +36,7 @@ MANAGED_TABLES = [
         ("shipping_zip", "STRING", "Shipping zip code, leading zeros kept"),
         ("_ingest_timestamp", "TIMESTAMP", "When the source file was ingested"),
         ("_silver_timestamp", "TIMESTAMP", "When the row was cleaned"),
-    ], "Cleaned order data with quality enforcement applied"),
+    ], "Latest valid record of each order, without its lines"),
     ("silver", "cleaned_customers", [
         ("customer_id", "STRING", "Customer identifier"),
         ("first_name", "STRING", "Given name, capitalised"),
@@ -52,7 +52,7 @@ MANAGED_TABLES = [
         ("registration_date", "DATE", "Registration date"),
         ("loyalty_tier", "STRING", "Loyalty tier as landed"),
         ("_silver_timestamp", "TIMESTAMP", "When the row was cleaned"),
-    ], "Cleaned customer data with standardized formats"),
+    ], "Latest record of each customer; names, emails and dates in one notation"),
     ("gold", "daily_revenue", [
         ("order_day", "DATE", "UTC calendar day"),
         ("total_orders", "BIGINT", "Counted orders"),

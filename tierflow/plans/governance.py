@@ -67,41 +67,18 @@ def orders_by_region_access(orders: DataFrame, customers: DataFrame, members: Da
     return joined.filter(F.col("region").isin(*regions) if regions else F.lit(False))
 
 
-def register_policy_views(spark: SparkSession, customers: DataFrame, orders: DataFrame,
-                          members: DataFrame, caller: str, prefix: str = "shop") -> list[str]:
-    """The masked-customer and region-filtered order policies as SQL views.
-
-    Registers the inputs as temporary views, a SQL function
-    ``{prefix}_is_member(principal, group)`` that checks the membership table,
-    and two temporary views that evaluate it for ``caller``.  The views stay
-    lazy: Catalyst inlines the function and plans the membership check as a
-    semi join.  Returns the names of the two views.
+def register_policy_views(customers: DataFrame, orders: DataFrame, members: DataFrame,
+                          caller: str, prefix: str = "shop") -> list[str]:
+    """Offer ``masked_customers`` and ``orders_by_region_access`` to SQL users.
+
+    Registers what ``caller`` may see as two temporary views and returns their
+    names.  The caller's groups are looked up now; the rows stay lazy.
     """
-    customers.createOrReplaceTempView(f"{prefix}_customers")
-    orders.createOrReplaceTempView(f"{prefix}_orders")
-    members.createOrReplaceTempView(f"{prefix}_group_members")
-    fn = f"{prefix}_is_member"
-    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {fn}(who STRING, grp STRING)
-        RETURNS BOOLEAN
-        RETURN EXISTS (SELECT 1 FROM {prefix}_group_members m
-                       WHERE m.principal = who AND m.group_name = grp)""")
-    who = caller.replace("'", "''")
-    admin = f"{fn}('{who}', '{PII_ADMINS}')"
-    spark.sql(f"""CREATE OR REPLACE TEMPORARY VIEW {prefix}_customers_masked AS
-        SELECT customer_id, first_name, last_name,
-               CASE WHEN {admin} THEN email ELSE concat(left(email, 2), '***@***.com') END
-                 AS email,
-               CASE WHEN {admin} THEN phone ELSE concat('***-***-', right(phone, 4)) END
-                 AS phone,
-               city, state, region, loyalty_tier, registration_date
-        FROM {prefix}_customers""")
-    teams = " OR ".join(f"({fn}('{who}', '{g}') AND c.region = '{r}')"
-                        for g, r in TEAM_REGIONS.items())
-    spark.sql(f"""CREATE OR REPLACE TEMPORARY VIEW {prefix}_orders_by_region AS
-        SELECT o.order_id, o.customer_id, o.order_date, o.status, o.total_amount, c.region
-        FROM {prefix}_orders o LEFT JOIN {prefix}_customers c ON o.customer_id = c.customer_id
-        WHERE {fn}('{who}', '{ADMIN_GROUP}') OR {teams}""")
-    return [f"{prefix}_customers_masked", f"{prefix}_orders_by_region"]
+    views = {f"{prefix}_customers_masked": masked_customers(customers, members, caller),
+             f"{prefix}_orders_by_region": orders_by_region_access(orders, customers, members, caller)}
+    for name, visible in views.items():
+        visible.createOrReplaceTempView(name)
+    return list(views)
 
 
 def orders_by_state_entitlement(orders: DataFrame, grants: DataFrame, caller: str) -> DataFrame:
@@ -173,7 +150,7 @@ def effective_privileges(grant_log: DataFrame, members: DataFrame,
     return rights.select("principal", F.col("table").alias("securable"), "privilege")
 
 
-def lineage_impact(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
+def lineage_impact(edges: DataFrame) -> DataFrame:
     """Every table reachable downstream of each table, with the fewest edges.
 
     Breadth-first search as iterated joins: each round extends the newest
@@ -188,7 +165,7 @@ def lineage_impact(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
                        F.lit(1).alias("depth")).checkpoint()
     frontier = reached
     depth = 1
-    while max_depth is None or depth < max_depth:
+    while True:
         step = (frontier.join(e, frontier["downstream_table"] == e["src"])
                         .select("table_name", F.col("dst").alias("downstream_table"))
                         .distinct()

@@ -407,12 +407,6 @@ def categorize_amount(amount: str | Column = "total_amount") -> Column:
              .otherwise("Enterprise"))
 
 
-CATEGORIZE_ORDER_FUNCTION = """CREATE OR REPLACE TEMPORARY FUNCTION categorize_order(amount DOUBLE)
-RETURNS STRING
-RETURN CASE WHEN amount < 50 THEN 'Small' WHEN amount < 150 THEN 'Medium'
-            WHEN amount < 500 THEN 'Large' ELSE 'Enterprise' END"""
-
-
 def categorize_orders(orders: DataFrame) -> DataFrame:
     """Size label of each order's total."""
     return orders.select("order_id", "total_amount",

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+KEPT_REPORTS = "spark.sql.streaming.numRecentProgressUpdates"
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A file-stream source path for a table stored as a directory or as a
     single file (a one-file glob, since a stream source must name a folder
@@ -37,28 +40,35 @@ def run_to_sink(df: DataFrame, sink_path: str, checkpoint: str, fmt: str = "parq
     ``{"once": True}``) the query runs until the available input has been
     processed, then is stopped.
     """
-    writer = (df.writeStream.format(fmt).outputMode(output_mode)
-                .option("checkpointLocation", checkpoint)
-                .trigger(**(trigger or {"availableNow": True})))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if query_name:
-        writer = writer.queryName(query_name)
-    if table_name:
-        query = writer.toTable(table_name)
-    else:
-        query = writer.start(sink_path) if fmt != "memory" else writer.start()
-    if trigger and "availableNow" not in trigger and "once" not in trigger:
-        query.processAllAvailable()
-        query.stop()
-    elif timeout_seconds is None:
-        query.awaitTermination()
-    elif not query.awaitTermination(timeout_seconds):
-        query.stop()
-        raise TimeoutError(f"the stream did not finish within {timeout_seconds} seconds")
-    if query.exception() is not None:
-        raise query.exception()
-    return [p for p in query.recentProgress]
+    # Spark forgets all but the latest reports, and with them the older metrics.
+    conf = df.sparkSession.conf
+    kept_reports = conf.get(KEPT_REPORTS)
+    conf.set(KEPT_REPORTS, 2**31 - 1)
+    try:
+        writer = (df.writeStream.format(fmt).outputMode(output_mode)
+                    .option("checkpointLocation", checkpoint)
+                    .trigger(**(trigger or {"availableNow": True})))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if query_name:
+            writer = writer.queryName(query_name)
+        if table_name:
+            query = writer.toTable(table_name)
+        else:
+            query = writer.start(sink_path) if fmt != "memory" else writer.start()
+        if trigger and "availableNow" not in trigger and "once" not in trigger:
+            query.processAllAvailable()
+            query.stop()
+        elif timeout_seconds is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_seconds):
+            query.stop()
+            raise TimeoutError(f"the stream did not finish within {timeout_seconds} seconds")
+        if query.exception() is not None:
+            raise query.exception()
+        return [p for p in query.recentProgress]
+    finally:
+        conf.set(KEPT_REPORTS, kept_reports)
 
 
 def observed(progress: list[dict], name: str) -> dict[str, int]:
