@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from tierflow.jobs.common import table
-from tierflow.plans import governance, silver
+from pyspark import StorageLevel
+
+from tierflow.jobs.common import run_store, table
+from tierflow.operators import erasure
+from tierflow.plans import gold, governance, silver
 from tierflow.plans.silver import DEFAULT_AS_OF
 
 # Callers used when a job is run without one.
@@ -54,3 +57,34 @@ def lineage_impact(spark, folder):
 def upstream_impact(spark, folder):
     """Every table upstream of each table, with the fewest edges."""
     return governance.upstream_impact(table(spark, folder, "lineage_edges"))
+
+
+def erase_customers(spark, folder, customer_ids=("CUST-000000001",)):
+    """Write all tables that hold customer ids without the rows of the named
+    customers; return how many rows each lost.
+
+    Later layers are derived before the erasure, so that no older copy of a
+    removed order comes back.
+    """
+    raw_orders, raw_customers = (table(spark, folder, t) for t in ("raw_orders", "raw_customers"))
+    survivors = silver.surviving_raw_orders(raw_orders, DEFAULT_AS_OF).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    customers = silver.clean_customers(raw_customers).persist(StorageLevel.MEMORY_AND_DISK)
+    orders = silver.orders_from_survivors(survivors)
+    lines = silver.lines_from_survivors(survivors, "status", "shipping_state")
+    tables = {
+        "raw_customers": ("bronze", raw_customers),
+        "raw_orders": ("bronze", raw_orders),
+        "order_updates": ("bronze", table(spark, folder, "order_updates")),
+        "cleaned_customers": ("silver", customers),
+        "cleaned_orders": ("silver", orders),
+        "order_items": ("silver", lines.drop("status", "shipping_state")),
+        "enriched_orders": ("silver", silver.enrich_orders(orders, customers)),
+        "enriched_items": ("silver", silver.enrich_lines(lines, customers)),
+        "customer_lifetime_value": ("gold", gold.customer_lifetime_value(orders, customers)),
+    }
+    try:
+        return erasure.erase_customers(spark, tables, run_store(spark, "erased"), customer_ids)
+    finally:
+        survivors.unpersist()
+        customers.unpersist()

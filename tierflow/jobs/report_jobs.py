@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.jobs.common import table
-from tierflow.plans import gold, reports, silver
+from tierflow.jobs.common import run_store, table
+from tierflow.plans import customer_dimension, gold, order_insights, reports, silver
 from tierflow.plans.silver import DEFAULT_AS_OF
 
 
@@ -219,3 +219,21 @@ def pending_landing_files(spark, folder):
     return reports.pending_landing_files(
         table(spark, folder, "landing_files"),
         [table(spark, folder, n) for n in ("raw_orders", "raw_customers", "raw_products")])
+
+
+def products_bought_together(spark, folder):
+    """Pairs of products bought in the same order, with their lift."""
+    store = run_store(spark, "baskets")
+    store.write(order_insights.baskets(_items(spark, folder, "status")), "silver", "baskets")
+    return order_insights.products_bought_together(store.read(spark, "silver", "baskets"))
+
+
+def revenue_by_order_size(spark, folder):
+    """Monthly orders, revenue and revenue share per order size."""
+    return order_insights.revenue_by_order_size(_orders(spark, folder))
+
+
+def customer_follow_ups(spark, folder, as_of_day: str = "2026-07-01"):
+    """Contact list of ordering customers with follow-up and review dates."""
+    return customer_dimension.customer_follow_ups(
+        table(spark, folder, "raw_customers"), _orders(spark, folder), as_of_day)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierflow.jobs.common import run_store, table
 from tierflow.operators import layout
 from tierflow.operators.snapshots import VersionedTable
-from tierflow.plans import changes, silver
+from tierflow.plans import changes, gold, order_insights, silver
 from tierflow.plans.silver import DEFAULT_AS_OF
 from tierflow.session import new_run_root
 from tierflow.sources import sinks
@@ -227,7 +227,6 @@ def file_skipping_stats(spark, folder, lo: str = "2026-05-01", hi: str = "2026-0
 def create_layer_tables(spark, folder):
     """Create the layer schemas and tables, load them from the landed tables
     (bronze orders as an external table), and list them."""
-    from tierflow.plans import gold
     from tierflow.plans.catalog import LayerCatalog
     root = new_run_root(spark, "catalog")
     cat = LayerCatalog(spark, root, prefix="shop_" + root.rsplit("-", 1)[-1])
@@ -249,3 +248,24 @@ def ingest_lag_profile(spark, folder):
     and the largest and average lag in days."""
     from tierflow.plans.layout_reports import ingest_lag_profile as profile
     return profile(table(spark, folder, "raw_orders"))
+
+
+# ----------------------------------------------------------- corrections
+
+def snapshot_diff(spark, folder, from_version: int = 0, to_version: int = 2):
+    """Orders that differ between two versions of the silver orders table."""
+    versions = build_order_versions(spark, folder)
+    return order_insights.order_differences(versions.read(from_version), versions.read(to_version))
+
+
+def restate_daily_revenue(spark, folder):
+    """Correct silver orders from the change feed, refresh gold daily revenue
+    and report how each day changed."""
+    store = run_store(spark, "restated")
+    store.write(_target(spark, folder), "silver", "orders_before")
+    before = store.read(spark, "silver", "orders_before")
+    store.write(changes.apply_order_changes(before, table(spark, folder, "order_updates")),
+                "silver", "cleaned_orders")
+    after = store.read(spark, "silver", "cleaned_orders")
+    store.write(gold.daily_revenue(after.filter("order_date is not null")), "gold", "daily_revenue")
+    return order_insights.restated_revenue(before, after)
