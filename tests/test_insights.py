@@ -4,13 +4,15 @@ these tests with the expected answers written out."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.oracle import assert_matches
-from tierflow.jobs import governance_jobs, report_jobs, silver_jobs, table_jobs
+from tierflow.jobs import governance_jobs, report_jobs, silver_jobs, stream_jobs, table_jobs
 from tierflow.operators.erasure import erase_customers
 from tierflow.plans import customer_dimension as cd
 from tierflow.plans import order_insights as oi
+from tierflow.sources import file_copy
 from tierflow.sources.store import TableStore
 
 CASES = [
@@ -132,3 +134,45 @@ def test_erasure_covers_every_customer_table(spark):
     assert len(report) == 9
     assert report["enriched_orders"].rows_removed == report["cleaned_orders"].rows_removed > 0
     assert report["customer_lifetime_value"].rows_removed == 1
+
+
+def test_layers_run_reports_every_dataset_and_resumes(spark, scratch):
+    folder = data_dir("sf0.001")
+    report = stream_jobs.run_layers(spark, folder, scratch)
+    rows = _rows(report)
+    assert len(rows) == 9
+    counts = {r.dataset: r.row_count for r in report.collect()}
+    assert counts["bronze_raw_orders"] == spark.read.parquet(f"{folder}/raw_orders.parquet").count()
+    has_unnamed = not spark.read.parquet(f"{folder}/raw_customers.parquet").filter(
+        "customer_id is null").isEmpty()
+    states = {r.dataset: r.status for r in report.collect()}
+    assert states["silver_cleaned_customers"] == ("failed" if has_unnamed else "completed")
+    assert states["gold_daily_revenue"] == ("skipped" if has_unnamed else "completed")
+    assert _rows(stream_jobs.run_layers(spark, folder, scratch)) == rows
+
+
+def test_a_failed_rule_keeps_gold_from_being_refreshed(spark):
+    states = {r.dataset: r.status for r in
+              stream_jobs.streamed_layers_run(spark, data_dir("odd")).collect()}
+    assert states.pop("silver_cleaned_customers") == "failed"
+    assert {d for d, s in states.items() if s == "skipped"} == {
+        "gold_daily_revenue", "gold_top_products", "gold_regional_sales"}
+    assert set(states.values()) == {"skipped", "completed"}
+
+
+def test_files_are_copied_once_even_after_a_crash(spark, scratch):
+    customers = spark.createDataFrame([("007", "02134")], "customer_id string, zip_code string")
+    rows = customers.select(*[F.col(c) if c in customers.columns else F.lit("x").alias(c)
+                              for c in file_copy.CUSTOMER_SCHEMA.names])
+    landing, root = f"{scratch}/landing", f"{scratch}/bronze"
+    rows.coalesce(1).write.option("header", True).csv(landing)
+    # Left by a run that died before it recorded its files.
+    rows.write.parquet(f"{root}/raw_customers/load_run=1")
+    assert file_copy.copy_new_files(spark, "customers", landing, root) == 1
+    assert file_copy.copy_new_files(spark, "customers", landing, root) == 0
+    rows.coalesce(1).write.mode("append").option("header", True).csv(landing)
+    assert file_copy.copy_new_files(spark, "customers", landing, root) == 1
+    found = file_copy.copied_files(spark, ["customers"], root)
+    assert sorted((r.load_run, r.row_count) for r in found.collect()) == [(1, 1), (3, 1)]
+    bronze = spark.read.parquet(f"{root}/raw_customers")
+    assert {(r.customer_id, r.zip_code) for r in bronze.collect()} == {("007", "02134")}

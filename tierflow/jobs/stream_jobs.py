@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from tierflow.streaming import silver_streams as ss
 from tierflow.streaming import stateful
 from tierflow.streaming.runner import observed, read_sink, run_to_sink, stream_source_path
 
+log = logging.getLogger(__name__)
+
 
 def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -165,3 +170,62 @@ def stream_upsert_orders(spark, folder):
     t.write(changes.merge_newer_wins(t.read(0), changes.latest_changes(staged, "upsert")),
             "MERGE")
     return t.read()
+
+
+def run_layers(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Bring bronze, silver and gold under ``root`` up to date with the landed
+    tables in one triggered run; report the outcome of every dataset.
+
+    A layer starts when the one before it has finished.  If a dataset fails,
+    the layers after it are skipped and keep their last state.  Checkpoints
+    below ``root`` let a later run go on where this one stopped.
+    """
+    bronze = f"{root}/bronze"
+
+    def land(name: str) -> DataFrame:
+        sink = f"{bronze}/{name}.parquet"
+        run_to_sink(read_stream(spark, folder, name), sink, f"{root}/_checkpoints/bronze_{name}")
+        return read_sink(spark, sink)
+
+    def silver_table(name: str) -> DataFrame:
+        return read_sink(spark, f"{root}/silver/{name}")
+
+    layers = {
+        "bronze": {f"bronze_{name}": lambda name=name: land(name)
+                   for name in ("raw_orders", "raw_customers", "raw_products")},
+        "silver": {
+            "silver_cleaned_orders": lambda: read_sink(spark, _run_orders(spark, bronze, root)),
+            "silver_order_items": lambda: read_sink(spark, _run_items(spark, bronze, root)),
+            "silver_cleaned_customers": lambda: read_sink(spark, _run_customers(spark, bronze, root)),
+        },
+        "gold": {
+            "gold_daily_revenue": lambda: _materialize(
+                spark, root, "daily_revenue", ss.daily_revenue_view(silver_table("orders"))),
+            "gold_top_products": lambda: _materialize(
+                spark, root, "top_products",
+                ss.top_products_view(silver_table("items"), silver_table("orders"))),
+            "gold_regional_sales": lambda: _materialize(
+                spark, root, "regional_sales",
+                ss.regional_sales_view(silver_table("orders"), silver_table("customers"))),
+        },
+    }
+    report, blocked = [], False
+    for layer, datasets in layers.items():
+        failed = False
+        for dataset, refresh in datasets.items():
+            if blocked:
+                report.append((layer, dataset, "skipped", None))
+                continue
+            try:
+                report.append((layer, dataset, "completed", refresh().count()))
+            except PySparkException as error:
+                log.error("%s failed: %s", dataset, error)
+                report.append((layer, dataset, "failed", None))
+                failed = True
+        blocked = blocked or failed
+    return spark.createDataFrame(report, "layer string, dataset string, status string, row_count bigint")
+
+
+def streamed_layers_run(spark, folder):
+    """One streaming run from landed records through bronze, silver and gold."""
+    return run_layers(prepare(spark), folder, new_run_root(spark, "layers"))

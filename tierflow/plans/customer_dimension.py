@@ -70,11 +70,10 @@ records AS (
   QUALIFY row_number() OVER (PARTITION BY customer_id, landed ORDER BY file DESC NULLS LAST,
     email DESC NULLS LAST, loyalty_tier DESC NULLS LAST, region DESC NULLS LAST) = 1),
 opened AS (
-  SELECT * FROM records
+  SELECT * FROM records WINDOW w AS (PARTITION BY customer_id ORDER BY landed)
   QUALIFY row_number() OVER w = 1 OR email IS DISTINCT FROM lag(email) OVER w
     OR loyalty_tier IS DISTINCT FROM lag(loyalty_tier) OVER w
-    OR region IS DISTINCT FROM lag(region) OVER w
-  WINDOW w AS (PARTITION BY customer_id ORDER BY landed))
+    OR region IS DISTINCT FROM lag(region) OVER w)
 SELECT customer_id, email, loyalty_tier, region, landed AS valid_from,
        lead(landed) OVER w AS valid_to, lead(landed) OVER w IS NULL AS is_current
 FROM opened WINDOW w AS (PARTITION BY customer_id ORDER BY landed)"""
