@@ -57,12 +57,17 @@ def _shingles(docs: DataFrame, n: int, every_document: bool = False) -> DataFram
     and without a shingle.  The word array travels by reference: the rows
     are consumed by a broadcast join in the same stage.
     """
-    hashes = joined_hashes("hashes", n)
+    # Hashed after the explode, where the expression is compiled; a lambda isn't.
+    shingle = F.xxhash64(*[F.get("hashes", F.col("place") + (k - 1)) for k in range(n)])
+    fits = F.col("place") <= F.size("hashes") - (n - 1)
     if every_document:
-        return docs.select("*", F.posexplode(F.concat(
-            F.array(F.lit(None).cast("bigint")), hashes)).alias("place", "shingle"))
-    return docs.select("*", F.posexplode(hashes).alias("place", "shingle")).withColumn(
-        "place", F.col("place") + 1)
+        starts = F.concat(F.array(F.lit(None).cast("bigint")), "hashes")
+        rows = docs.select("*", F.posexplode(starts).alias("place", "word"))
+        return rows.filter((F.col("place") == 0) | fits).withColumn(
+            "shingle", F.when(F.col("place") > 0, shingle)).drop("word")
+    rows = docs.select("*", F.posexplode("hashes").alias("place", "word"))
+    return rows.withColumn("place", F.col("place") + 1).filter(fits).withColumn(
+        "shingle", shingle).drop("word")
 
 
 def necessary_shingles(docs: DataFrame, candidates: DataFrame, lengths: list[int]) -> DataFrame:
