@@ -212,6 +212,16 @@ def test_licences(spark):
         1: "MIT", 2: "", 3: "", 4: "GPL-3.0"}
 
 
+def test_licence_notices_inside_longer_lines():
+    templates = licences.prepared([("MIT", "Licensed under the MIT License."),
+                                   ("Apache-2.0", "Licensed under the Apache License, Version 2.0.")])
+    line = "Copyright 2024 Example Authors. Licensed under the MIT License. See the LICENSE file for details."
+    assert licences.find_licences(line, templates) == [("MIT", 1.0)]
+    both = f"{prose(500, 1)} {line} {prose(9, 2)} licensed under the apache license version 2.0 {prose(500, 3)}"
+    assert licences.find_licences(both, templates) == [("Apache-2.0", 1.0), ("MIT", 1.0)]
+    assert licences.find_licences("Licensed under the terms of the MIT student licence.", templates) == []
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")

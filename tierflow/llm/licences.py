@@ -1,11 +1,16 @@
 """Find licence texts and notices in documents by word-pair similarity.
 
-The whole text, its paragraphs and its lines are normalised (lower case, only
-letters and digits) and compared with licence templates.  The measure is the
-Dice coefficient over word pairs.  It can't reach the threshold if the sizes of
-text and template differ too much, so most comparisons end at the word count.
+Texts are normalised (lower case, only letters and digits) and compared with
+licence templates.
+The measure is the Dice coefficient over word pairs.  Compared are the whole
+text, its paragraphs, its lines and, wherever they stand, runs of words as long
+as the template.
 
-Each part counts for the licence it is closest to.
+A part that is similar enough lacks only some of a template's word pairs.  So it
+must contain some of the longest ones, which are rare in other texts; templates
+without enough of them in a text are skipped.
+
+Each part counts for the licence it matches best.
 
 Defined cases: a NULL or empty text has no licence; a licence that occurs several
 times is reported once with its best score; repeated rows are reported alike.
@@ -14,9 +19,11 @@ times is reported once with its best score; repeated rows are reported alike.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate, chain
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,8 +33,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 #: Least Dice coefficient of a match.
 MIN_DICE = 0.8
 
-#: Usual notices and short licence texts, by SPDX identifier.
-TEMPLATES = [
+#: Usual notices and the openings of short licence texts, by SPDX identifier.
+NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use '
                    "this file except in compliance with the License."),
@@ -58,38 +65,105 @@ WORD = re.compile(r"[^\W_]+")
 PARAGRAPH = re.compile(r"\n\s*\n")
 
 
-def _pairs(text_words: list[str]) -> Counter[tuple[str, str]]:
-    return Counter(zip(text_words, text_words[1:]))
-
-
-def _prepared(templates: list[tuple[str, str]]) -> list[tuple[int, str, Counter]]:
-    """Number of word pairs, name and pairs of each template, by size."""
-    found = [(name, _pairs(WORD.findall(text.lower()))) for name, text in templates]
-    return sorted(((p.total(), name, p) for name, p in found), key=lambda t: t[:2])
-
-
-def find_licences(text: str | None, prepared: list[tuple[int, str, Counter]],
-                  least: float = MIN_DICE) -> list[tuple[str, float]]:
+class Template(NamedTuple):
+    name: str
+    size: int  # in word pairs
+    pairs: Counter[tuple[str, str]]
+
+
+class Templates(NamedTuple):
+    all: list[Template]
+    #: Templates by their rare word pairs, and how many of these a match has at least.
+    rare: dict[tuple[str, str], list[int]]
+    needed: list[int]
+
+
+def _pairs(text_words: list[str]) -> list[tuple[str, str]]:
+    return list(zip(text_words, text_words[1:]))
+
+
+def prepared(templates: list[tuple[str, str]], least: float = MIN_DICE) -> Templates:
+    """Templates ready for ``find_licences`` with the same ``least``."""
+    found, rare, needed = [], defaultdict(list), []
+    for number, (name, text) in enumerate(templates):
+        pairs = Counter(_pairs(WORD.findall(text.lower())))
+        size, taken = pairs.total(), 0
+        # A match has at least size * least / (2 - least) of the pairs.
+        missing = int(size * (1 - least / (2 - least)) + 1e-9)
+        for pair in sorted(pairs, key=lambda p: (-len(p[0] + p[1]), p)):
+            if taken > max(missing, size / 2):
+                break
+            taken += pairs[pair]
+            rare[pair].append(number)
+        found.append(Template(name, size, pairs))
+        needed.append(taken - missing)
+    return Templates(found, dict(rare), needed)
+
+
+def _runs(pairs: list[tuple[str, str]], places: list[int], template: Template,
+          least: float) -> Iterator[tuple[int, int, int]]:
+    """Start, end and common pairs of the best runs as long as the template.
+
+    ``places`` are the positions of the template's pairs.
+    """
+    inside: Counter[tuple[str, str]] = Counter()
+    common = after = 0
+    best = None
+    for start in places:
+        while after < len(places) and places[after] < start + template.size:
+            pair = pairs[places[after]]
+            common += inside[pair] < template.pairs[pair]
+            inside[pair] += 1
+            after += 1
+        if common >= least * template.size:
+            if best and start >= best[1]:
+                yield best
+                best = None
+            if not best or common > best[2]:
+                best = start, places[after - 1] + 1, common
+        inside[pairs[start]] -= 1
+        common -= inside[pairs[start]] < template.pairs[pairs[start]]
+    if best:
+        yield best
+
+
+def _parts(text: str) -> list[tuple[int, int]]:
+    """First and last word number of the text, its paragraphs and its lines."""
+    parts = set()
+    for pieces in ([text], PARAGRAPH.split(text), text.split("\n")):
+        ends = list(accumulate(len(WORD.findall(piece)) for piece in pieces))
+        parts.update((start, end - 1) for start, end in zip([0, *ends], ends) if end - start > 1)
+    return sorted(parts)
+
+
+def find_licences(text: str | None, templates: Templates, least: float = MIN_DICE) -> list[tuple[str, float]]:
     """Licences in one text with their best Dice coefficient, by name."""
+    text = (text or "").lower()
+    pairs = _pairs(WORD.findall(text))
+    hits = Counter(chain.from_iterable(map(templates.rare.get, filter(templates.rare.__contains__, pairs))))
+    possible = [templates.all[k] for k, n in hits.items() if n >= templates.needed[k]]
+    parts = _parts(text) if possible else []
+    matches = []
+    for template in possible:
+        name, size, wanted = template
+        places = [i for i, pair in enumerate(pairs) if pair in wanted]
+        for start, end, common in _runs(pairs, places, template, least):
+            matches.append((2 * common - least * 2 * size, common / size, name, start, end))
+        for start, end in parts:
+            both = size + end - start
+            if 2 * min(size, end - start) < least * both or \
+                    2 * (bisect_left(places, end) - bisect_left(places, start)) < least * both:
+                continue
+            common = (Counter(pairs[start:end]) & wanted).total()
+            if 2 * common >= least * both:
+                matches.append((2 * common - least * both, 2 * common / both, name, start, end))
+    # The match with the most pairs beyond the threshold takes its place in the text.
     best: dict[str, float] = {}
-    sizes = [size for size, _, _ in prepared]
-    text = text or ""
-    paragraphs = PARAGRAPH.split(text)
-    lines = text.split("\n")
-    parts = lines + (paragraphs if len(paragraphs) < len(lines) else [])
-    for part in parts + ([text] if len(paragraphs) > 1 else []):
-        part_words = WORD.findall(part.lower())
-        size = len(part_words) - 1
-        # 2 * min / (min + max) bounds the coefficient.
-        low = bisect_left(sizes, size * least / (2 - least))
-        high = bisect_right(sizes, size * (2 - least) / least)
-        if size < 1 or low == high:
-            continue
-        pairs = _pairs(part_words)
-        dice, name = max((2 * (pairs & template).total() / (size + n), name)
-                         for n, name, template in prepared[low:high])
-        if dice >= max(least, best.get(name, 0)):
-            best[name] = dice
+    owner: list[str | None] = [None] * len(pairs)
+    for _, dice, name, start, end in sorted(matches, reverse=True):
+        if 2 * sum(o not in (None, name) for o in owner[start:end]) <= end - start:
+            owner[start:end] = [o or name for o in owner[start:end]]
+            best[name] = max(dice, best.get(name, 0))
     return sorted(best.items())
 
 
@@ -98,9 +172,9 @@ RESULT = ArrayType(StructType([StructField("licence", StringType()), StructField
 
 @F.pandas_udf(RESULT)
 def _licences(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    prepared = _prepared(TEMPLATES)
+    templates = prepared(NOTICES)
     for batch in texts:
-        yield batch.map(lambda t: [{"licence": n, "dice": d} for n, d in find_licences(t, prepared)])
+        yield batch.map(lambda t: [{"licence": n, "dice": d} for n, d in find_licences(t, templates)])
 
 
 def licences(text: Column) -> Column:
