@@ -222,6 +222,23 @@ def test_licence_notices_inside_longer_lines():
     assert licences.find_licences("Licensed under the terms of the MIT student licence.", templates) == []
 
 
+def test_standard_headers_and_full_licence_texts():
+    templates = licences.prepared(licences.all_templates())
+    names = lambda text: [name for name, _ in licences.find_licences(text, templates)]
+    header = """# This file is part of Example.
+        # Example is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU {}General Public License as published by
+        # the Free Software Foundation, either version {} of the License, or
+        # (at your option) any later version.
+        #
+        # Example is distributed in the hope that it will be useful,"""
+    assert names(header.format("", 3)) == ["GPL-3.0"] and names(header.format("", 2)) == ["GPL-2.0"]
+    assert names(header.format("Lesser ", "2.1")) == ["LGPL-2.1"]
+    assert names(header.format("Affero ", 3)) == ["AGPL-3.0"]
+    for name, text in licences.all_templates():  # each is closest to itself, also without line breaks
+        assert names(f"{prose(30, 1)} {' '.join(text.split())} {prose(30, 2)}") == [name]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")

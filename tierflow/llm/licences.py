@@ -1,7 +1,7 @@
 """Find licence texts and notices in documents by word-pair similarity.
 
 Texts are normalised (lower case, only letters and digits) and compared with
-licence templates.
+licence templates: short notices, standard file headers and full licence texts.
 The measure is the Dice coefficient over word pairs.  Compared are the whole
 text, its paragraphs, its lines and, wherever they stand, runs of words as long
 as the template.
@@ -22,6 +22,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import accumulate, chain
 from typing import NamedTuple
 
@@ -60,7 +61,31 @@ NOTICES = [
             "without restriction, including without limitation the rights to use, copy, modify, merge, "
             "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
             "to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
+                     "International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+                     "International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons "
+                        "Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 "
+                     "International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons "
+                        "Attribution-NonCommercial-NoDerivatives 4.0 International License."),
 ]
+#: Standard file header of the GNU licences: title and version by SPDX identifier.
+GNU_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms of "
+              "the GNU {} as published by the Free Software Foundation, either version {} of the License, "
+              "or (at your option) any later version.")
+GNU_LICENCES = [
+    ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3")]
 WORD = re.compile(r"[^\W_]+")
 PARAGRAPH = re.compile(r"\n\s*\n")
 
@@ -78,6 +103,14 @@ class Templates(NamedTuple):
     needed: list[int]
 
 
+def all_templates() -> list[tuple[str, str]]:
+    """Name and text of the notices, file headers and full licence texts."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8"))
+             for f in (files("tierflow.llm") / "licence_texts").iterdir() if f.name.endswith(".txt")]
+    return NOTICES + [(name, GNU_HEADER.format(title, version))
+                      for name, title, version in GNU_LICENCES] + sorted(texts)
+
+
 def _pairs(text_words: list[str]) -> list[tuple[str, str]]:
     return list(zip(text_words, text_words[1:]))
 
@@ -172,7 +205,7 @@ RESULT = ArrayType(StructType([StructField("licence", StringType()), StructField
 
 @F.pandas_udf(RESULT)
 def _licences(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    templates = prepared(NOTICES)
+    templates = prepared(all_templates())
     for batch in texts:
         yield batch.map(lambda t: [{"licence": n, "dice": d} for n, d in find_licences(t, templates)])
 
