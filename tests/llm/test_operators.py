@@ -204,6 +204,23 @@ def test_main_text():
     assert main_text.extract(None) == main_text.extract("") == main_text.extract("<p><div>") == ""
 
 
+SENTENCE = "This is a rather long sentence of the article, with many words in it."
+MENU = "<nav><a href=1>Home</a> <a href=2>About</a></nav>"
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"{MENU}<div class='content has-sidebar'><p>{SENTENCE}</div><div class='sidebar'>Buy</div>", SENTENCE),
+    (f"<form>{MENU}<div><p>{SENTENCE}</div></form>", SENTENCE),
+    (f"<div class='widget'><p>{SENTENCE}</div><footer>Example</footer>", SENTENCE),
+    (f"<div class='ad'>{SENTENCE}</div><article><p>Short.</article>", "Short."),
+    (f"<main><section id='search'><h2>Search</h2><p>{SENTENCE}</section><h2 id='comments'>Notes</h2>"
+     f"<p>{SENTENCE}<pre><i class='hljs-comment'># a</i> b <i class='token comment'># c</i></pre></main>",
+     f"Search\n\n{SENTENCE}\n\nNotes\n\n{SENTENCE}\n\n# a b # c"),
+    (f"<div class='cookie-notice'>Cookies!</div><div id='comments'><h2>2 replies</h2>Nice</div><p>{SENTENCE}", SENTENCE)])
+def test_names_and_forms_do_not_hide_the_article(page, text):
+    assert main_text.extract(f"<html><body>{page}</body></html>") == text
+
+
 def test_licences(spark):
     rows = [(1, "Intro\nreleased under the MIT license\nend"), (2, None), (3, "a licence to kill"),
             (4, "This work is licensed under the GNU General Public License, version 3.")]

@@ -7,8 +7,9 @@ grows to the outermost element that is still at least as dense as the page
 body, so that an article split over several sections stays whole.
 
 Elements that are boilerplate by their own markup (navigation, forms, adverts,
-reader comments and so on) never count as text, and neither do containers made
-mostly of links.
+reader comments and so on) don't count as text, and neither do containers made
+mostly of links.  A name or a form tag proves little where an element holds most
+of the page's text, so such elements stay.
 
 A NULL or empty page, and a page without text, gives an empty text.  Broken
 markup (unclosed or stray tags, a page cut off in the middle) is read as far
@@ -39,15 +40,21 @@ BLOCKS = frozenset(
 CONTAINERS = frozenset("article blockquote body center div main section table tbody td tr".split())
 #: Elements that are never part of the article.
 BOILERPLATE_TAGS = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe input label menu nav "
+    "aside button canvas datalist dialog footer head header iframe input label menu nav "
     "noscript object script select style svg template textarea title".split())
-#: The same by the words in an element's class, id or role.
+#: The same by an element's role, id or one of its classes.  The whole name must
+#: consist of such words: "has-sidebar" is no sidebar.
+_WORD = (r"(?:ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|"
+         r"complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|"
+         r"nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promotion|related|replies|"
+         r"respond|search|share|sharing|sidebar|signup|skip|social|sponsored|sponsor|subscribe|"
+         r"toolbar|widget)")
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|"
-    r"complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promotion|related|replies|"
-    r"respond|search|share|sharing|sidebar|signup|skip|social|sponsored|sponsor|subscribe|"
-    r"toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    rf"(?:(?:site|global|main|top|bottom|left|right|primary|secondary)[_-]+)?{_WORD}(?:[_-]+(?:{_WORD}|"
+    r"area|articles|bar|block|bottom|box|buttons?|container|form|icons|inner|items?|left|links?|list|"
+    r"overlay|posts|primary|right|secondary|section|top|wrap|wrapper|\d+))*", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+NOT_SLUG = re.compile(r"[\W_]+")
 #: An element that starts closes these open ones, as browsers do.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -61,6 +68,7 @@ class _Page(HTMLParser):
         self.tags = ["html"]
         self.parents = [-1]
         self.boilerplate = [False]
+        self.named: dict[int, str | None] = {}  # boilerplate by name or form tag; the id if only that says so
         self.pieces: list[tuple[int, str | None]] = []  # None: a block starts or ends
         self.open = [0]
 
@@ -82,13 +90,17 @@ class _Page(HTMLParser):
             self.pieces.append((self.open[-1], None))
         elif tag == "br":
             self.pieces.append((self.open[-1], " "))
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k in ("hidden", "aria-hidden") and v != "false" for k, v in attrs)
+        values = {k: v for k, v in reversed(attrs) if v and k in ("class", "id", "role")}
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        self.boilerplate.append(tag in BOILERPLATE_TAGS or hidden or (
-            tag not in ("html", "body", "main", "article")
-            and bool(BOILERPLATE_NAMES.search(names))))
+        self.boilerplate.append(tag in BOILERPLATE_TAGS or hidden)
+        if tag == "form" or values and tag not in ("html", "body", "main", "article"):
+            names = f"{values.get('class', '')} {values.get('role', '')}".split()
+            if tag == "form" or any(map(BOILERPLATE_NAMES.fullmatch, names)):
+                self.named[len(self.tags) - 1] = None
+            elif tag not in HEADINGS and BOILERPLATE_NAMES.fullmatch(values.get("id", "").strip()):
+                self.named[len(self.tags) - 1] = values["id"]
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
 
@@ -110,6 +122,48 @@ def _density(chars: int, tags: int, link_chars: int, link_tags: int, body_links:
     return chars / tags * math.log(chars / link_chars_ * tags / link_tags + 1) / math.log(base + 1)
 
 
+def _drop_named(page: _Page) -> None:
+    """Mark elements as boilerplate by name or form tag where nothing speaks against it.
+
+    These stay: parts of code listings (classes such as "comment" colour them),
+    sections whose id repeats their title, and elements with most of the text
+    (unless the page marks an article elsewhere, which a long advert may exceed).
+    """
+    tags, parents, n = page.tags, page.parents, len(page.tags)
+    unseen, code = page.boilerplate[:], [tag in ("code", "pre") for tag in tags]
+    for i in range(1, n):  # parents come before their children
+        unseen[i] = unseen[i] or unseen[parents[i]]
+        code[i] = code[i] or code[parents[i]]
+    chars = [0] * n
+    for node, text in page.pieces:
+        if text and not unseen[node]:
+            chars[node] += len("".join(text.split()))
+    last = list(range(n))  # the last element inside each one
+    for i in range(n - 1, 0, -1):
+        chars[parents[i]] += chars[i]
+        last[parents[i]] = max(last[parents[i]], last[i])
+    titles: dict[int, str] = {}
+    named = [i in page.named for i in range(n)]
+    for i in range(1, n):
+        named[i] = named[i] or named[parents[i]]
+    articles = [i for i in range(n) if tags[i] in ("article", "main") and chars[i] and not named[i]]
+    if any(page.named.values()):
+        heading = [0] * n
+        for i in range(1, n):
+            heading[i] = i if tags[i] in HEADINGS else heading[parents[i]]
+        text_of: dict[int, str] = {}
+        for node, text in page.pieces:
+            if text and heading[node]:
+                text_of[heading[node]] = text_of.get(heading[node], "") + text
+        for i, text in text_of.items():
+            titles.setdefault(parents[i], text)
+    for i, name in page.named.items():
+        titled = name and i in titles and \
+            NOT_SLUG.sub("-", titles[i].lower()).strip("-") == NOT_SLUG.sub("-", name.lower()).strip("-")
+        most = 2 * chars[i] > chars[0] and not any(a > last[i] or last[a] < i for a in articles)
+        page.boilerplate[i] = page.boilerplate[i] or not (titled or code[parents[i]] or most)
+
+
 def extract(html: str | None) -> str:
     """The main text of one page: blocks joined by an empty line."""
     if not html:
@@ -117,6 +171,8 @@ def extract(html: str | None) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    if page.named:
+        _drop_named(page)
     tags, parents, n = page.tags, page.parents, len(page.tags)
     dropped = page.boilerplate[:]
     for i in range(1, n):  # parents come before their children
