@@ -221,6 +221,16 @@ def test_names_and_forms_do_not_hide_the_article(page, text):
     assert main_text.extract(f"<html><body>{page}</body></html>") == text
 
 
+def test_text_beside_the_densest_element_stays():
+    six, four = " ".join([SENTENCE] * 6), " ".join([SENTENCE] * 4)
+    sections = f"<body>{MENU}<section><p>{six}</p></section><section><p>{four}</p></section></body>"
+    assert main_text.extract(sections) == f"{six}\n\n{four}"
+    titled = f"<body>{MENU}<h1>Title</h1><div><p>{six}</p><p>{four}</p></div><p>End.</p></body>"
+    assert main_text.extract(titled) == f"Title\n\n{six}\n\n{four}\n\nEnd."
+    links = f"<body><a href=1>Home</a> | <a href=2>About</a><div><p>{six}</p></div></body>"
+    assert main_text.extract(links) == six
+
+
 def test_licences(spark):
     rows = [(1, "Intro\nreleased under the MIT license\nend"), (2, None), (3, "a licence to kill"),
             (4, "This work is licensed under the GNU General Public License, version 3.")]

@@ -4,7 +4,8 @@ Every element of a page gets a density: its characters per tag, lowered where
 the characters or tags belong to links.  The element whose children have the
 largest sum of densities is the core of the article.  From there the selection
 grows to the outermost element that is still at least as dense as the page
-body, so that an article split over several sections stays whole.
+body.  Text beside it counts, too, if it is as dense, and so do headings and
+loose paragraphs, so that an article split over several sections stays whole.
 
 Elements that are boilerplate by their own markup (navigation, forms, adverts,
 reader comments and so on) don't count as text, and neither do containers made
@@ -225,9 +226,36 @@ def extract(html: str | None) -> str:
     if 2 * chars[chosen] < chars[body]:  # most text stands beside it, directly in the body
         chosen = body
 
+    around, node = set(), parents[chosen]
+    while node >= 0:  # elements around the chosen one, as far as the body
+        around.add(node)
+        node = -1 if node == body else parents[node]
     kept = [False] * n
     for i in range(n):
-        kept[i] = not dropped[i] and (i == chosen or i > 0 and kept[parents[i]])
+        kept[i] = not dropped[i] and (
+            i == chosen or i > 0 and kept[parents[i]] or tags[i] == "h1" or i not in around and (
+                density[i] >= threshold > 0 and tags[i] in BLOCKS
+                or parents[i] in around and tags[i] in BLOCKS - CONTAINERS))
+    # Headings stand above the text that they belong to.
+    beside = {parents[i] for i in range(1, n) if kept[i]}
+    for i in range(1, n):
+        kept[i] = kept[i] or not dropped[i] and (
+            kept[parents[i]] or tags[i] in HEADINGS and parents[i] in beside)
+    # Loose text around the chosen element, unless it is a row of links.
+    own, inline = dict.fromkeys(around, 0), {node: [] for node in around}
+    for node, text in page.pieces:
+        if text and node in around:
+            own[node] += len(text.strip())
+    for i in range(1, n):
+        if parents[i] in around and tags[i] not in BLOCKS and not dropped[i]:
+            inline[parents[i]].append(i)
+            own[parents[i]] -= link_chars[i]
+    for node in around:
+        if own[node] > 0 and not dropped[node]:
+            for i in [node, *inline[node]]:
+                kept[i] = True
+    for i in range(1, n):  # inside loose inline elements
+        kept[i] = kept[i] or not dropped[i] and kept[parents[i]] and parents[i] not in around
     blocks, current = [], []
     for node, text in [*page.pieces, (0, None)]:
         if text is None:
