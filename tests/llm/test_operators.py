@@ -66,6 +66,18 @@ def test_one_document_of_each_group_stays(docs):
     assert len(kept) == len(set(kept)) and 0 in kept and not {1, 2, 3, 4} & set(kept)
 
 
+def test_different_texts_stay_without_an_id_of_their_own(spark):
+    a, b, c, d, e = (prose(80, seed) for seed in range(50, 55))
+    rows = [(None, a, "en"), (None, b, "en"), (None, b, "de"), (7, c, "en"), (7, d, "en"), (7, d, "en"),
+            (8, e, "en"), (None, e, "en"), (7, e.encode().upper().decode(), "en"), (None, None, "en"), (9, None, "en")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    runs = [sorted(map(tuple, near_duplicates.distinct_documents(frame.repartition(n)).collect()), key=str)
+            for n in (1, 5)]
+    assert runs[0] == runs[1]
+    assert sorted((r[:2] for r in runs[0]), key=str) == sorted(
+        [(None, a), (None, b), (7, c), (7, d), (8, e), (None, None), (9, None)], key=str)
+
+
 def test_sketches_fill_every_bin_and_estimate_similarity():
     r = np.random.default_rng(3)
     a = r.integers(-2**62, 2**62, 1000)

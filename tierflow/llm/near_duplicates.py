@@ -196,18 +196,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 def distinct_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of every near-duplicate group; all columns stay.
 
-    Of rows that repeat a document id, one stays, too.
+    Different texts are different documents, also if they share an id or have
+    none.  Of rows with the same id and text, one stays, the same in every run.
     """
-    found = stored(near_duplicates(docs, shingle_words), "near-duplicates")
-    dropped = sized_broadcast(stored(found.filter(~F.col("kept")).select("doc_id").distinct(),
-                                     "near-duplicate-ids"))
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    repeated = stored(found.filter("kept").groupBy("doc_id").count().filter("count > 1")
-                      .select("doc_id"), "repeated-ids")
-    repeated = sized_broadcast(repeated).withColumnRenamed("doc_id", "_repeated")
-    again = F.col("doc_id").eqNullSafe(F.col("_repeated"))
-    return kept.join(repeated, again, "left_anti").select(docs.columns).unionByName(
-        kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+    repeated = stored(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1")
+                      .select(F.col("doc_id").alias("_repeated")), "repeated-ids")
+    shared = F.col("doc_id").isNull() | F.col("_repeated").isNotNull()
+    # Such rows are told apart by numbers above the usual ids, so that a document
+    # with an id of its own stands for its group.
+    own = F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col("doc_id"), F.lit(-1)), F.col("doc_id").isNull(),
+                                          "text"), 2) + F.lit(2**62)
+    keyed = docs.join(sized_broadcast(repeated), F.col("doc_id") == F.col("_repeated"), "left").select(
+        *docs.columns, shared.alias("_shared"), F.when(shared, own).otherwise(F.col("doc_id")).alias("_key"))
+    found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words)
+    dropped = stored(found.filter(~F.col("kept")).select(F.col("doc_id").alias("_key")).distinct(),
+                     "near-duplicate-ids")
+    kept = keyed.join(sized_broadcast(dropped), "_key", "left_anti")
+    row = F.struct(*docs.columns)
+    copies = kept.filter("_shared").groupBy("_key").agg(
+        F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
+    return kept.filter("not _shared").select(docs.columns).unionByName(copies)
 
 
 def similarity_of(a: Column, b: Column) -> Column:
