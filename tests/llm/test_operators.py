@@ -162,6 +162,44 @@ def test_byte_model_is_a_distribution_and_learns(spark):
     assert held_out and sum(-r.score for r in held_out) / math.log10(2) / size < 3  # bits per byte
 
 
+def test_byte_model_weights_contexts_of_up_to_seven_bytes(spark):
+    texts = {i: prose(12, i % 7) + " é" * (i % 3) for i in range(16)}
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in texts.items()], DOCS)
+    rows = {r.doc_id: r for r in byte_model.text_scores(docs).collect()}
+
+    def decisions(text):
+        data = b"\n" * 7 + " ".join(text.split()).encode() + b"\n"
+        for i in range(7, len(data)):
+            for bit in range(8):
+                yield data[i - 7:i], (1 << bit) | (data[i] >> (8 - bit)), data[i] >> (7 - bit) & 1
+
+    counts, longer = {}, {}
+    for text in (texts[i] for i, r in rows.items() if not r.held_out):
+        for context, decision, one in decisions(text):
+            for depth in range(8):
+                node = context[7 - depth:], decision
+                counts.setdefault(node, [0, 0])[one] += 1
+                if depth < 7:
+                    longer.setdefault(node, set()).add((context[6 - depth:], decision))
+    code, weight = {}, {}
+    for node in sorted(counts, key=lambda k: -len(k[0])):
+        zeros, ones = counts[node]
+        alone = math.lgamma(ones + 0.5) + math.lgamma(zeros + 0.5) - math.log(math.pi) - math.lgamma(ones + zeros + 1)
+        code[node] = np.logaddexp(alone, sum(code[k] for k in longer[node])) - math.log(2) if node in longer else alone
+        weight[node] = math.exp(alone - code[node]) / 2 if node in longer else 1
+    for i, text in texts.items():
+        score = 0
+        for context, decision, one in decisions(text):
+            p = None
+            for depth in range(7, -1, -1):
+                node = context[7 - depth:], decision
+                if node in counts:
+                    estimate = (counts[node][one] + 0.5) / (sum(counts[node]) + 1)
+                    p = estimate if p is None else weight[node] * estimate + (1 - weight[node]) * p
+            score += math.log10(p or 0.5)
+        assert math.isclose(rows[i].score, score, rel_tol=1e-6)
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/en/x/", "block")]
     urls = ["http://example.net/en/1", "http://A.b.Example.NET/en/", "http://a.example.net/en/x/1", "x.net",

@@ -13,9 +13,9 @@ distinct byte groups and words it contains; the counts are summed over the
 corpus, turned into probabilities separately for each pair of preceding bytes,
 and sent back to the chunks that asked.
 
-The weighting starts at contexts of two bytes.  Their counts are so large that
-shorter contexts would get no weight; these only serve where the last two
-bytes never occurred in training.
+Contexts of two and more bytes are weighted separately for each pair of
+preceding bytes.  How well they coded the training texts is summed up first, as
+the weights of the contexts of one byte and of none depend on it.
 
 Defined cases: a NULL or empty text consists of its end only; repeated rows are
 scored and learned like any others; with no training text, all bytes are
@@ -37,7 +37,8 @@ from pyspark.sql import functions as F
 
 from tierflow.llm.common import stored
 
-DEPTH = 5
+#: With the byte itself, the longest context fills a 64-bit key.
+DEPTH = 7
 #: Text bytes per chunk, and documents' bytes handled at once inside it.
 CHUNK_BYTES, PART_BYTES = 16 << 20, 2 << 20
 END = b"\n"
@@ -74,7 +75,7 @@ def _requests(rows: pd.DataFrame) -> pd.DataFrame:
     """The distinct words and byte groups of a chunk with their training counts."""
     held_out = rows["held_out"].to_numpy()
     seen: Counter[bytes] = Counter()
-    groups, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    group, n = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def counted(texts: pd.Series, test: bool) -> Iterator[list[bytes]]:
         for text in texts:
@@ -83,12 +84,16 @@ def _requests(rows: pd.DataFrame) -> pd.DataFrame:
             yield document
 
     for test in (False, True):
-        for group, _ in _parts(counted(rows["text"][held_out == test], test)):
-            group, n = np.unique(group, return_counts=True)
-            groups.append(group)
-            counts.append(n * (not test))
-    group, inverse = np.unique(np.concatenate(groups), return_inverse=True)
-    n = np.bincount(inverse, np.concatenate(counts), len(group))
+        for more, _ in _parts(counted(rows["text"][held_out == test], test)):
+            # Merged part by part, so that only distinct groups take memory.
+            more, times = np.unique(more, return_counts=True)
+            group = np.concatenate([group, more])
+            n = np.concatenate([n, (times * (not test)).astype(np.int32)])
+            order = np.argsort(group, kind="stable")
+            group, n = group[order], n[order]
+            del order, more, times
+            starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+            group, n = group[starts], np.add.reduceat(n, starts)
     return pd.DataFrame({
         "chunk": rows["chunk"].iloc[0], "is_word": np.arange(len(seen) + len(group)) < len(seen),
         "key": np.concatenate([np.array([xxhash.xxh64_intdigest(w) for w in seen], np.uint64),
@@ -102,52 +107,98 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
             - 1 / (360 * y**3) - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)))
 
 
-def byte_probabilities(group: np.ndarray, n: np.ndarray, short: np.ndarray) -> np.ndarray:
-    """log10 probability of the last byte of every group after the bytes before it.
+def _alone(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+    """Log probability of all decisions in a context by its own estimates."""
+    return (_log_gamma(ones + 0.5) + _log_gamma(zeros + 0.5) - math.log(math.pi)
+            - _log_gamma(ones + zeros + 1.0))
 
-    ``n`` are training counts.  ``short`` has the counts of every byte (column)
-    after every single byte (row).  All groups that share their two nearest
-    bytes must be given together.
-    """
-    byte, near = (group & np.uint64(255)).astype(int), (group >> np.uint64(8 * DEPTH - 8)).astype(int)
-    total = np.zeros(len(group))
+
+def _weighted(group: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each of the eight decisions: its number in every group, the probability by
+    contexts of two and more bytes, whether the last two bytes were seen, and for
+    each context of two bytes a group that has it and the log probability of its
+    training decisions."""
+    byte = group & np.uint64(255)
+    levels = []
+    for depth in range(DEPTH, 1, -1):
+        key = (group >> np.uint64(8 * (DEPTH - depth) + 8) << np.uint64(8)) | byte
+        order = np.argsort(key)
+        levels.append((order, key[order]))
     for bit in range(8):
-        decision = (1 << bit) | (byte >> (8 - bit))  # which bits came before
-        one = (byte >> (7 - bit) & 1).astype(bool)
-        p = seen = None
-        for depth in range(DEPTH, 1, -1):
-            context = (group >> np.uint64(8 * (DEPTH - depth) + 8) << np.uint64(8)) | decision.astype(
-                np.uint64)
-            _, first, node = np.unique(context, return_index=True, return_inverse=True)
+        one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+        p = seen = below = code = None
+        for order, key in levels:  # in this order, groups of one context stand together
+            context = key >> np.uint64(8 - bit)
+            starts = np.append(True, context[1:] != context[:-1])
+            node = np.empty(len(group), np.int64)
+            node[order] = np.cumsum(starts) - 1
             ones, zeros = np.bincount(node, n * one), np.bincount(node, n * ~one)
-            both = ones + zeros
-            alone = (_log_gamma(ones + 0.5) + _log_gamma(zeros + 0.5) - math.log(math.pi)
-                     - _log_gamma(both + 1.0))
+            both, alone = ones + zeros, _alone(ones, zeros)
             estimate = (np.where(one, ones[node], zeros[node]) + 0.5) / (both[node] + 1)
             if p is None:
                 code, p = alone, estimate
             else:
-                deeper = np.bincount(node[below], code, len(both))
-                code = np.logaddexp(alone, deeper) - math.log(2)
+                code = np.logaddexp(alone, np.bincount(node[below], code, len(both))) - math.log(2)
                 weight = np.exp(alone - code)[node] / 2
                 p = np.where(seen, weight * estimate + (1 - weight) * p, estimate)
-            below, seen = first, both[node] > 0
-        rare = np.flatnonzero(~seen)
-        if len(rare):  # use the byte before, or else no context
-            width = 8 - bit
-            low = byte[rare] >> width << width
-            choice = byte[rare] >> (width - 1) << (width - 1)
-            after_one = np.cumsum(np.pad(short, ((0, 0), (1, 0))), axis=1)
-            after_any = after_one.sum(axis=0)
-            before = near[rare] >> 8
-            use_one = after_one[before, low + 2**width] > after_one[before, low]
-            count = lambda at: np.where(use_one, after_one[before, at], after_any[at])
-            taken = count(choice + 2**(width - 1)) - count(choice)
-            p[rare] = (taken + 0.5) / (count(low + 2**width) - count(low) + 1)
+            below, seen = order[starts], both[node] > 0
+        yield (1 << bit) | (byte >> np.uint64(8 - bit)).astype(int), one, p, seen, below, code
+
+
+def _short_counts(short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each decision (column) was one and zero after every single byte (row)."""
+    ones, zeros = np.zeros((256, 256)), np.zeros((256, 256))
+    for bit in range(8):
+        halves = short.reshape(256, 1 << bit, 2, -1).sum(axis=3)
+        zeros[:, 1 << bit:2 << bit], ones[:, 1 << bit:2 << bit] = halves[:, :, 0], halves[:, :, 1]
+    return ones, zeros
+
+
+def short_weights(short: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the contexts of one byte and of none, for each decision.
+
+    ``codes`` has the summed log probabilities by longer contexts.
+    """
+    ones, zeros = _short_counts(short)
+    alone = _alone(ones, zeros)
+    code = np.logaddexp(alone, codes) - math.log(2)
+    alone_any = _alone(ones.sum(axis=0), zeros.sum(axis=0))
+    code_any = np.logaddexp(alone_any, code.sum(axis=0)) - math.log(2)
+    return np.exp(alone - code) / 2, np.exp(alone_any - code_any) / 2
+
+
+def byte_probabilities(group: np.ndarray, n: np.ndarray, short: np.ndarray,
+                       weights: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """log10 probability of the last byte of every group after the bytes before it.
+
+    ``n`` are training counts.  ``short`` has the counts of every byte (column)
+    after every single byte (row), and ``weights`` come from ``short_weights``.  All
+    groups that share their two nearest bytes must be given together.
+    """
+    weight_one, weight_any = weights or short_weights(short, np.zeros((256, 256)))
+    before = (group >> np.uint64(8 * DEPTH)).astype(int)
+    ones, zeros = _short_counts(short)
+    ones_any, zeros_any = ones.sum(axis=0), zeros.sum(axis=0)
+    total = np.zeros(len(group))
+    for decision, one, p, seen, _, _ in _weighted(group, n):
+        at = before, decision
+        for weight, o, z in ((weight_one[at], ones[at], zeros[at]),
+                             (weight_any[decision], ones_any[decision], zeros_any[decision])):
+            estimate = (np.where(one, o, z) + 0.5) / (o + z + 1)
+            p = np.where(seen, weight * estimate + (1 - weight) * p, estimate)
+            seen = o + z > 0
         total += np.log10(p)
     return total
 
 
+def _codes(rows: pd.DataFrame) -> pd.DataFrame:
+    """Log probability of the training decisions after one pair of bytes."""
+    group = rows["key"].to_numpy().view(np.uint64)
+    found = [(decision[below], code) for decision, _, _, _, below, code in _weighted(group, rows["n"].to_numpy())]
+    decision, code = map(np.concatenate, zip(*found))
+    return pd.DataFrame({"before": int(group[0] >> np.uint64(8 * DEPTH)), "decision": decision, "code": code})
+
+
 class _WordValues(dict):
     """Value of each word, looked up by its hash the first time."""
 
@@ -212,16 +263,23 @@ def text_scores(docs: DataFrame) -> DataFrame:
 
     learned, distinct = counts.filter("is_word and n > 0").agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    groups = counts.filter("not is_word").withColumn("near", F.shiftright("key", 8 * (DEPTH - 1)))
+    groups = counts.filter("not is_word").withColumn("near", F.shiftrightunsigned("key", 8 * (DEPTH - 1)))
     # At most 256 x 256 counts.
     after_one = groups.filter("n > 0").groupBy(
         F.shiftright("near", 8).alias("before"), F.col("key").bitwiseAND(255).alias("byte")).agg(
         F.sum("n").alias("n")).toPandas()
     short = np.zeros((256, 256))
     short[after_one["before"].to_numpy(int), after_one["byte"].to_numpy(int)] = after_one["n"]
+    summed = groups.filter("n > 0").select("near", "key", "n").groupBy("near").applyInPandas(
+        _codes, "before int, decision int, code double").groupBy("before", "decision").agg(
+        F.sum("code").alias("code")).toPandas()
+    codes = np.zeros((256, 256))
+    codes[summed["before"].to_numpy(int), summed["decision"].to_numpy(int)] = summed["code"]
+    weights = short_weights(short, codes)
 
     def weighted(rows: pd.DataFrame) -> pd.DataFrame:
-        value = byte_probabilities(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy(), short)
+        value = byte_probabilities(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy(), short,
+                                   weights)
         return pd.DataFrame({"is_word": False, "key": rows["key"], "value": value,
                              "chunks": rows["chunks"]})
 
