@@ -6,9 +6,10 @@ Tables are stored as ``<folder>/<name>.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow.llm import (byte_model, decontaminate, licences, main_text, mixing, near_duplicates,
-                          quality, url_rules, warc)
+                          neighbours, quality, url_rules, warc, whitening)
 from tierflow.llm.common import read_tables
 from tierflow.session import new_run_root
 
@@ -64,3 +65,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts, score and verdict of every document."""
     return quality.document_quality(*read_tables(spark, folder, ["documents", "labels"])).drop("text_hash")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding."""
+    return whitening.whiten(*read_tables(spark, folder, ["embeddings"]))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return neighbours.nearest(*read_tables(spark, folder, ["embeddings"]), F.col("vec_id") % 50 == 0)
