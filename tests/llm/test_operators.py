@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,7 +152,9 @@ def test_mix_reaches_targets(spark):
 
 def test_byte_model_is_a_distribution_and_learns(spark):
     group = np.array([int.from_bytes(b"abcde" + bytes([b]), "big") for b in range(256)], np.uint64)
-    p = byte_model.byte_probabilities(group, np.arange(256) % 3, np.ones((256, 256)))
+    cells = np.arange(1, 256) | int.from_bytes(b"ab", "big") << 8
+    short = byte_model.short_contexts(pd.DataFrame({"cell": cells, "ones": 3.0, "zeros": 5.0, "code": -9.0}))
+    p = byte_model.byte_probabilities(group, np.arange(256) % 3, short)
     assert math.isclose((10**p).sum(), 1)
     docs = spark.createDataFrame([(i, prose(400, i), "en", "s", 0) for i in range(60)] + [
         (60, None, "en", "s", 0), (61, "", "en", "s", 0)], DOCS)

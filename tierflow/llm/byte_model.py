@@ -8,14 +8,15 @@ estimates of all depths by how well they coded the training texts.  The score
 of a text is the sum of the log probabilities of its bytes.
 
 Neither the counts nor the finished model ever have to fit into one place.
-The documents are dealt into chunks of bounded size.  A chunk asks for the
-distinct byte groups and words it contains; the counts are summed over the
-corpus, turned into probabilities separately for each pair of preceding bytes,
-and sent back to the chunks that asked.
+The documents are dealt into chunks of bounded size.  A chunk sends the distinct
+byte groups and words it contains, with their training counts, as packed sorted
+arrays: one for each range, which is a share of all triples of preceding bytes (or
+of all words).  A range sums the counts up, turns them into probabilities, and sends
+these back to each chunk in the order of its array.
 
-Contexts of two and more bytes are weighted separately for each pair of
-preceding bytes.  How well they coded the training texts is summed up first, as
-the weights of the contexts of one byte and of none depend on it.
+Contexts of three and more bytes belong to one range.  Shorter ones are weighted
+on the driver from sums of a size that doesn't depend on the texts: there are at most
+256 x 256 pairs of bytes with 255 decisions each.
 
 Defined cases: a NULL or empty text consists of its end only; repeated rows are
 scored and learned like any others; with no training text, all bytes are
@@ -28,9 +29,11 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +42,32 @@ from tierflow.llm.common import stored
 
 #: With the byte itself, the longest context fills a 64-bit key.
 DEPTH = 7
+#: Contexts of up to so many bytes are weighted on the driver.
+SHORT = 2
 #: Text bytes per chunk, and documents' bytes handled at once inside it.
-CHUNK_BYTES, PART_BYTES = 16 << 20, 2 << 20
+CHUNK_BYTES, PART_BYTES = 24 << 20, 2 << 20
+#: Byte groups whose probabilities are computed at once.
+BLOCK_GROUPS = 1 << 18
 END = b"\n"
+PIECES = "chunk int, span int, is_word boolean, size bigint, keys binary, n binary"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """A compressed array: first all lowest bytes, then the next ones, and so on."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def _distinct(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array and how often each occurs."""
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+    return ordered[starts], np.diff(np.append(starts, len(ordered)))
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -71,11 +97,25 @@ def _parts(documents: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.nd
             size += len(texts[-1])
 
 
-def _requests(rows: pd.DataFrame) -> pd.DataFrame:
+def _pieces(chunk: int, keys: np.ndarray, n: np.ndarray, is_word: bool, spans: int) -> pd.DataFrame:
+    """Sorted keys and their counts, cut by the range they belong to."""
+    part = keys if is_word else (keys >> np.uint64(8 * (DEPTH - SHORT))) * np.uint64(0x9E3779B1) >> np.uint64(8)
+    span = (part % np.uint64(spans)).astype(np.uint16)
+    order = np.argsort(span, kind="stable")
+    ends = np.cumsum(np.bincount(span, minlength=spans))
+    rows = []
+    for i, (start, end) in enumerate(zip(np.append(0, ends), ends)):
+        if end > start:
+            mine = keys[order[start:end]]
+            rows.append((chunk, i, is_word, end - start, _pack(np.diff(mine, prepend=np.uint64(0))),
+                         _pack(n[order[start:end]].astype(np.uint32))))
+    return pd.DataFrame(rows, columns=["chunk", "span", "is_word", "size", "keys", "n"])
+
+
+def _requests(rows: pd.DataFrame, spans: int) -> pd.DataFrame:
     """The distinct words and byte groups of a chunk with their training counts."""
     held_out = rows["held_out"].to_numpy()
     seen: Counter[bytes] = Counter()
-    group, n = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def counted(texts: pd.Series, test: bool) -> Iterator[list[bytes]]:
         for text in texts:
@@ -83,22 +123,38 @@ def _requests(rows: pd.DataFrame) -> pd.DataFrame:
             seen.update(dict.fromkeys([*document, END], 0) if test else [*document, END])
             yield document
 
+    found = []
     for test in (False, True):
-        for more, _ in _parts(counted(rows["text"][held_out == test], test)):
-            # Merged part by part, so that only distinct groups take memory.
-            more, times = np.unique(more, return_counts=True)
-            group = np.concatenate([group, more])
-            n = np.concatenate([n, (times * (not test)).astype(np.int32)])
-            order = np.argsort(group, kind="stable")
-            group, n = group[order], n[order]
-            del order, more, times
-            starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-            group, n = group[starts], np.add.reduceat(n, starts)
-    return pd.DataFrame({
-        "chunk": rows["chunk"].iloc[0], "is_word": np.arange(len(seen) + len(group)) < len(seen),
-        "key": np.concatenate([np.array([xxhash.xxh64_intdigest(w) for w in seen], np.uint64),
-                               group]).view(np.int64),
-        "n": np.concatenate([np.array(list(seen.values()), np.int64), n.astype(np.int64)])})
+        texts = rows["text"][held_out == test]
+        groups, filled = np.empty(sum(len((t or "").encode()) + 1 for t in texts), np.uint64), 0
+        for more, _ in _parts(counted(texts, test)):
+            groups[filled:filled + len(more)] = more
+            filled += len(more)
+        groups = groups[:filled]
+        groups.sort()
+        found.append(_distinct(groups))
+        del groups
+    (trained, times), (tested, _) = found
+    keys = _distinct(np.sort(np.concatenate([trained, tested])))[0]
+    n = np.zeros(len(keys), np.int64)
+    n[np.searchsorted(keys, trained)] = times
+    words = np.array([xxhash.xxh64_intdigest(w) for w in seen], np.uint64)
+    order = np.argsort(words)
+    chunk = rows["chunk"].iloc[0]
+    return pd.concat([_pieces(chunk, keys, n, False, spans), _pieces(
+        chunk, words[order], np.array(list(seen.values()), np.int64)[order], True, spans)])
+
+
+def _merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of a range, their counts in all chunks, and where each chunk's
+    keys stand among them."""
+    pieces = [np.cumsum(_unpack(k, size, np.uint64)) for k, size in zip(rows["keys"], rows["size"])]
+    keys = _distinct(np.sort(np.concatenate(pieces)))[0]
+    n, places = np.zeros(len(keys), np.int64), []
+    for piece, times, size in zip(pieces, rows["n"], rows["size"]):
+        places.append(np.searchsorted(keys, piece).astype(np.int32))
+        n[places[-1]] += _unpack(times, size, np.uint32)
+    return keys, n, places
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -113,132 +169,208 @@ def _alone(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
             - _log_gamma(ones + zeros + 1.0))
 
 
-def _weighted(group: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each of the eight decisions: its number in every group, the probability by
-    contexts of two and more bytes, whether the last two bytes were seen, and for
-    each context of two bytes a group that has it and the log probability of its
-    training decisions."""
-    byte = group & np.uint64(255)
-    levels = []
-    for depth in range(DEPTH, 1, -1):
-        key = (group >> np.uint64(8 * (DEPTH - depth) + 8) << np.uint64(8)) | byte
-        order = np.argsort(key)
-        levels.append((order, key[order]))
-    for bit in range(8):
-        one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-        p = seen = below = code = None
-        for order, key in levels:  # in this order, groups of one context stand together
-            context = key >> np.uint64(8 - bit)
-            starts = np.append(True, context[1:] != context[:-1])
-            node = np.empty(len(group), np.int64)
-            node[order] = np.cumsum(starts) - 1
-            ones, zeros = np.bincount(node, n * one), np.bincount(node, n * ~one)
-            both, alone = ones + zeros, _alone(ones, zeros)
-            estimate = (np.where(one, ones[node], zeros[node]) + 0.5) / (both[node] + 1)
-            if p is None:
-                code, p = alone, estimate
-            else:
-                code = np.logaddexp(alone, np.bincount(node[below], code, len(both))) - math.log(2)
-                weight = np.exp(alone - code)[node] / 2
-                p = np.where(seen, weight * estimate + (1 - weight) * p, estimate)
-            below, seen = order[starts], both[node] > 0
-        yield (1 << bit) | (byte >> np.uint64(8 - bit)).astype(int), one, p, seen, below, code
-
-
-def _short_counts(short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each decision (column) was one and zero after every single byte (row)."""
-    ones, zeros = np.zeros((256, 256)), np.zeros((256, 256))
-    for bit in range(8):
-        halves = short.reshape(256, 1 << bit, 2, -1).sum(axis=3)
-        zeros[:, 1 << bit:2 << bit], ones[:, 1 << bit:2 << bit] = halves[:, :, 0], halves[:, :, 1]
-    return ones, zeros
-
-
-def short_weights(short: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the contexts of one byte and of none, for each decision.
-
-    ``codes`` has the summed log probabilities by longer contexts.
-    """
-    ones, zeros = _short_counts(short)
-    alone = _alone(ones, zeros)
-    code = np.logaddexp(alone, codes) - math.log(2)
-    alone_any = _alone(ones.sum(axis=0), zeros.sum(axis=0))
-    code_any = np.logaddexp(alone_any, code.sum(axis=0)) - math.log(2)
-    return np.exp(alone - code) / 2, np.exp(alone_any - code_any) / 2
-
-
-def byte_probabilities(group: np.ndarray, n: np.ndarray, short: np.ndarray,
-                       weights: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+class Nodes(NamedTuple):
+    """One decision (or several) in all contexts of one length."""
+    of: np.ndarray  # node of each byte group
+    first: np.ndarray  # a byte group of each node
+    ones: np.ndarray
+    zeros: np.ndarray
+    weight: np.ndarray  # of the node's own estimate against those of longer contexts
+    code: np.ndarray  # log probability of its training decisions
+
+
+def _shorter(keys: np.ndarray) -> np.ndarray:
+    """Byte groups without their farthest byte."""
+    return (keys >> np.uint64(16) << np.uint64(8)) | (keys & np.uint64(255))
+
+
+def _blocks(keys: np.ndarray, n: np.ndarray) -> Iterator[tuple[slice, list, list]]:
+    """Runs of sorted byte groups that share no context longer than ``SHORT``: the distinct
+    groups and counts for each length of context, longest first, and for each length the
+    places of its groups among the next."""
+    near = keys >> np.uint64(8 * (DEPTH - SHORT))
+    edges = np.flatnonzero(near[1:] != near[:-1]) + 1
+    start = 0
+    while start < len(keys):
+        later = np.searchsorted(edges, start + BLOCK_GROUPS)
+        end = edges[later] if later < len(edges) else len(keys)
+        levels, up = [(keys[start:end], n[start:end])], []
+        for _ in range(DEPTH - SHORT - 1):
+            longer, times = levels[-1]
+            cut = _shorter(longer)
+            distinct = _distinct(np.sort(cut))[0]
+            up.append(np.searchsorted(distinct, cut))
+            levels.append((distinct, np.bincount(up[-1], times, len(distinct))))
+        yield slice(start, end), levels, up
+        start = end
+
+
+def _weighted(levels: list, up: list, bit: int) -> list[Nodes]:
+    """The nodes of one decision for each length of context, longest first."""
+    nodes = []
+    for depth, (keys, n) in enumerate(levels):
+        one = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+        path = keys >> np.uint64(8 - bit)
+        starts = np.append(True, path[1:] != path[:-1])
+        of, first = np.cumsum(starts) - 1, np.flatnonzero(starts)
+        both, ones = np.add.reduceat(n, first), np.add.reduceat(n * one, first)
+        alone = code = _alone(ones, both - ones)
+        weight = np.ones(len(first))
+        if depth:
+            below = nodes[-1]
+            code = np.logaddexp(alone, np.bincount(
+                of[up[depth - 1][below.first]], below.code, len(first))) - math.log(2)
+            weight = np.exp(alone - code) / 2
+        nodes.append(Nodes(of, first, ones, both - ones, weight, code))
+    return nodes
+
+
+def _cells(keys: np.ndarray, bit: int) -> np.ndarray:
+    """The ``SHORT`` nearest bytes and the number of the decision, for groups with one more byte."""
+    return (keys >> np.uint64(16)).astype(np.int64) << 8 | (1 << bit) | (
+        (keys & np.uint64(255)) >> np.uint64(8 - bit)).astype(np.int64)
+
+
+def _sums(rows: pd.DataFrame) -> pd.DataFrame:
+    """What shorter contexts need to know about a range: counts and log probabilities for
+    each of their decisions.  For words (cell -1): how many there are, and how many distinct."""
+    keys, n, _ = _merged(rows)
+    if rows["is_word"].iloc[0]:
+        return pd.DataFrame({"cell": [-1], "ones": [float(n.sum())], "zeros": [float((n > 0).sum())], "code": [0.0]})
+    found = []
+    for _, levels, up in _blocks(keys, n):
+        for bit in range(8):
+            top = _weighted(levels, up, bit)[-1]
+            found.append(pd.DataFrame({"cell": _cells(levels[-1][0][top.first], bit), "ones": top.ones,
+                                       "zeros": top.zeros, "code": top.code}))
+    sums = pd.concat(found).groupby("cell", as_index=False).sum()
+    return sums[sums["ones"] + sums["zeros"] > 0]
+
+
+class ShortContexts(NamedTuple):
+    """For each decision after up to ``SHORT`` bytes (``cell``): the probability of a one if no
+    longer context is known, and else the known part of it and the longer contexts' share."""
+    cell: np.ndarray
+    alone: np.ndarray
+    known: np.ndarray
+    share: np.ndarray
+
+
+def short_contexts(sums: pd.DataFrame) -> list[ShortContexts]:
+    """Weight the contexts of up to ``SHORT`` bytes, shortest first, from summed ``_sums``."""
+    levels = [sums.groupby("cell")[["ones", "zeros", "code"]].sum()]
+    codes = []
+    for depth in range(SHORT, -1, -1):
+        level = levels[-1]
+        alone = _alone(level["ones"], level["zeros"])
+        codes.append((alone, np.logaddexp(alone, level["code"]) - math.log(2)))
+        cell = level.index.to_numpy(np.int64)
+        levels.append(level.assign(code=codes[-1][1]).groupby(cell >> 16 << 8 | cell & 255).sum())
+    result = []
+    for level, (alone, code) in zip(levels[-2::-1], codes[::-1]):
+        cell = level.index.to_numpy(np.int64)
+        known, share = np.zeros(len(cell)), np.ones(len(cell))
+        if result:
+            above = result[-1]
+            at = np.searchsorted(above.cell, cell >> 16 << 8 | cell & 255)
+            known, share = above.known[at], above.share[at]
+        estimate = ((level["ones"] + 0.5) / (level["ones"] + level["zeros"] + 1)).to_numpy()
+        weight = (np.exp(alone - code) / 2).to_numpy()
+        result.append(ShortContexts(cell, known + share * estimate, known + share * weight * estimate,
+                                    share * (1 - weight)))
+    return result
+
+
+def byte_probabilities(keys: np.ndarray, n: np.ndarray, short: list[ShortContexts]) -> np.ndarray:
     """log10 probability of the last byte of every group after the bytes before it.
 
-    ``n`` are training counts.  ``short`` has the counts of every byte (column)
-    after every single byte (row), and ``weights`` come from ``short_weights``.  All
-    groups that share their two nearest bytes must be given together.
+    ``keys`` are sorted and distinct, ``n`` their training counts.  All groups that share their
+    ``SHORT + 1`` nearest bytes must be given together.
     """
-    weight_one, weight_any = weights or short_weights(short, np.zeros((256, 256)))
-    before = (group >> np.uint64(8 * DEPTH)).astype(int)
-    ones, zeros = _short_counts(short)
-    ones_any, zeros_any = ones.sum(axis=0), zeros.sum(axis=0)
-    total = np.zeros(len(group))
-    for decision, one, p, seen, _, _ in _weighted(group, n):
-        at = before, decision
-        for weight, o, z in ((weight_one[at], ones[at], zeros[at]),
-                             (weight_any[decision], ones_any[decision], zeros_any[decision])):
-            estimate = (np.where(one, o, z) + 0.5) / (o + z + 1)
-            p = np.where(seen, weight * estimate + (1 - weight) * p, estimate)
-            seen = o + z > 0
-        total += np.log10(p)
+    total = np.empty(len(keys))
+    for block, levels, up in _blocks(keys, n):
+        product = np.ones(block.stop - block.start)
+        for bit in range(8):
+            nodes = _weighted(levels, up, bit)
+            cell = _cells(levels[-1][0][nodes[-1].first], bit)
+            alone, known, share = np.full(len(cell), 0.5), np.full(len(cell), 0.5), np.zeros(len(cell))
+            for depth, context in enumerate(short):
+                mine = cell if depth == SHORT else (cell >> 8 * (SHORT - depth + 1) << 8) | cell & 255
+                if len(context.cell):
+                    at = np.minimum(np.searchsorted(context.cell, mine), len(context.cell) - 1)
+                    seen = context.cell[at] == mine
+                    alone = np.where(seen, context.alone[at], alone)
+                    known = np.where(seen, context.known[at], alone)
+                    share = np.where(seen, context.share[at], 0)
+            for depth in range(len(nodes) - 1, -1, -1):
+                node = nodes[depth]
+                if depth < len(nodes) - 1:
+                    above = nodes[depth + 1].of[up[depth][node.first]]
+                    alone, known, share = alone[above], known[above], share[above]
+                both = node.ones + node.zeros
+                estimate = (node.ones + 0.5) / (both + 1)
+                alone = np.where(both > 0, known + share * estimate, alone)
+                known = np.where(both > 0, known + share * node.weight * estimate, alone)
+                share = np.where(both > 0, share * (1 - node.weight), 0)
+            one = (levels[0][0] >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+            product *= np.where(one, alone[nodes[0].of], 1 - alone[nodes[0].of])
+        total[block] = np.log10(product)
     return total
 
 
-def _codes(rows: pd.DataFrame) -> pd.DataFrame:
-    """Log probability of the training decisions after one pair of bytes."""
-    group = rows["key"].to_numpy().view(np.uint64)
-    found = [(decision[below], code) for decision, _, _, _, below, code in _weighted(group, rows["n"].to_numpy())]
-    decision, code = map(np.concatenate, zip(*found))
-    return pd.DataFrame({"before": int(group[0] >> np.uint64(8 * DEPTH)), "decision": decision, "code": code})
+def _answers(rows: pd.DataFrame, short: list[ShortContexts]) -> pd.DataFrame:
+    """For each chunk that asked: the probabilities of its byte groups, or the counts of its words."""
+    keys, n, places = _merged(rows)
+    value = n if rows["is_word"].iloc[0] else byte_probabilities(keys, n, short).astype(np.float32)
+    return rows.assign(n=[_pack(value[at]) for at in places])
 
 
-class _WordValues(dict):
-    """Value of each word, looked up by its hash the first time."""
+class _WordCounts(dict):
+    """Training count of each word, looked up by its hash the first time."""
 
-    def __init__(self, of_hash: dict[int, float]) -> None:
+    def __init__(self, of_hash: dict[int, int]) -> None:
         super().__init__()
         self.of_hash = of_hash
 
-    def __missing__(self, word: bytes) -> float:
-        self[word] = value = self.of_hash[xxhash.xxh64_intdigest(word)]
-        return value
+    def __missing__(self, word: bytes) -> int:
+        self[word] = count = self.of_hash[xxhash.xxh64_intdigest(word)]
+        return count
 
 
 def _scores(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """Score the documents of one chunk with the answers to its requests."""
-    is_word = answers["is_word"].to_numpy(bool)
-    key, value = answers["key"].to_numpy().view(np.uint64), answers["value"].to_numpy()
-    of_hash = dict(zip(key[is_word].tolist(), value[is_word].tolist()))
-    key, value = key[~is_word], value[~is_word]
-    order = np.argsort(key)
-    key, value = key[order], value[order]
+    of_hash, pieces = {}, []
+    for is_word, size, keys, n in answers[["is_word", "size", "keys", "n"]].itertuples(index=False):
+        keys = np.cumsum(_unpack(keys, size, np.uint64))
+        if is_word:
+            of_hash.update(zip(keys.tolist(), _unpack(n, size, np.int64).tolist()))
+        else:
+            pieces.append((keys, _unpack(n, size, np.float32)))
+    key = np.sort(np.concatenate([keys for keys, _ in pieces]))
+    value = np.empty(len(key), np.float32)
+    for keys, part in pieces:
+        value[np.searchsorted(key, keys)] = part
+    del pieces
     # Most groups are found at their hashed place; the others by binary search.
-    bits = max(10, int(len(key)).bit_length() + 2)
+    bits = max(10, int(len(key)).bit_length() + 1)
     hashed = lambda g: (g * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
     places = np.zeros(1 << bits, np.int32)
     places[hashed(key)] = np.arange(len(key))
-    of_word = _WordValues(of_hash)
+    count = _WordCounts(of_hash)
     words, scores = [], [np.zeros(0)]
 
-    def valued() -> Iterator[list[bytes]]:
+    def counted() -> Iterator[list[bytes]]:
         for text in rows["text"]:
             document = _tokens(text)
-            values = [of_word[word] for word in [*document, END]]
-            words.append((len(values), sum(v > 0 for v in values), math.fsum(values)))
+            counts = np.array([count[word] for word in [*document, END]])
+            words.append((len(counts), (counts > 0).sum(), np.log10(counts + 0.5).sum()))
             yield document
 
-    for group, lengths in _parts(valued()):
+    for group, lengths in _parts(counted()):
         at = places[hashed(group)]
         missed = np.flatnonzero(key[at] != group)
         at[missed] = np.searchsorted(key, group[missed])
-        scores.append(np.add.reduceat(value[at], np.cumsum(lengths) - lengths))
+        scores.append(np.add.reduceat(value[at].astype(float), np.cumsum(lengths) - lengths))
     n_tokens, n_known, word_score = zip(*words)
     return pd.DataFrame({
         "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": n_tokens,
@@ -254,40 +386,17 @@ def text_scores(docs: DataFrame) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = int(size // CHUNK_BYTES) + 1
+    spans = min(chunks, 1 << 16)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"))
-    counts = stored(texts.groupBy("chunk").applyInPandas(
-        _requests, "chunk int, is_word boolean, key bigint, n bigint").groupBy("is_word", "key").agg(
-        F.sum("n").alias("n"), F.collect_list("chunk").alias("chunks")), "model-counts")
-
-    learned, distinct = counts.filter("is_word and n > 0").agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    groups = counts.filter("not is_word").withColumn("near", F.shiftrightunsigned("key", 8 * (DEPTH - 1)))
-    # At most 256 x 256 counts.
-    after_one = groups.filter("n > 0").groupBy(
-        F.shiftright("near", 8).alias("before"), F.col("key").bitwiseAND(255).alias("byte")).agg(
-        F.sum("n").alias("n")).toPandas()
-    short = np.zeros((256, 256))
-    short[after_one["before"].to_numpy(int), after_one["byte"].to_numpy(int)] = after_one["n"]
-    summed = groups.filter("n > 0").select("near", "key", "n").groupBy("near").applyInPandas(
-        _codes, "before int, decision int, code double").groupBy("before", "decision").agg(
-        F.sum("code").alias("code")).toPandas()
-    codes = np.zeros((256, 256))
-    codes[summed["before"].to_numpy(int), summed["decision"].to_numpy(int)] = summed["code"]
-    weights = short_weights(short, codes)
-
-    def weighted(rows: pd.DataFrame) -> pd.DataFrame:
-        value = byte_probabilities(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy(), short,
-                                   weights)
-        return pd.DataFrame({"is_word": False, "key": rows["key"], "value": value,
-                             "chunks": rows["chunks"]})
-
-    values = groups.groupBy("near").applyInPandas(
-        weighted, "is_word boolean, key bigint, value double, chunks array<int>")
-    values = values.unionByName(counts.filter("is_word").select(
-        "is_word", "key", F.log10(F.col("n") + 0.5).alias("value"), "chunks"))
-    answers = values.select("is_word", "key", "value", F.explode("chunks").alias("chunk"))
+    pieces = stored(texts.groupBy("chunk").applyInPandas(lambda rows: _requests(rows, spans), PIECES), "byte-groups")
+    ranges = pieces.groupBy("is_word", "span")
+    sums = ranges.applyInPandas(_sums, "cell bigint, ones double, zeros double, code double").groupBy("cell").agg(
+        *[F.sum(c).alias(c) for c in ("ones", "zeros", "code")]).toPandas()
+    learned, distinct = sums.loc[sums["cell"] < 0, ["ones", "zeros"]].sum().astype(int).tolist()
+    short = short_contexts(sums[sums["cell"] >= 0])
+    answers = ranges.applyInPandas(lambda rows: _answers(rows, short), PIECES)
     scored = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
         _scores, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
                  "word_score double, score double")

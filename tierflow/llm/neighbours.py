@@ -86,7 +86,7 @@ def search(queries: pd.DataFrame, batches: Iterator[pd.DataFrame], k: int) -> It
             continue
         vectors, ids = matrix(batch["embedding"]), batch["vec_id"].to_numpy()
         codes, factor, error = encode(vectors / np.linalg.norm(vectors, axis=1)[:, None], turn)
-        columns = np.ascontiguousarray(codes.T)
+        columns = np.ascontiguousarray(codes.T, dtype=np.intp)  # indices that numpy need not convert
         for start in range(0, len(own), BLOCK_QUERIES):
             tables = byte_tables(turned[start:start + BLOCK_QUERIES])
             for q, table in enumerate(tables, start):
