@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -337,6 +337,31 @@ class _WordCounts(dict):
         return count
 
 
+def _finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that finds the places of values in sorted keys.
+
+    Most are found at one of two hashed places, which is faster than binary search.
+    """
+    bits = max(10, int(len(keys)).bit_length())
+    hashes = [lambda g, factor=np.uint64(f): (g * factor) >> np.uint64(64 - bits)
+              for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
+    tables, left = [], np.arange(len(keys), dtype=np.int32)
+    for hashed in hashes:
+        tables.append(np.zeros(1 << bits, np.int32))
+        tables[-1][hashed(keys[left])] = left
+        left = left[tables[-1][hashed(keys[left])] != left]
+
+    def find(values: np.ndarray) -> np.ndarray:
+        at = tables[0][hashes[0](values)]
+        missed = np.flatnonzero(keys[at] != values)
+        at[missed] = tables[1][hashes[1](values[missed])]
+        missed = missed[keys[at[missed]] != values[missed]]
+        at[missed] = np.searchsorted(keys, values[missed])
+        return at
+
+    return find
+
+
 def _scores(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """Score the documents of one chunk with the answers to its requests."""
     of_hash, pieces = {}, []
@@ -351,11 +376,7 @@ def _scores(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     for keys, part in pieces:
         value[np.searchsorted(key, keys)] = part
     del pieces
-    # Most groups are found at their hashed place; the others by binary search.
-    bits = max(10, int(len(key)).bit_length() + 1)
-    hashed = lambda g: (g * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
-    places = np.zeros(1 << bits, np.int32)
-    places[hashed(key)] = np.arange(len(key))
+    find = _finder(key)
     count = _WordCounts(of_hash)
     words, scores = [], [np.zeros(0)]
 
@@ -367,10 +388,7 @@ def _scores(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
             yield document
 
     for group, lengths in _parts(counted()):
-        at = places[hashed(group)]
-        missed = np.flatnonzero(key[at] != group)
-        at[missed] = np.searchsorted(key, group[missed])
-        scores.append(np.add.reduceat(value[at].astype(float), np.cumsum(lengths) - lengths))
+        scores.append(np.add.reduceat(value[find(group)].astype(float), np.cumsum(lengths) - lengths))
     n_tokens, n_known, word_score = zip(*words)
     return pd.DataFrame({
         "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": n_tokens,
