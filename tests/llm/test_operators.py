@@ -201,6 +201,13 @@ def test_byte_model_weights_contexts_of_up_to_seven_bytes(spark):
                     p = estimate if p is None else weight[node] * estimate + (1 - weight[node]) * p
             score += math.log10(p or 0.5)
         assert math.isclose(rows[i].score, score, rel_tol=1e-6)
+    known = Counter(w for i, r in rows.items() if not r.held_out for w in [*words(texts[i]), "\n"])
+    total = sum(known.values())
+    for i, text in texts.items():
+        tokens = [*words(text), "\n"]
+        base = sum(math.log10((known[w] + 0.5) / (total + 0.5 * (len(known) + 1))) for w in tokens)
+        assert rows[i][2:5] == (len(tokens), sum(known[w] > 0 for w in tokens), total)
+        assert math.isclose(rows[i].base_score, base)
 
 
 def test_url_rules(spark):

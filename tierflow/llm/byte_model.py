@@ -8,11 +8,12 @@ estimates of all depths by how well they coded the training texts.  The score
 of a text is the sum of the log probabilities of its bytes.
 
 Neither the counts nor the finished model ever have to fit into one place.
-The documents are dealt into chunks of bounded size.  A chunk sends the distinct
+Each task cuts its documents into chunks of bounded size.  A chunk sends the distinct
 byte groups and words it contains, with their training counts, as packed sorted
 arrays: one for each range, which is a share of all triples of preceding bytes (or
 of all words).  A range sums the counts up, turns them into probabilities, and sends
-these back to each chunk in the order of its array.
+these back to each chunk in the order of its array.  Until then, the chunk's documents
+wait in compressed form.
 
 Contexts of three and more bytes belong to one range.  Shorter ones are weighted
 on the driver from sums of a size that doesn't depend on the texts: there are at most
@@ -26,7 +27,7 @@ equally likely.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -35,6 +36,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,10 @@ CHUNK_BYTES, PART_BYTES = 24 << 20, 2 << 20
 #: Byte groups whose probabilities are computed at once.
 BLOCK_GROUPS = 1 << 18
 END = b"\n"
-PIECES = "chunk int, span int, is_word boolean, size bigint, keys binary, n binary"
+#: Arrays of a chunk for each range; its documents have the range -1.
+PIECES = "chunk bigint, span int, is_word boolean, size bigint, keys binary, n binary"
+#: Probabilities (log10) travel as multiples of this.
+STEP = 2.0 ** -20
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -97,23 +102,46 @@ def _parts(documents: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.nd
             size += len(texts[-1])
 
 
-def _pieces(chunk: int, keys: np.ndarray, n: np.ndarray, is_word: bool, spans: int) -> pd.DataFrame:
-    """Sorted keys and their counts, cut by the range they belong to."""
+def _spans(keys: np.ndarray, is_word: bool, spans: int) -> np.ndarray:
+    """The range that each key belongs to."""
     part = keys if is_word else (keys >> np.uint64(8 * (DEPTH - SHORT))) * np.uint64(0x9E3779B1) >> np.uint64(8)
-    span = (part % np.uint64(spans)).astype(np.uint16)
+    return (part % np.uint64(spans)).astype(np.uint16)
+
+
+def _pieces(chunk: int, keys: np.ndarray, n: np.ndarray, is_word: bool, spans: int) -> Iterator[tuple]:
+    """Sorted keys and their counts, cut by range."""
+    span = _spans(keys, is_word, spans)
     order = np.argsort(span, kind="stable")
     ends = np.cumsum(np.bincount(span, minlength=spans))
-    rows = []
     for i, (start, end) in enumerate(zip(np.append(0, ends), ends)):
         if end > start:
             mine = keys[order[start:end]]
-            rows.append((chunk, i, is_word, end - start, _pack(np.diff(mine, prepend=np.uint64(0))),
-                         _pack(n[order[start:end]].astype(np.uint32))))
-    return pd.DataFrame(rows, columns=["chunk", "span", "is_word", "size", "keys", "n"])
+            yield (chunk, i, is_word, end - start, _pack(np.diff(mine, prepend=np.uint64(0))),
+                   _pack(n[order[start:end]].astype(np.uint32)))
+
+
+def _word_keys(words: Iterable[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
 
 
-def _requests(rows: pd.DataFrame, spans: int) -> pd.DataFrame:
-    """The distinct words and byte groups of a chunk with their training counts."""
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """The rows of a task in runs of about ``CHUNK_BYTES``, each with a number of its own."""
+    task, size, current, waiting = TaskContext.get().partitionId() << 32, 0, 0, []
+    for batch in batches:
+        ends = size + np.cumsum([len(t or "") for t in batch["text"]], dtype=np.int64)
+        for number, rows in batch.groupby(ends // CHUNK_BYTES):
+            if number != current and waiting:
+                yield task + current, pd.concat(waiting, ignore_index=True)
+                waiting = []
+            current = number
+            waiting.append(rows)
+        size = ends[-1] if len(ends) else size
+    if waiting:
+        yield task + current, pd.concat(waiting, ignore_index=True)
+
+
+def _requests(chunk: int, rows: pd.DataFrame, spans: int) -> pd.DataFrame:
+    """The distinct words and byte groups of a chunk with their training counts, and its documents."""
     held_out = rows["held_out"].to_numpy()
     seen: Counter[bytes] = Counter()
 
@@ -138,11 +166,17 @@ def _requests(rows: pd.DataFrame, spans: int) -> pd.DataFrame:
     keys = _distinct(np.sort(np.concatenate([trained, tested])))[0]
     n = np.zeros(len(keys), np.int64)
     n[np.searchsorted(keys, trained)] = times
-    words = np.array([xxhash.xxh64_intdigest(w) for w in seen], np.uint64)
+    words = _word_keys(seen)
     order = np.argsort(words)
-    chunk = rows["chunk"].iloc[0]
-    return pd.concat([_pieces(chunk, keys, n, False, spans), _pieces(
-        chunk, words[order], np.array(list(seen.values()), np.int64)[order], True, spans)])
+    documents = pa.BufferOutputStream()
+    table = pa.Table.from_pandas(rows, preserve_index=False)
+    with pa.ipc.new_stream(documents, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return pd.DataFrame([
+        (chunk, -1, False, len(rows), documents.getvalue().to_pybytes(), b""),
+        *_pieces(chunk, keys, n, False, spans),
+        *_pieces(chunk, words[order], np.array(list(seen.values()), np.int64)[order], True, spans)],
+        columns=["chunk", "span", "is_word", "size", "keys", "n"])
 
 
 def _merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -319,24 +353,15 @@ def byte_probabilities(keys: np.ndarray, n: np.ndarray, short: list[ShortContext
 
 
 def _answers(rows: pd.DataFrame, short: list[ShortContexts]) -> pd.DataFrame:
-    """For each chunk that asked: the probabilities of its byte groups, or the counts of its words."""
+    """For each chunk that asked: the probabilities of its byte groups, or the counts of its words
+    (without the words, which the chunk has)."""
     keys, n, places = _merged(rows)
-    value = n if rows["is_word"].iloc[0] else byte_probabilities(keys, n, short).astype(np.float32)
+    if rows["is_word"].iloc[0]:
+        return rows.assign(keys=b"", n=[_pack(n[at]) for at in places])
+    value = np.round(byte_probabilities(keys, n, short) / -STEP).astype(np.uint32)
     return rows.assign(n=[_pack(value[at]) for at in places])
 
 
-class _WordCounts(dict):
-    """Training count of each word, looked up by its hash the first time."""
-
-    def __init__(self, of_hash: dict[int, int]) -> None:
-        super().__init__()
-        self.of_hash = of_hash
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = count = self.of_hash[xxhash.xxh64_intdigest(word)]
-        return count
-
-
 def _finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function that finds the places of values in sorted keys.
 
@@ -362,37 +387,41 @@ def _finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return find
 
 
-def _scores(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+def _scores(answers: pd.DataFrame, spans: int) -> pd.DataFrame:
     """Score the documents of one chunk with the answers to its requests."""
-    of_hash, pieces = {}, []
-    for is_word, size, keys, n in answers[["is_word", "size", "keys", "n"]].itertuples(index=False):
-        keys = np.cumsum(_unpack(keys, size, np.uint64))
-        if is_word:
-            of_hash.update(zip(keys.tolist(), _unpack(n, size, np.int64).tolist()))
-        else:
-            pieces.append((keys, _unpack(n, size, np.float32)))
-    key = np.sort(np.concatenate([keys for keys, _ in pieces]))
-    value = np.empty(len(key), np.float32)
-    for keys, part in pieces:
-        value[np.searchsorted(key, keys)] = part
+    answers = answers.sort_values("span")
+    documents = answers[answers["span"] < 0]["keys"].iloc[0]
+    rows = pa.ipc.open_stream(documents).read_pandas()
+    groups, asked = (answers[(answers["span"] >= 0) & (answers["is_word"] == w)] for w in (False, True))
+    pieces = [np.cumsum(_unpack(k, size, np.uint64)) for k, size in zip(groups["keys"], groups["size"])]
+    key = np.sort(np.concatenate(pieces))
+    value = np.empty(len(key), np.uint32)
+    for piece, n in zip(pieces, groups["n"]):
+        value[np.searchsorted(key, piece)] = _unpack(n, len(piece), np.uint32)
     del pieces
     find = _finder(key)
-    count = _WordCounts(of_hash)
-    words, scores = [], [np.zeros(0)]
+    number: defaultdict[bytes, int] = defaultdict()
+    number.default_factory = number.__len__  # words are numbered as they come
+    words, scores = [], []
 
-    def counted() -> Iterator[list[bytes]]:
+    def numbered() -> Iterator[list[bytes]]:
         for text in rows["text"]:
             document = _tokens(text)
-            counts = np.array([count[word] for word in [*document, END]])
-            words.append((len(counts), (counts > 0).sum(), np.log10(counts + 0.5).sum()))
+            words.append(np.array([number[word] for word in [*document, END]], np.int32))
             yield document
 
-    for group, lengths in _parts(counted()):
-        scores.append(np.add.reduceat(value[find(group)].astype(float), np.cumsum(lengths) - lengths))
-    n_tokens, n_known, word_score = zip(*words)
+    for group, lengths in _parts(numbered()):
+        scores.append(np.add.reduceat(value[find(group)], np.cumsum(lengths) - lengths, dtype=np.int64))
+    hashes = _word_keys(number)
+    count = np.empty(len(hashes), np.int64)
+    count[np.lexsort((hashes, _spans(hashes, True, spans)))] = np.concatenate(
+        [_unpack(n, size, np.int64) for n, size in zip(asked["n"], asked["size"])])
+    n_tokens = np.array([len(w) for w in words])
+    starts, used = np.cumsum(n_tokens) - n_tokens, count[np.concatenate(words)]
     return pd.DataFrame({
         "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": n_tokens,
-        "n_known": n_known, "word_score": word_score, "score": np.concatenate(scores)})
+        "n_known": np.add.reduceat(used > 0, starts, dtype=np.int64),
+        "word_score": np.add.reduceat(np.log10(used + 0.5), starts), "score": np.concatenate(scores) * -STEP})
 
 
 def text_scores(docs: DataFrame) -> DataFrame:
@@ -403,21 +432,25 @@ def text_scores(docs: DataFrame) -> DataFrame:
     scored, but nothing is learned from them.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = int(size // CHUNK_BYTES) + 1
-    spans = min(chunks, 1 << 16)
+    spans = min(int(size // CHUNK_BYTES) + 1, 1 << 16)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
-    texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"))
-    pieces = stored(texts.groupBy("chunk").applyInPandas(lambda rows: _requests(rows, spans), PIECES), "byte-groups")
-    ranges = pieces.groupBy("is_word", "span")
+    texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+
+    def requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk, rows in _chunks(batches):
+            yield _requests(chunk, rows, spans)
+
+    pieces = stored(texts.mapInPandas(requests, PIECES), "byte-groups")
+    documents = pieces.filter("span < 0")
+    ranges = pieces.filter("span >= 0").groupBy("is_word", "span")
     sums = ranges.applyInPandas(_sums, "cell bigint, ones double, zeros double, code double").groupBy("cell").agg(
         *[F.sum(c).alias(c) for c in ("ones", "zeros", "code")]).toPandas()
     learned, distinct = sums.loc[sums["cell"] < 0, ["ones", "zeros"]].sum().astype(int).tolist()
     short = short_contexts(sums[sums["cell"] >= 0])
     answers = ranges.applyInPandas(lambda rows: _answers(rows, short), PIECES)
-    scored = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
-        _scores, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
-                 "word_score double, score double")
+    scored = documents.unionByName(answers).groupBy("chunk").applyInPandas(
+        lambda rows: _scores(rows, spans), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+        "held_out boolean, n_tokens bigint, n_known bigint, word_score double, score double")
     scale = math.log10(learned + 0.5 * (distinct + 1))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known",
                          F.lit(learned).cast("long").alias("train_tokens"),
