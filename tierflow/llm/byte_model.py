@@ -29,7 +29,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +47,7 @@ DEPTH = 7
 #: Contexts of up to so many bytes are weighted on the driver.
 SHORT = 2
 #: Text bytes per chunk, and documents' bytes handled at once inside it.
-CHUNK_BYTES, PART_BYTES = 24 << 20, 2 << 20
+CHUNK_BYTES, PART_BYTES = 32 << 20, 2 << 20
 #: Byte groups whose probabilities are computed at once.
 BLOCK_GROUPS = 1 << 18
 END = b"\n"
@@ -124,26 +124,36 @@ def _word_keys(words: Iterable[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
-    """The rows of a task in runs of about ``CHUNK_BYTES``, each with a number of its own."""
-    task, size, current, waiting = TaskContext.get().partitionId() << 32, 0, 0, []
+def _numbered(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """The rows of a task with the number of the chunk they belong to."""
+    task, size = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        ends = size + np.cumsum([len(t or "") for t in batch["text"]], dtype=np.int64)
-        for number, rows in batch.groupby(ends // CHUNK_BYTES):
-            if number != current and waiting:
-                yield task + current, pd.concat(waiting, ignore_index=True)
-                waiting = []
-            current = number
-            waiting.append(rows)
-        size = ends[-1] if len(ends) else size
-    if waiting:
-        yield task + current, pd.concat(waiting, ignore_index=True)
-
-
-def _requests(chunk: int, rows: pd.DataFrame, spans: int) -> pd.DataFrame:
+        if len(batch):
+            ends = size + np.cumsum([len(t or "") for t in batch["text"]], dtype=np.int64)
+            size = ends[-1]
+            for number, rows in batch.groupby(ends // CHUNK_BYTES):
+                yield task + number, rows
+
+
+def _packed_documents(rows: pd.DataFrame) -> bytes:
+    out, table = pa.BufferOutputStream(), pa.Table.from_pandas(rows, preserve_index=False)
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _documents(packed: bytes) -> pd.DataFrame:
+    """Documents that were packed in one or more parts."""
+    data, parts = pa.BufferReader(packed), []
+    while data.tell() < len(packed):
+        parts.append(pa.ipc.open_stream(data).read_pandas())
+    return pd.concat(parts, ignore_index=True)
+
+
+def _requests(chunk: int, parts: Iterable[pd.DataFrame], spans: int) -> pd.DataFrame:
     """The distinct words and byte groups of a chunk with their training counts, and its documents."""
-    held_out = rows["held_out"].to_numpy()
     seen: Counter[bytes] = Counter()
+    packed, size, found = [], 0, []
 
     def counted(texts: pd.Series, test: bool) -> Iterator[list[bytes]]:
         for text in texts:
@@ -151,30 +161,25 @@ def _requests(chunk: int, rows: pd.DataFrame, spans: int) -> pd.DataFrame:
             seen.update(dict.fromkeys([*document, END], 0) if test else [*document, END])
             yield document
 
-    found = []
-    for test in (False, True):
-        texts = rows["text"][held_out == test]
-        groups, filled = np.empty(sum(len((t or "").encode()) + 1 for t in texts), np.uint64), 0
-        for more, _ in _parts(counted(texts, test)):
-            groups[filled:filled + len(more)] = more
-            filled += len(more)
-        groups = groups[:filled]
-        groups.sort()
-        found.append(_distinct(groups))
-        del groups
-    (trained, times), (tested, _) = found
-    keys = _distinct(np.sort(np.concatenate([trained, tested])))[0]
-    n = np.zeros(len(keys), np.int64)
-    n[np.searchsorted(keys, trained)] = times
+    for rows in parts:
+        packed.append(_packed_documents(rows))
+        size += len(rows)
+        for test in (False, True):
+            for groups, _ in _parts(counted(rows["text"][rows["held_out"] == test], test)):
+                groups.sort()
+                distinct, times = _distinct(groups)
+                found.append((distinct, (times * (not test)).astype(np.uint32)))
+    keys = np.concatenate([groups for groups, _ in found])
+    keys.sort()
+    keys = _distinct(keys)[0]
+    n = np.zeros(len(keys), np.uint32)
+    for groups, times in found:
+        n[np.searchsorted(keys, groups)] += times
+    del found
     words = _word_keys(seen)
     order = np.argsort(words)
-    documents = pa.BufferOutputStream()
-    table = pa.Table.from_pandas(rows, preserve_index=False)
-    with pa.ipc.new_stream(documents, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(table)
     return pd.DataFrame([
-        (chunk, -1, False, len(rows), documents.getvalue().to_pybytes(), b""),
-        *_pieces(chunk, keys, n, False, spans),
+        (chunk, -1, False, size, b"".join(packed), b""), *_pieces(chunk, keys, n, False, spans),
         *_pieces(chunk, words[order], np.array(list(seen.values()), np.int64)[order], True, spans)],
         columns=["chunk", "span", "is_word", "size", "keys", "n"])
 
@@ -390,8 +395,7 @@ def _finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
 def _scores(answers: pd.DataFrame, spans: int) -> pd.DataFrame:
     """Score the documents of one chunk with the answers to its requests."""
     answers = answers.sort_values("span")
-    documents = answers[answers["span"] < 0]["keys"].iloc[0]
-    rows = pa.ipc.open_stream(documents).read_pandas()
+    rows = _documents(answers[answers["span"] < 0]["keys"].iloc[0])
     groups, asked = (answers[(answers["span"] >= 0) & (answers["is_word"] == w)] for w in (False, True))
     pieces = [np.cumsum(_unpack(k, size, np.uint64)) for k, size in zip(groups["keys"], groups["size"])]
     key = np.sort(np.concatenate(pieces))
@@ -434,11 +438,12 @@ def text_scores(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     spans = min(int(size // CHUNK_BYTES) + 1, 1 << 16)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
-    texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text",
+                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
 
     def requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk, rows in _chunks(batches):
-            yield _requests(chunk, rows, spans)
+        for chunk, parts in groupby(_numbered(batches), lambda part: part[0]):
+            yield _requests(chunk, (rows for _, rows in parts), spans)
 
     pieces = stored(texts.mapInPandas(requests, PIECES), "byte-groups")
     documents = pieces.filter("span < 0")
@@ -449,9 +454,10 @@ def text_scores(docs: DataFrame) -> DataFrame:
     short = short_contexts(sums[sums["cell"] >= 0])
     answers = ranges.applyInPandas(lambda rows: _answers(rows, short), PIECES)
     scored = documents.unionByName(answers).groupBy("chunk").applyInPandas(
-        lambda rows: _scores(rows, spans), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-        "held_out boolean, n_tokens bigint, n_known bigint, word_score double, score double")
+        lambda rows: _scores(rows, spans), "doc_id string, held_out boolean, n_tokens bigint, n_known bigint, "
+        "word_score double, score double")
     scale = math.log10(learned + 0.5 * (distinct + 1))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known",
+    doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    return scored.select(doc_id, "held_out", "n_tokens", "n_known",
                          F.lit(learned).cast("long").alias("train_tokens"),
                          (F.col("word_score") - F.col("n_tokens") * scale).alias("base_score"), "score")
