@@ -35,6 +35,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -47,12 +48,14 @@ DEPTH = 7
 #: Contexts of up to so many bytes are weighted on the driver.
 SHORT = 2
 #: Text bytes per chunk, and documents' bytes handled at once inside it.
-CHUNK_BYTES, PART_BYTES = 32 << 20, 2 << 20
+CHUNK_BYTES, PART_BYTES = 32 << 20, 1 << 20
 #: Byte groups whose probabilities are computed at once.
 BLOCK_GROUPS = 1 << 18
 END = b"\n"
 #: Arrays of a chunk for each range; its documents have the range -1.
 PIECES = "chunk bigint, span int, is_word boolean, size bigint, keys binary, n binary"
+ARROW_PIECES = pa.schema([("chunk", pa.int64()), ("span", pa.int32()), ("is_word", pa.bool_()),
+                          ("size", pa.int64()), ("keys", pa.binary()), ("n", pa.binary())])
 #: Probabilities (log10) travel as multiples of this.
 STEP = 2.0 ** -20
 
@@ -69,10 +72,27 @@ def _unpack(data: bytes, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
-def _distinct(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of a sorted array and how often each occurs."""
-    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
-    return ordered[starts], np.diff(np.append(starts, len(ordered)))
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Whether each value of a sorted array differs from the one before it."""
+    starts = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=starts[1:])
+    return starts
+
+
+def _distinct(arrays: list[np.ndarray]) -> np.ndarray:
+    """The distinct values of all arrays, sorted."""
+    values = np.concatenate(arrays)
+    values.sort()
+    return values[_starts(values)]
+
+
+def _summed(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several arrays of sorted keys with counts as one."""
+    keys = _distinct([part for part, _ in counted])
+    n = np.zeros(len(keys), np.uint32)
+    for part, times in counted:
+        n[np.searchsorted(keys, part)] += times
+    return keys, n
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -124,21 +144,21 @@ def _word_keys(words: Iterable[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
 
 
-def _numbered(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The rows of a task with the number of the chunk they belong to."""
     task, size = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        if len(batch):
-            ends = size + np.cumsum([len(t or "") for t in batch["text"]], dtype=np.int64)
-            size = ends[-1]
-            for number, rows in batch.groupby(ends // CHUNK_BYTES):
-                yield task + number, rows
+        ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+        size, number = (ends[-1] if len(ends) else size), ends // CHUNK_BYTES
+        starts = np.flatnonzero(_starts(number)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(ends)]):
+            yield task + int(number[start]), batch.slice(start, end - start)
 
 
-def _packed_documents(rows: pd.DataFrame) -> bytes:
-    out, table = pa.BufferOutputStream(), pa.Table.from_pandas(rows, preserve_index=False)
-    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_table(table)
+def _packed_documents(rows: pa.RecordBatch) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
     return out.getvalue().to_pybytes()
 
 
@@ -150,45 +170,44 @@ def _documents(packed: bytes) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True)
 
 
-def _requests(chunk: int, parts: Iterable[pd.DataFrame], spans: int) -> pd.DataFrame:
+def _requests(chunk: int, parts: Iterable[pa.RecordBatch], spans: int) -> pa.RecordBatch:
     """The distinct words and byte groups of a chunk with their training counts, and its documents."""
     seen: Counter[bytes] = Counter()
     packed, size, found = [], 0, []
 
-    def counted(texts: pd.Series, test: bool) -> Iterator[list[bytes]]:
-        for text in texts:
-            document = _tokens(text)
-            seen.update(dict.fromkeys([*document, END], 0) if test else [*document, END])
-            yield document
+    def counted(rows: pa.RecordBatch, test: bool) -> Iterator[list[bytes]]:
+        for text, held_out in zip(rows["text"], rows["held_out"].to_pylist()):
+            if held_out == test:
+                document = _tokens(text.as_py())
+                seen.update(dict.fromkeys([*document, END], 0) if test else [*document, END])
+                yield document
 
     for rows in parts:
         packed.append(_packed_documents(rows))
         size += len(rows)
         for test in (False, True):
-            for groups, _ in _parts(counted(rows["text"][rows["held_out"] == test], test)):
+            for groups, _ in _parts(counted(rows, test)):
                 groups.sort()
-                distinct, times = _distinct(groups)
-                found.append((distinct, (times * (not test)).astype(np.uint32)))
-    keys = np.concatenate([groups for groups, _ in found])
-    keys.sort()
-    keys = _distinct(keys)[0]
-    n = np.zeros(len(keys), np.uint32)
-    for groups, times in found:
-        n[np.searchsorted(keys, groups)] += times
+                first = np.flatnonzero(_starts(groups))
+                times = np.diff(np.append(first, len(groups))) * (not test)
+                found.append((groups[first], times.astype(np.uint32)))
+                if len(found) == 4:  # only distinct groups take memory
+                    found = [_summed(found)]
+    keys, n = _summed(found)
     del found
     words = _word_keys(seen)
     order = np.argsort(words)
-    return pd.DataFrame([
-        (chunk, -1, False, size, b"".join(packed), b""), *_pieces(chunk, keys, n, False, spans),
-        *_pieces(chunk, words[order], np.array(list(seen.values()), np.int64)[order], True, spans)],
-        columns=["chunk", "span", "is_word", "size", "keys", "n"])
+    pieces = [(chunk, -1, False, size, b"".join(packed), b""), *_pieces(chunk, keys, n, False, spans),
+              *_pieces(chunk, words[order], np.array(list(seen.values()), np.int64)[order], True, spans)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, field.type) for column, field in zip(zip(*pieces), ARROW_PIECES)], schema=ARROW_PIECES)
 
 
 def _merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct keys of a range, their counts in all chunks, and where each chunk's
     keys stand among them."""
     pieces = [np.cumsum(_unpack(k, size, np.uint64)) for k, size in zip(rows["keys"], rows["size"])]
-    keys = _distinct(np.sort(np.concatenate(pieces)))[0]
+    keys = _distinct(pieces)
     n, places = np.zeros(len(keys), np.int64), []
     for piece, times, size in zip(pieces, rows["n"], rows["size"]):
         places.append(np.searchsorted(keys, piece).astype(np.int32))
@@ -237,7 +256,7 @@ def _blocks(keys: np.ndarray, n: np.ndarray) -> Iterator[tuple[slice, list, list
         for _ in range(DEPTH - SHORT - 1):
             longer, times = levels[-1]
             cut = _shorter(longer)
-            distinct = _distinct(np.sort(cut))[0]
+            distinct = _distinct([cut])
             up.append(np.searchsorted(distinct, cut))
             levels.append((distinct, np.bincount(up[-1], times, len(distinct))))
         yield slice(start, end), levels, up
@@ -250,7 +269,7 @@ def _weighted(levels: list, up: list, bit: int) -> list[Nodes]:
     for depth, (keys, n) in enumerate(levels):
         one = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
         path = keys >> np.uint64(8 - bit)
-        starts = np.append(True, path[1:] != path[:-1])
+        starts = _starts(path)
         of, first = np.cumsum(starts) - 1, np.flatnonzero(starts)
         both, ones = np.add.reduceat(n, first), np.add.reduceat(n * one, first)
         alone = code = _alone(ones, both - ones)
@@ -441,11 +460,11 @@ def text_scores(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text",
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
 
-    def requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, parts in groupby(_numbered(batches), lambda part: part[0]):
             yield _requests(chunk, (rows for _, rows in parts), spans)
 
-    pieces = stored(texts.mapInPandas(requests, PIECES), "byte-groups")
+    pieces = stored(texts.mapInArrow(requests, PIECES), "byte-groups")
     documents = pieces.filter("span < 0")
     ranges = pieces.filter("span >= 0").groupBy("is_word", "span")
     sums = ranges.applyInPandas(_sums, "cell bigint, ones double, zeros double, code double").groupBy("cell").agg(
