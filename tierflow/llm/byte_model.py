@@ -377,13 +377,12 @@ def byte_probabilities(keys: np.ndarray, n: np.ndarray, short: list[ShortContext
 
 
 def _answers(rows: pd.DataFrame, short: list[ShortContexts]) -> pd.DataFrame:
-    """For each chunk that asked: the probabilities of its byte groups, or the counts of its words
-    (without the words, which the chunk has)."""
+    """For each chunk that asked: the probabilities of its byte groups, or the counts of its words.
+    The keys, which follow from the chunk's documents, don't travel back."""
     keys, n, places = _merged(rows)
-    if rows["is_word"].iloc[0]:
-        return rows.assign(keys=b"", n=[_pack(n[at]) for at in places])
-    value = np.round(byte_probabilities(keys, n, short) / -STEP).astype(np.uint32)
-    return rows.assign(n=[_pack(value[at]) for at in places])
+    if not rows["is_word"].iloc[0]:
+        n = np.round(byte_probabilities(keys, n, short) / -STEP).astype(np.uint32)
+    return rows.assign(keys=b"", n=[_pack(n[at].astype(np.uint32)) for at in places])
 
 
 def _finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -411,18 +410,32 @@ def _finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return find
 
 
+def _groups(texts: Iterable[str | None]) -> np.ndarray:
+    """The distinct byte groups of all texts."""
+    found = [np.zeros(0, np.uint64)]
+    for groups, _ in _parts(map(_tokens, texts)):
+        groups.sort()
+        found.append(groups[_starts(groups)])
+        if len(found) == 4:  # only distinct groups take memory
+            found = [_distinct(found)]
+    return _distinct(found)
+
+
+def _answered(keys: np.ndarray, answers: pd.DataFrame, is_word: bool, spans: int) -> np.ndarray:
+    """The answer for each of the chunk's keys."""
+    mine = answers[(answers["span"] >= 0) & (answers["is_word"] == is_word)]
+    values = np.empty(len(keys), np.uint32)
+    values[np.lexsort((keys, _spans(keys, is_word, spans)))] = np.concatenate(
+        [_unpack(n, size, np.uint32) for n, size in zip(mine["n"], mine["size"])])
+    return values
+
+
 def _scores(answers: pd.DataFrame, spans: int) -> pd.DataFrame:
     """Score the documents of one chunk with the answers to its requests."""
     answers = answers.sort_values("span")
     rows = _documents(answers[answers["span"] < 0]["keys"].iloc[0])
-    groups, asked = (answers[(answers["span"] >= 0) & (answers["is_word"] == w)] for w in (False, True))
-    pieces = [np.cumsum(_unpack(k, size, np.uint64)) for k, size in zip(groups["keys"], groups["size"])]
-    key = np.sort(np.concatenate(pieces))
-    value = np.empty(len(key), np.uint32)
-    for piece, n in zip(pieces, groups["n"]):
-        value[np.searchsorted(key, piece)] = _unpack(n, len(piece), np.uint32)
-    del pieces
-    find = _finder(key)
+    keys = _groups(rows["text"])
+    value, find = _answered(keys, answers, False, spans), _finder(keys)
     number: defaultdict[bytes, int] = defaultdict()
     number.default_factory = number.__len__  # words are numbered as they come
     words, scores = [], []
@@ -435,10 +448,7 @@ def _scores(answers: pd.DataFrame, spans: int) -> pd.DataFrame:
 
     for group, lengths in _parts(numbered()):
         scores.append(np.add.reduceat(value[find(group)], np.cumsum(lengths) - lengths, dtype=np.int64))
-    hashes = _word_keys(number)
-    count = np.empty(len(hashes), np.int64)
-    count[np.lexsort((hashes, _spans(hashes, True, spans)))] = np.concatenate(
-        [_unpack(n, size, np.int64) for n, size in zip(asked["n"], asked["size"])])
+    count = _answered(_word_keys(number), answers, True, spans)
     n_tokens = np.array([len(w) for w in words])
     starts, used = np.cumsum(n_tokens) - n_tokens, count[np.concatenate(words)]
     return pd.DataFrame({
