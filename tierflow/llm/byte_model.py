@@ -48,7 +48,7 @@ DEPTH = 7
 #: Contexts of up to so many bytes are weighted on the driver.
 SHORT = 2
 #: Text bytes per chunk, and documents' bytes handled at once inside it.
-CHUNK_BYTES, PART_BYTES = 32 << 20, 1 << 20
+CHUNK_BYTES, PART_BYTES = 32 << 20, 1 << 19
 #: Byte groups whose probabilities are computed at once.
 BLOCK_GROUPS = 1 << 18
 END = b"\n"
@@ -162,12 +162,12 @@ def _packed_documents(rows: pa.RecordBatch) -> bytes:
     return out.getvalue().to_pybytes()
 
 
-def _documents(packed: bytes) -> pd.DataFrame:
+def _documents(packed: bytes) -> pa.Table:
     """Documents that were packed in one or more parts."""
     data, parts = pa.BufferReader(packed), []
     while data.tell() < len(packed):
-        parts.append(pa.ipc.open_stream(data).read_pandas())
-    return pd.concat(parts, ignore_index=True)
+        parts.append(pa.ipc.open_stream(data).read_all())
+    return pa.concat_tables(parts)
 
 
 def _requests(chunk: int, parts: Iterable[pa.RecordBatch], spans: int) -> pa.RecordBatch:
@@ -410,10 +410,10 @@ def _finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return find
 
 
-def _groups(texts: Iterable[str | None]) -> np.ndarray:
+def _groups(texts: pa.ChunkedArray) -> np.ndarray:
     """The distinct byte groups of all texts."""
     found = [np.zeros(0, np.uint64)]
-    for groups, _ in _parts(map(_tokens, texts)):
+    for groups, _ in _parts(_tokens(text.as_py()) for text in texts):
         groups.sort()
         found.append(groups[_starts(groups)])
         if len(found) == 4:  # only distinct groups take memory
@@ -422,10 +422,10 @@ def _groups(texts: Iterable[str | None]) -> np.ndarray:
 
 
 def _answered(keys: np.ndarray, answers: pd.DataFrame, is_word: bool, spans: int) -> np.ndarray:
-    """The answer for each of the chunk's keys."""
+    """The answer for each of the chunk's sorted keys."""
     mine = answers[(answers["span"] >= 0) & (answers["is_word"] == is_word)]
     values = np.empty(len(keys), np.uint32)
-    values[np.lexsort((keys, _spans(keys, is_word, spans)))] = np.concatenate(
+    values[np.argsort(_spans(keys, is_word, spans), kind="stable")] = np.concatenate(
         [_unpack(n, size, np.uint32) for n, size in zip(mine["n"], mine["size"])])
     return values
 
@@ -435,24 +435,28 @@ def _scores(answers: pd.DataFrame, spans: int) -> pd.DataFrame:
     answers = answers.sort_values("span")
     rows = _documents(answers[answers["span"] < 0]["keys"].iloc[0])
     keys = _groups(rows["text"])
-    value, find = _answered(keys, answers, False, spans), _finder(keys)
+    value = _answered(keys, answers, False, spans)
+    find = _finder(keys)
     number: defaultdict[bytes, int] = defaultdict()
     number.default_factory = number.__len__  # words are numbered as they come
     words, scores = [], []
 
     def numbered() -> Iterator[list[bytes]]:
         for text in rows["text"]:
-            document = _tokens(text)
+            document = _tokens(text.as_py())
             words.append(np.array([number[word] for word in [*document, END]], np.int32))
             yield document
 
     for group, lengths in _parts(numbered()):
         scores.append(np.add.reduceat(value[find(group)], np.cumsum(lengths) - lengths, dtype=np.int64))
-    count = _answered(_word_keys(number), answers, True, spans)
+    hashes = _word_keys(number)
+    order = np.argsort(hashes)
+    count = np.empty(len(hashes), np.uint32)
+    count[order] = _answered(hashes[order], answers, True, spans)
     n_tokens = np.array([len(w) for w in words])
     starts, used = np.cumsum(n_tokens) - n_tokens, count[np.concatenate(words)]
     return pd.DataFrame({
-        "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": n_tokens,
+        "doc_id": rows["doc_id"].to_pandas(), "held_out": rows["held_out"].to_pandas(), "n_tokens": n_tokens,
         "n_known": np.add.reduceat(used > 0, starts, dtype=np.int64),
         "word_score": np.add.reduceat(np.log10(used + 0.5), starts), "score": np.concatenate(scores) * -STEP})
 
