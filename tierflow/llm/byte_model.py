@@ -432,6 +432,7 @@ def _answered(keys: np.ndarray, answers: pd.DataFrame, is_word: bool, spans: int
 
 def _scores(answers: pd.DataFrame, spans: int) -> pd.DataFrame:
     """Score the documents of one chunk with the answers to its requests."""
+    pa.default_memory_pool().release_unused()
     answers = answers.sort_values("span")
     rows = _documents(answers[answers["span"] < 0]["keys"].iloc[0])
     keys = _groups(rows["text"])
@@ -449,6 +450,7 @@ def _scores(answers: pd.DataFrame, spans: int) -> pd.DataFrame:
 
     for group, lengths in _parts(numbered()):
         scores.append(np.add.reduceat(value[find(group)], np.cumsum(lengths) - lengths, dtype=np.int64))
+    del keys, value, find
     hashes = _word_keys(number)
     order = np.argsort(hashes)
     count = np.empty(len(hashes), np.uint32)
@@ -477,6 +479,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, parts in groupby(_numbered(batches), lambda part: part[0]):
             yield _requests(chunk, (rows for _, rows in parts), spans)
+            pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     pieces = stored(texts.mapInArrow(requests, PIECES), "byte-groups")
     documents = pieces.filter("span < 0")
