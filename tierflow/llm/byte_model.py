@@ -49,6 +49,8 @@ DEPTH = 7
 SHORT = 2
 #: Text bytes per chunk, and documents' bytes handled at once inside it.
 CHUNK_BYTES, PART_BYTES = 32 << 20, 1 << 19
+#: Level of Zstandard for everything that is stored or shuffled.
+COMPRESSION = 6
 #: Byte groups whose probabilities are computed at once.
 BLOCK_GROUPS = 1 << 18
 END = b"\n"
@@ -63,7 +65,7 @@ STEP = 2.0 ** -20
 def _pack(values: np.ndarray) -> bytes:
     """A compressed array: first all lowest bytes, then the next ones, and so on."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    return pa.Codec("zstd", COMPRESSION).compress(planes.tobytes(), asbytes=True)
 
 
 def _unpack(data: bytes, size: int, kind: type) -> np.ndarray:
@@ -156,8 +158,8 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
 
 
 def _packed_documents(rows: pa.RecordBatch) -> bytes:
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    out, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", COMPRESSION))
+    with pa.ipc.new_stream(out, rows.schema, options=options) as stream:
         stream.write_batch(rows)
     return out.getvalue().to_pybytes()
 
