@@ -12,7 +12,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["raw_orders", "raw_customers", "raw_products", "order_updates", "landing_files",
-          "group_members", "state_grants", "grant_log", "lineage_edges"]
+          "group_members", "state_grants", "grant_log", "lineage_edges", "order_change_batches",
+          "order_file_lines", "shipment_scans"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
