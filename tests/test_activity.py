@@ -2,16 +2,21 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.oracle import assert_matches, duck_rows, spark_rows
 from tierflow.functions.json_lines import split_line
 from tierflow.jobs import activity_jobs as jobs
+from tierflow.operators.layout import table_detail
+from tierflow.operators.snapshots import VersionedTable
 from tierflow.plans import change_batches, customer_activity, deliveries, shipping
 from tierflow.sources.store import TableStore
 from tierflow.streaming.ingest import ORDER_SCHEMA, ingest_json_with_rescue
+from tierflow.streaming.stateful import run_status_counts
 
 LINES = "file_name string, delivered_at timestamp, line_number bigint, line string"
 DAY = datetime(2026, 5, 1)
@@ -141,3 +146,29 @@ def test_ingested_lines_keep_nested_misfits_and_broken_lines(spark, scratch):
     bronze = ingest_json_with_rescue(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", ORDER_SCHEMA, "*.txt")
     assert {(r.order_id, r._rescued_data) for r in bronze.collect()} == {
         ("A", '{"gift":{"a":1},"items[0].quantity":"two"}'), (None, '{"_broken_line":"{broken"}'), ("B", None)}
+
+
+def test_a_failed_write_does_not_hinder_the_next(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/orders")
+    table.write(spark.range(3))
+    with pytest.raises(Exception):
+        table.write(spark.range(9).select(F.raise_error(F.lit("lost")).cast("int").alias("id")))
+    assert table.write(spark.range(5)) == 1
+    assert (table.read(0).count(), table.read().count()) == (3, 5)
+
+
+@pytest.mark.parametrize("mode", ["update", "complete"])
+def test_running_counts_survive_a_restart(spark, scratch, mode):
+    for new_rows in (True, True, False):
+        if new_rows:
+            spark.createDataFrame([("new", 1.25), ("new", None), (None, None)], "status string, total_amount double") \
+                .coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        files = len(list(Path(scratch).glob("in/*.parquet")))
+        stream = spark.readStream.schema("status string, total_amount double").parquet(f"{scratch}/in")
+        got = run_status_counts(spark, stream, f"{scratch}/ck", mode)
+        assert {tuple(r) for r in got.collect()} == {("new", 2 * files, 1.25 * files), (None, files, None)}
+
+
+def test_table_detail_below_a_folder_with_an_underscore(spark, scratch):
+    spark.range(10).repartition(3).write.parquet(f"{scratch}/_jobs/table")
+    assert table_detail(spark, f"{scratch}/_jobs/table").first().num_files == 3

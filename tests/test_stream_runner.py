@@ -65,7 +65,7 @@ def test_stateful_streams_survive_restart(spark):
 
     def run():
         run_to_sink(stateful.dedup_first_seen(src()), f"{root}/dedup", f"{root}/ck_dedup")
-        return stateful.run_status_counts(spark, src(), f"{root}/ck_counts", name)
+        return stateful.run_status_counts(spark, src(), f"{root}/ck_counts")
 
     run()
     late.write.parquet(f"{root}/src/2")

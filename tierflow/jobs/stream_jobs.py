@@ -150,9 +150,8 @@ def stream_dedup_orders(spark, folder):
 
 def stream_status_counts(spark, folder, output_mode: str = "complete"):
     root = new_run_root(spark, "stream")
-    name = "status_counts_" + root.rsplit("-", 1)[-1]
     return stateful.run_status_counts(spark, read_stream(spark, folder, "raw_orders"),
-                                      f"{root}/_checkpoints/status_counts", name, output_mode)
+                                      f"{root}/_checkpoints/status_counts", output_mode)
 
 
 def stream_upsert_orders(spark, folder):

@@ -21,13 +21,15 @@ def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file of the table at ``path``: file path and bytes.
 
     Built from the file listing (the ``binaryFile`` source with its content
-    column pruned), so no data page is read.  Folders starting with ``_``
-    (job metadata, staging) are not part of the table.
+    column pruned), so no data page is read.  Folders below ``path`` that start
+    with ``_`` (job metadata, staging) are not part of the table.
     """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toString()
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
                     .option("recursiveFileLookup", "true").load(path))
     return (listing.select(F.col("path").alias("file_path"), F.col("length").alias("file_size"))
-                   .filter(~F.col("file_path").rlike(r"/_[^/]*/")))
+                   .filter(~F.substr("file_path", F.lit(len(full) + 1)).rlike(r"/_[^/]*/")))
 
 
 def table_detail(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
@@ -97,11 +99,11 @@ def _bucket_bounds(sample: list, buckets: int) -> list:
 
 
 def _sample(df: DataFrame, cols: Sequence[str], sample_rows: int) -> list:
-    """A bounded random sample of the clustering columns (at most about
-    ``sample_rows`` rows reach the driver)."""
+    """A random sample of the clustering columns (about ``sample_rows`` rows
+    reach the driver, from all parts of the table)."""
     total = df.count()
-    fraction = 1.0 if total <= sample_rows else min(1.0, 1.2 * sample_rows / total)
-    return df.select(*cols).sample(fraction=fraction, seed=17).limit(sample_rows).collect()
+    fraction = min(1.0, sample_rows / max(total, 1))
+    return df.select(*cols).sample(fraction=fraction, seed=17).collect()
 
 
 def _bucket(col: str, bounds: list) -> Column:

@@ -11,6 +11,7 @@ ignore.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ HISTORY_SCHEMA = StructType([
     StructField("operation", StringType(), False),
     StructField("row_count", LongType(), False),
 ])
+#: A commit also names the folder of its data.
+COMMIT_SCHEMA = StructType([*HISTORY_SCHEMA.fields, StructField("folder", StringType(), False)])
 
 REMOVED_SCHEMA = StructType([
     StructField("version", LongType(), False),
@@ -48,8 +51,9 @@ class VersionedTable:
     spark: SparkSession
     path: str
 
-    def _data(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def _data(self, version: int) -> str | None:
+        row = self._commits().filter(F.col("version") == version).select("folder").first()
+        return row and f"{self.path}/{row['folder']}"
 
     @property
     def _history_path(self) -> str:
@@ -63,11 +67,14 @@ class VersionedTable:
         fs, hpath = _fs(self.spark, path)
         return fs.exists(hpath)
 
+    def _commits(self) -> DataFrame:
+        if not self._exists(self._history_path):
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._history_path)
+
     def history(self) -> DataFrame:
         """One row per committed version."""
-        if not self._exists(self._history_path):
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self._history_path)
+        return self._commits().select(*HISTORY_SCHEMA.names)
 
     def _removed(self) -> DataFrame:
         if not self._exists(self._removed_path):
@@ -79,24 +86,30 @@ class VersionedTable:
         return None if row is None or row["v"] is None else int(row["v"])
 
     def write(self, df: DataFrame, operation: str = "WRITE") -> int:
-        """Commit ``df`` as the next version; returns its number."""
+        """Commit ``df`` as the next version; returns its number.
+
+        Every attempt has a folder of its own, which counts once the history names
+        it.  What a failed attempt leaves behind is never read and doesn't hinder
+        the next one.
+        """
         current = self.current_version()
         version = 0 if current is None else current + 1
-        target = self._data(version)
-        df.write.mode("errorifexists").parquet(target)
+        folder = f"version_{version}_{uuid.uuid4().hex[:12]}"
+        target = f"{self.path}/{folder}"
+        df.write.parquet(target)
         rows = self.spark.read.parquet(target).count()
         commit = self.spark.range(1).select(
             F.lit(version).cast("long").alias("version"),
             F.current_timestamp().alias("commit_time"),
             F.lit(operation).alias("operation"),
-            F.lit(rows).cast("long").alias("row_count"))
+            F.lit(rows).cast("long").alias("row_count"), F.lit(folder).alias("folder"))
         commit.write.mode("append").parquet(self._history_path)
         return version
 
     def _check(self, version: int) -> None:
-        committed = self.history().filter(F.col("version") == version).limit(1).count() > 0
+        data = self._data(version)
         removed = self._removed().filter(F.col("version") == version).limit(1).count() > 0
-        if not committed or removed or not self._exists(self._data(version)):
+        if data is None or removed or not self._exists(data):
             raise VersionNotAvailable(f"version {version} of {self.path} is not available")
 
     def read(self, version: int | None = None) -> DataFrame:

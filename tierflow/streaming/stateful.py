@@ -65,21 +65,17 @@ def status_counts(stream: DataFrame) -> DataFrame:
         F.sum(money("total_amount")).alias("_revenue"))
 
 
-def run_status_counts(spark: SparkSession, stream: DataFrame, checkpoint: str, name: str,
+def run_status_counts(spark: SparkSession, stream: DataFrame, checkpoint: str,
                       output_mode: str = "complete") -> DataFrame:
-    """Drain the stream into an in-memory table in ``complete`` or ``update``
-    mode; the state sits in the checkpoint, so a restart continues the
-    counts.  The emitted table holds one row per status."""
-    run_to_sink(status_counts(stream), "", checkpoint, fmt="memory", output_mode=output_mode,
-                query_name=name)
-    result = spark.table(name)
-    if output_mode == "update":
-        # Later emissions of a status supersede earlier ones.
-        from pyspark.sql import Window
-        w = Window.partitionBy("status").orderBy(F.col("orders").desc())
-        result = result.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-    return result.select("status", F.col("orders").cast("long").alias("orders"),
-                         rounded("_revenue").alias("revenue"))
+    """Drain the stream in ``complete`` or ``update`` mode and return the running totals.
+
+    The totals are read from the checkpoint's state, so both modes go on after a restart
+    and nothing has to be emitted.
+    """
+    run_to_sink(status_counts(stream), "", checkpoint, fmt="noop", output_mode=output_mode)
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.status", F.col("value.count").alias("orders"),
+                        rounded(F.when(~F.col("value.isEmpty"), F.col("value.sum"))).alias("revenue"))
 
 
 def stage_changes(stream: DataFrame, staging_path: str, checkpoint: str) -> DataFrame:
