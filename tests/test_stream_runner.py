@@ -61,7 +61,6 @@ def test_stateful_streams_survive_restart(spark):
     early, late = raw.filter(F.col("_ingest_timestamp") <= cut), raw.filter(F.col("_ingest_timestamp") > cut)
     early.write.parquet(f"{root}/src/1")
     src = lambda: spark.readStream.schema(raw.schema).parquet(f"{root}/src/*")
-    name = "counts_" + uuid.uuid4().hex[:8]
 
     def run():
         run_to_sink(stateful.dedup_first_seen(src()), f"{root}/dedup", f"{root}/ck_dedup")

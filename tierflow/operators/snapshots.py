@@ -1,8 +1,8 @@
 """Versioned tables on plain Parquet.
 
-A versioned table is a folder of immutable ``version=N`` Parquet directories
-plus a history table that gains one row (version, commit time, operation,
-row count) after each successful write.  Reading a version that was never
+A versioned table has one immutable Parquet folder for each version and a
+history table that gains one row (version, commit time, operation, row count
+and folder) after each successful write.  Reading a version that was never
 committed, or whose data retention removed, raises instead of returning an
 empty or different table.  There is one writer at a time and no transaction
 log: a failed write leaves a directory without a history row, which readers
