@@ -54,6 +54,7 @@ BOILERPLATE_NAMES = re.compile(
     rf"(?:(?:site|global|main|top|bottom|left|right|primary|secondary)[_-]+)?{_WORD}(?:[_-]+(?:{_WORD}|"
     r"area|articles|bar|block|bottom|box|buttons?|container|form|icons|inner|items?|left|links?|list|"
     r"overlay|posts|primary|right|secondary|section|top|wrap|wrapper|\d+))*", re.IGNORECASE)
+ARTICLES = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NOT_SLUG = re.compile(r"[\W_]+")
 #: An element that starts closes these open ones, as browsers do.
@@ -91,11 +92,12 @@ class _Page(HTMLParser):
             self.pieces.append((self.open[-1], None))
         elif tag == "br":
             self.pieces.append((self.open[-1], " "))
-        hidden = any(k in ("hidden", "aria-hidden") and v != "false" for k, v in attrs)
         values = {k: v for k, v in reversed(attrs) if v and k in ("class", "id", "role")}
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        self.boilerplate.append(tag in BOILERPLATE_TAGS or hidden)
+        # The header of an article holds its title.
+        titled = tag == "header" and any(self.tags[i] in ARTICLES for i in self.open)
+        self.boilerplate.append(tag in BOILERPLATE_TAGS and not titled)
         if tag == "form" or values and tag not in ("html", "body", "main", "article"):
             names = f"{values.get('class', '')} {values.get('role', '')}".split()
             if tag == "form" or any(map(BOILERPLATE_NAMES.fullmatch, names)):
@@ -178,9 +180,10 @@ def extract(html: str | None) -> str:
     dropped = page.boilerplate[:]
     for i in range(1, n):  # parents come before their children
         dropped[i] = dropped[i] or dropped[parents[i]]
-    in_link = [False] * n
+    in_link, in_article = [False] * n, [False] * n
     for i in range(1, n):
         in_link[i] = tags[i] == "a" or in_link[parents[i]]
+        in_article[i] = tags[i] in ARTICLES or in_article[parents[i]]
 
     def measured(skip: list[bool]) -> tuple[list[int], list[int], list[int], list[int]]:
         chars, link_chars = [0] * n, [0] * n
@@ -206,8 +209,8 @@ def extract(html: str | None) -> str:
                          body_links)
 
     chars, link_chars, count, links = measured(dropped)
-    for i in range(1, n):  # lists of links without a telling name
-        dropped[i] = dropped[i] or dropped[parents[i]] or (
+    for i in range(1, n):  # lists of links without a telling name; in an article, they are references
+        dropped[i] = dropped[i] or dropped[parents[i]] or not in_article[i] and (
             (tags[i] in CONTAINERS or tags[i] in ("ul", "ol"))
             and links[i] > 1 and 2 * link_chars[i] > chars[i])
     density = [0.0 if dropped[i] else _density(chars[i], count[i], link_chars[i], links[i],
