@@ -10,7 +10,10 @@ A part that is similar enough lacks only some of a template's word pairs.  So it
 must contain some of the longest ones, which are rare in other texts; templates
 without enough of them in a text are skipped.
 
-Each part counts for the licence it matches best.
+Each part counts for the licence it matches best.  Notices of different licences
+often differ in a single word.  So a part counts for a notice only if it has the
+notice's version number and variant ("lesser", "sharealike"), no other variant, and
+no "not" of its own.
 
 Defined cases: a NULL or empty text has no licence; a licence that occurs several
 times is reported once with its best score; repeated rows are reported alike.
@@ -82,10 +85,18 @@ GNU_HEADER = ("This program is free software: you can redistribute it and/or mod
               "the GNU {} as published by the Free Software Foundation, either version {} of the License, "
               "or (at your option) any later version.")
 GNU_LICENCES = [
+    ("LGPL-2.0", "Library General Public License", "2"),
     ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
     ("LGPL-2.1", "Lesser General Public License", "2.1"),
     ("LGPL-3.0", "Lesser General Public License", "3"),
     ("AGPL-3.0", "Affero General Public License", "3")]
+#: Machine-readable line of a source file.
+IDENTIFIER = "SPDX-License-Identifier: {}"
+#: Words that tell variants of a licence apart, or turn a notice into its opposite.
+VARIANTS = {"lesser", "affero", "noncommercial", "commercial", "nc", "sharealike", "alike", "sa",
+            "noderivatives", "noderivs", "derivatives", "nd", "not"}
+#: Word pairs up to which a template is a notice; the wording of longer texts tells them apart.
+NOTICE_PAIRS = 80
 WORD = re.compile(r"[^\W_]+")
 PARAGRAPH = re.compile(r"\n\s*\n")
 
@@ -94,6 +105,8 @@ class Template(NamedTuple):
     name: str
     size: int  # in word pairs
     pairs: Counter[tuple[str, str]]
+    #: Version numbers and variant words of a notice; None for longer texts.
+    marks: Counter[str] | None
 
 
 class Templates(NamedTuple):
@@ -108,18 +121,35 @@ def all_templates() -> list[tuple[str, str]]:
     texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8"))
              for f in (files("tierflow.llm") / "licence_texts").iterdir() if f.name.endswith(".txt")]
     return NOTICES + [(name, GNU_HEADER.format(title, version))
-                      for name, title, version in GNU_LICENCES] + sorted(texts)
+                      for name, title, version in GNU_LICENCES] + [
+        (name, IDENTIFIER.format(name)) for name, _ in sorted(texts)] + sorted(texts)
 
 
 def _pairs(text_words: list[str]) -> list[tuple[str, str]]:
     return list(zip(text_words, text_words[1:]))
 
 
+def _marks(text_words: list[str]) -> Counter[str]:
+    numbers = (word.removeprefix("v") for word in text_words)
+    return Counter(word for word in numbers if word in VARIANTS or word.isdecimal())
+
+
+def _same_licence(text_words: list[str], start: int, end: int, marks: Counter[str] | None) -> bool:
+    """Whether the word pairs from ``start`` to ``end`` name the version and variant of a
+    notice.  A differing version is the last word, so it may stand just behind them."""
+    if marks is None:
+        return True
+    inside = _marks(text_words[max(start - 1, 0):end + 1])
+    around = inside + _marks(text_words[end + 1:end + 3])
+    return marks <= around and not any(inside[word] > marks[word] for word in VARIANTS)
+
+
 def prepared(templates: list[tuple[str, str]], least: float = MIN_DICE) -> Templates:
     """Templates ready for ``find_licences`` with the same ``least``."""
     found, rare, needed = [], defaultdict(list), []
     for number, (name, text) in enumerate(templates):
-        pairs = Counter(_pairs(WORD.findall(text.lower())))
+        template_words = WORD.findall(text.lower())
+        pairs = Counter(_pairs(template_words))
         size, taken = pairs.total(), 0
         # A match has at least size * least / (2 - least) of the pairs.
         missing = int(size * (1 - least / (2 - least)) + 1e-9)
@@ -128,7 +158,7 @@ def prepared(templates: list[tuple[str, str]], least: float = MIN_DICE) -> Templ
                 break
             taken += pairs[pair]
             rare[pair].append(number)
-        found.append(Template(name, size, pairs))
+        found.append(Template(name, size, pairs, _marks(template_words) if size <= NOTICE_PAIRS else None))
         needed.append(taken - missing)
     return Templates(found, dict(rare), needed)
 
@@ -172,23 +202,25 @@ def _parts(text: str) -> list[tuple[int, int]]:
 def find_licences(text: str | None, templates: Templates, least: float = MIN_DICE) -> list[tuple[str, float]]:
     """Licences in one text with their best Dice coefficient, by name."""
     text = (text or "").lower()
-    pairs = _pairs(WORD.findall(text))
+    text_words = WORD.findall(text)
+    pairs = _pairs(text_words)
     hits = Counter(chain.from_iterable(map(templates.rare.get, filter(templates.rare.__contains__, pairs))))
     possible = [templates.all[k] for k, n in hits.items() if n >= templates.needed[k]]
     parts = _parts(text) if possible else []
     matches = []
     for template in possible:
-        name, size, wanted = template
+        name, size, wanted, marks = template
         places = [i for i, pair in enumerate(pairs) if pair in wanted]
         for start, end, common in _runs(pairs, places, template, least):
-            matches.append((2 * common - least * 2 * size, common / size, name, start, end))
+            if _same_licence(text_words, start, end, marks):
+                matches.append((2 * common - least * 2 * size, common / size, name, start, end))
         for start, end in parts:
             both = size + end - start
             if 2 * min(size, end - start) < least * both or \
                     2 * (bisect_left(places, end) - bisect_left(places, start)) < least * both:
                 continue
             common = (Counter(pairs[start:end]) & wanted).total()
-            if 2 * common >= least * both:
+            if 2 * common >= least * both and _same_licence(text_words, start, end, marks):
                 matches.append((2 * common - least * both, 2 * common / both, name, start, end))
     # The match with the most pairs beyond the threshold takes its place in the text.
     best: dict[str, float] = {}
