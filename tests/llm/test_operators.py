@@ -326,6 +326,49 @@ def test_standard_headers_and_full_licence_texts():
         assert names(f"{prose(30, 1)} {' '.join(text.split())} {prose(30, 2)}") == [name]
 
 
+def test_licence_versions_and_variants():
+    templates = licences.prepared(licences.all_templates())
+    names = lambda text: [name for name, _ in licences.find_licences(text, templates)]
+    assert names("This work is licensed under a Creative Commons Attribution 3.0 International License.") == []
+    assert names("This work is licensed under the GNU General Public License, version 1.") == []
+    assert names("This work is not licensed under the GNU General Public License, version 3.") == []
+    assert names("This project is not licensed under the MIT License.") == []
+    assert names("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+                 "License.") == ["CC-BY-SA-4.0"]
+    assert names("This work is licensed under the GNU General Public License v2.") == ["GPL-2.0"]
+    for identifier in ("MIT", "GPL-2.0", "GPL-3.0", "BSD-2-Clause", "CC-BY-4.0", "CC-BY-SA-4.0"):
+        assert names(f"#!/bin/sh\n# SPDX-License-Identifier: {identifier}\necho {prose(20, 4)}") == [identifier]
+    assert names("SPDX-License-Identifier: GPL-3.0-or-later") == ["GPL-3.0"]
+
+
+def test_sources_of_few_documents_reach_their_targets(spark):
+    rows = [(100 * source + i, prose(20 + (37 * i * (source + 3)) % 400, i), "en", f"s{source:02}", 0)
+            for source in range(20) for i in range(50)]
+    mix = mixing.document_mix(spark.createDataFrame(rows, DOCS)).collect()
+    taken, target = Counter(), {}
+    for r in mix:
+        taken[r.doc_id // 100] += r.taken
+        target[r.doc_id // 100] = r.target
+        assert r.taken == r.copies * r["size"] and 0 <= r.copies <= 3
+    assert all(abs(taken[s] - t) <= 0.01 * t for s, t in target.items())
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    rows = [(i, prose(60 + i, i % 7), "en", "s", 0, f"u{i}", i, i, i, i) for i in range(12)]
+    docs = spark.createDataFrame(rows, DOCS + ", `meta.url` string, _key int, copy int, row int, "
+                                              "_rejected_doc_id int")
+    labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
+    benchmark = spark.createDataFrame([(1, prose(60, 3))], "item_id bigint, text string")
+    good = stored(quality.good_documents(docs, labels), "good")
+    distinct = stored(near_duplicates.distinct_documents(good), "distinct")
+    clean = stored(decontaminate.clean_documents(distinct, benchmark), "clean")
+    mixed = stored(mixing.mixed_documents(clean), "mixed")
+    assert clean.columns == docs.columns and mixed.columns == [*docs.columns, "copy_"]
+    assert {3, 10}.isdisjoint(r.doc_id for r in clean.collect())
+    for r in mixed.collect():
+        assert r["meta.url"] == f"u{r.doc_id}" and r["_key"] == r["copy"] == r["row"] == r.doc_id
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")

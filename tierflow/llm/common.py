@@ -61,6 +61,20 @@ def joined_hashes(hashes: str, n: int, step: int = 1) -> Column:
         *[F.get(hashes, i + k * step) for k in range(n)]))).otherwise(F.array().cast("array<bigint>"))
 
 
+def row_of(df: DataFrame) -> Column:
+    """All columns of ``df`` as one struct, whatever their names.  Steps that add
+    columns carry the row this way, so that no name can clash."""
+    return F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in df.columns])
+
+
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
@@ -84,10 +98,11 @@ def without_rows(docs: DataFrame, rejected: DataFrame, keys: dict[str, Column])
     """``docs`` without the rows whose ``keys`` (column of ``rejected`` to
     expression over ``docs``) occur in ``rejected``; NULL keys compare equal."""
     rejected = sized_broadcast(stored(rejected.select(*keys).distinct(), "rejected"))
-    rejected = rejected.select(*[F.col(k).alias(f"_rejected_{k}") for k in keys])
+    names = {key: free_name(f"_rejected_{key}", docs) for key in keys}
+    rejected = rejected.select(*[F.col(key).alias(name) for key, name in names.items()])
     match = F.lit(True)
-    for name, expression in keys.items():
-        match = match & expression.eqNullSafe(F.col(f"_rejected_{name}"))
+    for key, expression in keys.items():
+        match = match & expression.eqNullSafe(F.col(names[key]))
     return docs.join(rejected, match, "left_anti")
 
 

@@ -7,13 +7,14 @@ with one tilt per source.  Newton steps on the convex dual find the tilts; each
 step is one aggregation over a histogram of document sizes.
 
 Rates become whole copies by adding a fixed fraction per document (a hash of
-its id) and rounding down.  One last shift per source moves the rounding
-border so that the words taken come as near the target as whole documents
-allow.
+its id) and rounding down.  A shift per source moves the rounding border to where
+the words taken are nearest the target.  What is still missing, or too much, is
+settled by single documents: each time, the one whose size fits best is taken
+once more, or once less.
 
 Defined cases: a document without words keeps its rate of 1 and takes no words;
-a NULL source is a source of its own, ordered last; repeated rows are mixed
-alike; an empty table gives an empty mix; results don't depend on row order.
+a NULL source is a source of its own, ordered last; rows that repeat an id and a
+size are mixed alike; an empty table gives an empty mix; results don't depend on row order.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.llm.common import stored, words
+from tierflow.llm.common import free_name, row_of, stored, words
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -32,6 +33,9 @@ MAX_REPEATS = 3
 STEPS, TOLERANCE = 40, 1e-4
 #: Shifts tried at once, in each of two passes.
 SHIFTS = 64
+NO_CORRECTIONS = "array<struct<key: bigint, words: bigint>>"
+#: Documents per source taken once more or less, to settle the rest.
+CORRECTIONS = 4
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
@@ -120,6 +124,32 @@ def _copies(size: Column, doc_id: Column, shift: Column, max_repeats: int) -> Co
     return F.greatest(F.lit(0), F.least(F.lit(max_repeats), copies)).cast("int")
 
 
+def _corrected_copies(size: Column, doc_id: Column, max_repeats: int) -> Column:
+    """Copies after the corrections of the document's source."""
+    key = F.xxhash64(doc_id, size)
+    more = F.size(F.filter("corrections", lambda c: (c["key"] == key) & (c["words"] > 0)))
+    less = F.size(F.filter("corrections", lambda c: (c["key"] == key) & (c["words"] < 0)))
+    return _copies(size, doc_id, F.col("shift"), max_repeats) + more - less
+
+
+def _correct(sizes: DataFrame, state: DataFrame, max_repeats: int) -> DataFrame:
+    """Add the one correction per source that leaves the smallest gap."""
+    size, gap = F.col("size"), F.col("gap")
+    copies = _corrected_copies(size, F.col("doc_id"), max_repeats)
+    change = F.when(gap > 0, size).otherwise(-size)
+    possible = F.when(gap > 0, copies < max_repeats).otherwise(copies > 0)
+    # Rows without an id can't be told apart.
+    useful = possible & F.col("doc_id").isNotNull() & (F.abs(gap - change) < F.abs(gap))
+    best = _on_source(sizes, state).groupBy("source").agg(F.min(F.when(useful, F.struct(
+        F.abs(gap - change).alias("left"), F.xxhash64("doc_id", "size").alias("key"),
+        change.alias("words")))).alias("best")).withColumnRenamed("source", "_best_source")
+    added = F.when(F.col("best").isNotNull(), F.array(F.struct("best.key", "best.words"))) \
+             .otherwise(F.array().cast(NO_CORRECTIONS))
+    return state.join(best, F.col("source").eqNullSafe(F.col("_best_source")), "left").withColumns({
+        "corrections": F.concat("corrections", added),
+        "gap": gap - F.coalesce(F.col("best.words"), F.lit(0))}).select(state.columns)
+
+
 def fit_mix(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
             max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Everything needed to mix, one row per source.
@@ -127,7 +157,8 @@ def fit_mix(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
     ``sizes`` has ``doc_id``, ``source`` and ``size`` (words) per document.
     """
     state = balance(sizes, source_targets(sizes, weights, max_repeats), max_repeats)
-    state = state.withColumn("shift", F.lit(-1.0))
+    state = state.withColumns({"shift": F.lit(-1.0), "gap": F.lit(0.0),
+                               "corrections": F.array().cast(NO_CORRECTIONS)})
     width = 2.0
     for _ in range(2):
         width /= SHIFTS
@@ -146,8 +177,11 @@ def fit_mix(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
             place = place + F.coalesce(nearer, F.lit(False)).cast("int")
         state = stored(state.join(trials, F.col("source").eqNullSafe(F.col("_trial_source")), "left")
                        .withColumn("shift", F.col("shift") + F.coalesce(place, F.lit(0)) * width)
+                       .withColumn("gap", F.coalesce(F.col("target") - F.get("trials", place), F.lit(0.0)))
                        .select(state.columns), "mix-shifts")
-    return state
+    for _ in range(CORRECTIONS):
+        state = stored(_correct(sizes, state, max_repeats), "mix-corrections")
+    return state.drop("gap")
 
 
 def with_copies(sizes: DataFrame, mix: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -155,8 +189,8 @@ def with_copies(sizes: DataFrame, mix: DataFrame, max_repeats: int = MAX_REPEATS
     number of ``copies`` to every row of ``sizes``; its other columns stay."""
     return (_on_source(sizes, mix)
             .withColumn("rate", _rate(F.col("size"), max_repeats))
-            .withColumn("copies", _copies(F.col("size"), F.col("doc_id"), F.col("shift"), max_repeats))
-            .drop("tilt", "mean_size", "is_full", "shift"))
+            .withColumn("copies", _corrected_copies(F.col("size"), F.col("doc_id"), max_repeats))
+            .drop("tilt", "mean_size", "is_full", "shift", "corrections"))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -167,12 +201,14 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the mix takes it.
-    ``copy`` numbers the repeats from 1."""
+    ``copy`` numbers the repeats from 1; if ``docs`` has such a column, the number
+    is called ``copy_``."""
     mix = fit_mix(document_sizes(docs))
     keyed = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"),
-                        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+                        row_of(docs).alias("row"))
     return (with_copies(keyed, mix).filter("copies > 0")
-            .select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
+            .select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(
+                free_name("copy", docs))))
 
 
 def document_mix(docs: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tierflow.llm.common import ascii_lower, sized_broadcast, stored, windows, words
+from tierflow.llm.common import ascii_lower, row_of, sized_broadcast, stored, windows, words
 from tierflow.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -199,23 +199,23 @@ def distinct_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> D
     Different texts are different documents, also if they share an id or have
     none.  Of rows with the same id and text, one stays, the same in every run.
     """
+    rows = docs.select("doc_id", "text", row_of(docs).alias("row"))
     repeated = stored(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1")
-                      .select(F.col("doc_id").alias("_repeated")), "repeated-ids")
-    shared = F.col("doc_id").isNull() | F.col("_repeated").isNotNull()
+                      .select(F.col("doc_id").alias("repeated")), "repeated-ids")
+    shared = F.col("doc_id").isNull() | F.col("repeated").isNotNull()
     # Such rows are told apart by numbers above the usual ids, so that a document
     # with an id of its own stands for its group.
     own = F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col("doc_id"), F.lit(-1)), F.col("doc_id").isNull(),
                                           "text"), 2) + F.lit(2**62)
-    keyed = docs.join(sized_broadcast(repeated), F.col("doc_id") == F.col("_repeated"), "left").select(
-        *docs.columns, shared.alias("_shared"), F.when(shared, own).otherwise(F.col("doc_id")).alias("_key"))
-    found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words)
-    dropped = stored(found.filter(~F.col("kept")).select(F.col("doc_id").alias("_key")).distinct(),
+    keyed = rows.join(sized_broadcast(repeated), F.col("doc_id") == F.col("repeated"), "left").select(
+        "row", "text", shared.alias("shared"), F.when(shared, own).otherwise(F.col("doc_id")).alias("key"))
+    found = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), shingle_words)
+    dropped = stored(found.filter(~F.col("kept")).select(F.col("doc_id").alias("key")).distinct(),
                      "near-duplicate-ids")
-    kept = keyed.join(sized_broadcast(dropped), "_key", "left_anti")
-    row = F.struct(*docs.columns)
-    copies = kept.filter("_shared").groupBy("_key").agg(
-        F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
-    return kept.filter("not _shared").select(docs.columns).unionByName(copies)
+    kept = keyed.join(sized_broadcast(dropped), "key", "left_anti")
+    copies = kept.filter("shared").groupBy("key").agg(
+        F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return kept.filter("not shared").select("row").unionByName(copies.select("row")).select("row.*")
 
 
 def similarity_of(a: Column, b: Column) -> Column:
