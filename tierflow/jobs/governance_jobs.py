@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 
-from tierflow.jobs.common import run_store, table
+from tierflow.jobs.common import run_store, stored_customers, table
 from tierflow.operators import erasure
 from tierflow.plans import gold, governance, silver
 from tierflow.plans.silver import DEFAULT_AS_OF
@@ -33,7 +33,7 @@ def masked_customers(spark, folder, caller: str = DEFAULT_PII_CALLER):
 
 def orders_by_region_access(spark, folder, caller: str = DEFAULT_REGION_CALLER):
     """Orders a caller may see through admin or regional team membership."""
-    return governance.orders_by_region_access(_orders(spark, folder), _customers(spark, folder),
+    return governance.orders_by_region_access(_orders(spark, folder), stored_customers(spark, folder),
                                               table(spark, folder, "group_members"), caller)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.jobs.common import run_store, table
+from tierflow.jobs.common import run_store, stored_customers, table
 from tierflow.plans import customer_dimension, gold, order_insights, reports, silver
 from tierflow.plans.silver import DEFAULT_AS_OF
 
@@ -53,7 +53,7 @@ def daily_status_grid(spark, folder):
 
 def orphan_orders(spark, folder):
     """Cleaned orders whose customer is missing from cleaned customers."""
-    return reports.orphan_orders(_orders(spark, folder), _customers(spark, folder))
+    return reports.orphan_orders(_orders(spark, folder), stored_customers(spark, folder))
 
 
 def customers_without_orders(spark, folder):

@@ -14,8 +14,9 @@ from tierflow.operators.snapshots import VersionedTable
 from tierflow.plans import changes, silver
 from tierflow.plans.silver import DEFAULT_AS_OF
 from tierflow.session import new_run_root
+from tierflow.sources.store import TableStore
 from tierflow.streaming import silver_streams as ss
-from tierflow.streaming import stateful
+from tierflow.streaming import overdue, stateful
 from tierflow.streaming.runner import observed, read_sink, run_to_sink, stream_source_path
 
 log = logging.getLogger(__name__)
@@ -154,6 +155,23 @@ def stream_status_counts(spark, folder, output_mode: str = "complete"):
                                       f"{root}/_checkpoints/status_counts", output_mode)
 
 
+def alert_overdue_orders(spark: SparkSession, folder: str, root: str, as_of: str = DEFAULT_AS_OF,
+                         max_hours: float = 72) -> DataFrame:
+    """Read what is new in the order and scan streams, record new alerts below ``root``
+    and return all that hold.  Later runs on the same ``root`` go on where this one stopped."""
+    orders = read_sink(spark, _run_orders(spark, folder, root))
+    pickups = overdue.first_pickups(spark, read_stream(spark, folder, "shipment_scans"),
+                                    f"{root}/_checkpoints/pickups")
+    late = overdue.overdue_orders(orders, pickups, as_of, max_hours)
+    return overdue.record_alerts(spark, late, TableStore(root))
+
+
+def stream_overdue_orders(spark, folder):
+    """Orders that no carrier had picked up within three days."""
+    return alert_overdue_orders(spark, folder, new_run_root(spark, "stream")).select(
+        "order_id", "order_date", "ship_by")
+
+
 def stream_upsert_orders(spark, folder):
     """Stage the upsert feed micro-batch by micro-batch (exactly once), then
     merge it newer-wins into a new version of silver orders."""
