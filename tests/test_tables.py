@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.oracle import assert_matches
 from tierflow.jobs import table_jobs as tj
+from tierflow.operators import layout
 from tierflow.operators.snapshots import VersionNotAvailable
 from tierflow.plans import changes as ch
 from tierflow.plans import layout_reports as lr
@@ -154,3 +155,15 @@ def test_compaction_file_count_law(spark):
     a = sorted(map(tuple, spark.read.parquet(f"{root}/big").select(*cols).collect()), key=str)
     b = sorted(map(tuple, raw.select(*cols).collect()), key=str)
     assert a == b
+
+
+def test_clustered_reads_open_only_files_in_range(spark, scratch):
+    rows = spark.range(4000).select("id", (F.col("id") % 97).alias("customer"),
+                                    F.when(F.col("id") % 50 > 0, F.col("id") * 7 % 1000).alias("day"))
+    path = f"{scratch}/clustered"
+    layout.write_clustered(rows, path, ["day", "customer"], 16)
+    found = layout.read_clustered(spark, path, "day", 100, 120)
+    assert sorted(found.collect()) == sorted(rows.filter("day >= 100 and day <= 120").collect())
+    assert len(found.inputFiles()) < len(spark.read.parquet(path).inputFiles())
+    assert layout.read_clustered(spark, path, "day", 5000, 6000).count() == 0
+    assert spark.read.parquet(path).count() == 4000

@@ -199,13 +199,19 @@ def append_with_schema_check(spark, folder):
 
 # ---------------------------------------------------------------- layout
 
+#: About 128 MB of the clustered columns.
+ROWS_PER_FILE = 4_000_000
+
+
 def cluster_zorder(spark, folder, n_files: int = 16):
-    """Rewrite cleaned orders clustered on order date and customer."""
+    """Rewrite cleaned orders clustered on order date and customer, into at least
+    ``n_files`` files, and record the ranges of each file."""
     path = new_run_root(spark, "orders_zorder")
     orders = _orders(spark, folder).select("order_id", "customer_id", "order_date",
                                            "total_amount").persist()
     try:
-        layout.zorder(orders, ["order_date", "customer_id"], n_files).write.parquet(path)
+        n_files = max(n_files, -(-orders.count() // ROWS_PER_FILE))
+        layout.write_clustered(orders, path, ["order_date", "customer_id"], n_files)
     finally:
         orders.unpersist()
     return spark.read.parquet(path)

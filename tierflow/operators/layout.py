@@ -157,6 +157,29 @@ def file_ranges(spark: SparkSession, path: str, cols: Sequence[str]) -> DataFram
         F.count(F.lit(1)).alias("rows"), *aggs)
 
 
+def write_clustered(df: DataFrame, path: str, cols: Sequence[str], n_files: int) -> None:
+    """Write ``df`` in Z-order, and the ranges of every file beside it in
+    ``_ranges``, which readers of the table skip."""
+    spark = df.sparkSession
+    zorder(df, cols, n_files).write.parquet(path)
+    file_ranges(spark, path, cols).write.parquet(f"{path}/_ranges")
+
+
+def read_clustered(spark: SparkSession, path: str, col: str, lo, hi) -> DataFrame:
+    """Rows of a clustered table with ``col`` from ``lo`` to ``hi``, both included.
+
+    Only files whose recorded range meets these bounds are opened, or even listed;
+    their names, one per file, pass through the driver.
+    """
+    ranges = spark.read.parquet(f"{path}/_ranges")
+    files = [r["file_path"] for r in ranges.filter(
+        (F.col(f"min_{col}") <= F.lit(hi)) & (F.col(f"max_{col}") >= F.lit(lo))).collect()]
+    schema = spark.read.parquet(path).schema
+    if not files:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*files).filter(F.col(col).between(F.lit(lo), F.lit(hi)))
+
+
 def files_touched(ranges: DataFrame, col: str, lo, hi) -> int:
     """How many files may hold values of ``col`` in ``[lo, hi]``."""
     return ranges.filter((F.col(f"min_{col}") <= F.lit(hi))
