@@ -2,7 +2,8 @@
 
 Spark's own JSON reader turns a value of the wrong type into NULL and drops unknown
 fields.  Here every line is first split into the part that fits, which Spark then
-parses, and a list of everything else with its path.
+parses, and a list of everything else with its path.  A line that fits as a whole,
+as most do, is passed on as it is.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -42,7 +44,7 @@ def compact(value: object) -> str:
         return "{" + ",".join(f"{compact(k)}:{compact(v)}" for k, v in value.items()) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(compact, value)) + "]"
-    text = json.dumps(value, ensure_ascii=False)
+    text = json.encoder.encode_basestring(value) if isinstance(value, str) else json.dumps(value)
     return text.encode("utf-8", "backslashreplace").decode()  # half a surrogate pair stays an escape
 
 
@@ -72,6 +74,37 @@ def _split(value: object, kind: DataType, path: str, rescued: list[tuple[str, ob
     return value
 
 
+def whole_check(kind: DataType) -> Callable[[object], bool]:
+    """A quick test whether a value, parsed with Python's own numbers, fits ``kind`` with
+    all that it holds."""
+    if isinstance(kind, StructType):
+        fields = {f.name: whole_check(f.dataType) for f in kind.fields}
+
+        def fits(value: object) -> bool:
+            if value is None:
+                return True
+            if type(value) is not dict:
+                return False
+            for name, inner in value.items():
+                if name not in fields or not fields[name](inner):
+                    return False
+            return True
+    elif isinstance(kind, ArrayType):
+        element = whole_check(kind.elementType)
+
+        def fits(value: object) -> bool:
+            return value is None or type(value) is list and all(map(element, value))
+    elif isinstance(kind, LongType):
+        def fits(value: object) -> bool:
+            return value is None or type(value) is int and -2**63 <= value < 2**63
+    else:
+        kinds = {StringType: (str,), DoubleType: (float, int), BooleanType: (bool,)}[type(kind)] + (type(None),)
+
+        def fits(value: object) -> bool:
+            return type(value) in kinds
+    return fits
+
+
 def split_line(line: str | None, schema: StructType) -> tuple[str | None, list, str | None]:
     """What fits the schema as JSON text (None if the line isn't one JSON object), everything
     else with its path, and these pairs as one JSON object (None if there are none)."""
@@ -96,12 +129,26 @@ def split_line(line: str | None, schema: StructType) -> tuple[str | None, list,
 def splitter(schema: StructType):
     """``split_line`` as a column function for ``schema``."""
     def split(lines: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([split_line(line, schema) for line in lines], columns=SPLIT.names)
+        read, fits = json.JSONDecoder(parse_constant=_no_constant).decode, whole_check(schema)
+
+        def parts(line: str | None) -> tuple[str | None, list, str | None]:
+            try:
+                value = read(line or "")
+                if value is not None and fits(value):
+                    return line, [], None
+            except (ValueError, RecursionError):
+                pass
+            return split_line(line, schema)
+
+        return pd.DataFrame([parts(line) for line in lines], columns=SPLIT.names)
 
     return F.pandas_udf(split, SPLIT)
 
 
 def typed_fields(fitting: Column, schema: StructType) -> list[Column]:
-    """The columns of ``schema`` from the fitting part of a line."""
-    typed = F.from_json(fitting, schema)
+    """The columns of ``schema`` from the fitting part of a line.
+
+    Without an option, Spark would parse the text anew for every column.
+    """
+    typed = F.from_json(fitting, schema, {"mode": "PERMISSIVE"})
     return [typed.getField(f.name).alias(f.name) for f in schema.fields]

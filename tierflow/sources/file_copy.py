@@ -49,7 +49,7 @@ def copy_new_files(spark: SparkSession, feed: str, landing_dir: str, root: str)
     kind, schema, options = FEEDS[feed]
     log = _log(spark, bronze)
     run = (log.agg(F.max("load_run")).first()[0] or 0) + 1
-    paths = [r.path for r in source_files(spark, landing_dir, f"*.{kind}").join(
+    paths = [r.path for r in source_files(spark, landing_dir, f"*.{{{kind},{kind}.gz}}").join(
         log, "path", "left_anti").select("path").collect()]
     # A run without new files takes a number too.
     if paths:
