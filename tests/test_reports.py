@@ -51,3 +51,25 @@ CASES = [
 def test_report_matches_reference_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_matches(job(spark, folder), folder, sql)
+
+
+def test_duplicate_ids_compare_digests(spark):
+    """NULLs and the places they stand in count; 0.0 and -0.0 are one value."""
+    schema = ("order_id string, customer_id string, order_date string, status string, payment_method string, "
+              "shipping_address struct<city:string,state:string>, items array<struct<product_id:string,"
+              "unit_price:double>>, subtotal double, tax_amount double, shipping_cost double, "
+              "total_amount double, promo_code string, _input_file_name string")
+
+    def order(key, address=("X", None), items=(("P", 0.0),), status="s", payment=None, total=0.0, file="f"):
+        return key, "C", "d", status, payment, address, items, 1.0, None, 0.0, total, None, file
+
+    rows = spark.createDataFrame([
+        order("zero"), order("zero", items=[("P", -0.0)], total=-0.0, file="g"),
+        order("null"), order("null", status=None, payment="s"), order("null", address=(None, "X")),
+        order("empty", address=None), order("empty", address=(None, None)), order("empty", items=None),
+        order("empty", items=[]), order("empty", items=[None]), order("once"), order(None), order(None)], schema)
+    found = r.duplicate_order_ids(rows)
+    assert sorted(map(tuple, found.collect())) == [("empty", 5, 1, 5), ("null", 3, 1, 3), ("zero", 2, 2, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(plan) if "Join LeftSemi" in line)
+    assert "sha2" in plan[join + 1]
