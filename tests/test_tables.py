@@ -167,3 +167,19 @@ def test_clustered_reads_open_only_files_in_range(spark, scratch):
     assert len(found.inputFiles()) < len(spark.read.parquet(path).inputFiles())
     assert layout.read_clustered(spark, path, "day", 5000, 6000).count() == 0
     assert spark.read.parquet(path).count() == 4000
+
+
+def test_compaction_merges_whole_files(spark, tmp_path):
+    """Rows that lie together stay together, as they are not shuffled."""
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.range(0, 3200, 1, 32).write.parquet(f"{tmp_path}/small")
+    size = sum(r["file_size"] for r in layout.file_sizes(spark, f"{tmp_path}/small").collect())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size // 16)
+    try:
+        stats = layout.compact(spark, f"{tmp_path}/small", f"{tmp_path}/large", target_bytes=size // 2 + 1)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
+    assert stats["files_before"] == 32 and stats["files_after"] == 2
+    ids = [r["id"] for r in spark.read.parquet(f"{tmp_path}/large").collect()]
+    assert sorted(ids) == list(range(3200))
+    assert sum(b != a + 1 for a, b in zip(ids, ids[1:])) < 32

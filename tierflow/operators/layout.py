@@ -69,14 +69,21 @@ def compact(spark: SparkSession, source_path: str, target_path: str,
     at a new location, rows unchanged.  Returns file counts before and after.
 
     A table is never rewritten in place: Spark refuses to overwrite what it
-    reads, and readers of the old location stay consistent.
+    reads, and readers of the old location stay consistent.  Whole ranges of files
+    are merged without a shuffle where the table has enough of them, so a task reads
+    about ``target_bytes``, however large the table is.
     """
     before = file_sizes(spark, source_path).agg(
         F.count(F.lit(1)).alias("n"), F.sum("file_size").alias("b")).first()
     n_before, total = int(before["n"]), int(before["b"] or 0)
     n_files = max(1, min(n_before, math.ceil(total / target_bytes)))
     df = spark.read.parquet(source_path)
-    out = df.repartition(n_files, *partition_by) if partition_by else df.repartition(n_files)
+    if partition_by:
+        out = df.repartition(n_files, *partition_by)
+    elif df.rdd.getNumPartitions() >= 8 * n_files:
+        out = df.coalesce(n_files)
+    else:
+        out = df.repartition(n_files)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
