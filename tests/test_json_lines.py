@@ -9,6 +9,7 @@ import pytest
 from tierflow.functions.json_lines import split_line, splitter
 from tierflow.jobs import ingest_jobs
 from tierflow.session import new_run_root
+from tierflow.sources.file_copy import copy_new_files
 from tierflow.streaming.ingest import ORDER_SCHEMA
 
 FITTING = '{"order_id": "A", "items": [{"quantity": 2, "unit_price": 1e2}, null], "subtotal": 3, "status": null}'
@@ -37,3 +38,9 @@ def _land(spark) -> tuple[str, str]:
 def test_packed_order_files_are_ingested(spark, job):
     root, folder = _land(spark)
     assert sorted(r.order_id for r in job(spark, folder, root).collect()) == ["A", "B", "C"]
+
+
+def test_packed_order_files_are_copied(spark):
+    root, folder = _land(spark)
+    assert copy_new_files(spark, "orders", folder, f"{root}/bronze") == 2
+    assert spark.read.parquet(f"{root}/bronze/raw_orders").count() == 3
