@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.oracle import assert_matches
 from tierflow.jobs import report_jobs
+from tierflow.operators import dedup
 from tierflow.operators.ranking import (global_position, keyed_timeline, ntile_of_position,
                                         rank_of_position)
 from tierflow.plans import reports
@@ -95,3 +96,17 @@ def test_cleaning_ignores_input_order(spark):
     la = silver.lines_from_survivors(silver.surviving_raw_orders(raw, "2026-07-01 00:00:00"))
     lb = silver.lines_from_survivors(silver.surviving_raw_orders(shuffled, "2026-07-01 00:00:00"))
     assert sorted(map(tuple, la.collect()), key=str) == sorted(map(tuple, lb.collect()), key=str)
+
+
+def test_only_rows_whose_key_may_repeat_are_moved(spark, monkeypatch):
+    rows = [(None if i % 50 == 0 else f"K{i if i % 10 else i // 20}", i) for i in range(1000)]
+    df = (spark.createDataFrame(rows, "key string, version int").repartition(6, "version")
+               .withColumn("before", F.spark_partition_id()))
+    order = dedup.latest_first("version")
+    expected = sorted(dedup.keep_first(df, ["key"], order).select("key", "version").collect(), key=str)
+    got = dedup.keep_first_where_repeated(df, "key", order).withColumn("after", F.spark_partition_id())
+    alone = got.filter("key is not null and version % 10 > 0").collect()
+    assert sum(r["before"] == r["after"] for r in alone) > 0.9 * len(alone)
+    monkeypatch.setattr(dedup, "_MARKS", 128)  # nearly all keys share a mark with a repeated one
+    for result in (got, dedup.keep_first_where_repeated(df, "key", order)):
+        assert sorted(result.select("key", "version").collect(), key=str) == expected
