@@ -21,3 +21,10 @@ def test_ingested_orders_are_compressed_before_and_after_a_schema_change(spark,
         ("a.json", None), ("b.json", "SPRING")]
     files = bronze.inputFiles()
     assert len(files) == 2 and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_orders_of_the_declared_schema_are_compressed(spark, tmp_path):
+    _land(tmp_path / "orders", "a.json")
+    for _ in range(2):  # the second run finds nothing new
+        bronze = ingest_jobs.ingest_orders(spark, str(tmp_path / "orders"), str(tmp_path))
+    assert bronze.count() == 1 and all(f.endswith(".zstd.parquet") for f in bronze.inputFiles())
