@@ -3,6 +3,7 @@
 import json
 
 from tierflow.jobs import ingest_jobs
+from tierflow.sources import file_copy
 
 
 def _land(folder, name, **fields):
@@ -28,3 +29,10 @@ def test_orders_of_the_declared_schema_are_compressed(spark, tmp_path):
     for _ in range(2):  # the second run finds nothing new
         bronze = ingest_jobs.ingest_orders(spark, str(tmp_path / "orders"), str(tmp_path))
     assert bronze.count() == 1 and all(f.endswith(".zstd.parquet") for f in bronze.inputFiles())
+
+
+def test_copied_orders_are_compressed(spark, tmp_path):
+    _land(tmp_path / "orders", "a.json")
+    assert file_copy.copy_new_files(spark, "orders", str(tmp_path / "orders"), str(tmp_path / "bronze")) == 1
+    bronze = spark.read.parquet(str(tmp_path / "bronze" / "raw_orders"))
+    assert bronze.count() == 1 and all(f.endswith(".zstd.parquet") for f in bronze.inputFiles())

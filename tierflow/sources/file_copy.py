@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tierflow.sources.store import TABLE_COMPRESSION
 from tierflow.streaming.ingest import (ORDER_SCHEMA, loaded_files_log, source_files,
                                        with_ingest_metadata)
 
@@ -54,7 +55,8 @@ def copy_new_files(spark: SparkSession, feed: str, landing_dir: str, root: str)
     # A run without new files takes a number too.
     if paths:
         rows = spark.read.schema(schema).options(**options).format(kind).load(paths)
-        with_ingest_metadata(rows, feed).write.mode("overwrite").parquet(f"{bronze}/load_run={run}")
+        with_ingest_metadata(rows, feed).write.mode("overwrite").parquet(
+            f"{bronze}/load_run={run}", compression=TABLE_COMPRESSION)
     (spark.createDataFrame([(p, run) for p in paths or [None]], LOG_SCHEMA)
           .coalesce(1).write.mode("append").parquet(loaded_files_log(bronze)))
     return len(paths)
